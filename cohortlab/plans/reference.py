@@ -1,0 +1,31 @@
+"""Index of the DuckDB reference SQL kept beside the operators, by job name.
+
+The SQL reads the raw tables as views named ``food_orders``, ``ab_assignments``,
+``consumers`` and ``restaurants``.
+"""
+
+from cohortlab.operators import kpis, population
+
+REFERENCE_SQL = {
+    "normalize_orders": population.NORMALIZE_ORDERS_SQL,
+    "arm_sizes": population.ARM_SIZES_SQL,
+    "smallest_arm": population.SMALLEST_ARM_SQL,
+    "balanced_sample": population.BALANCED_SAMPLE_SQL,
+    "experiment_orders": population.EXPERIMENT_ORDERS_SQL,
+    "arm_sizes_after_join": population.ARM_SIZES_AFTER_JOIN_SQL,
+    "customers_in_both_arms": population.CUSTOMERS_IN_BOTH_ARMS_SQL,
+    "arm_conversion": population.ARM_CONVERSION_SQL,
+    "order_population_funnel": population.ORDER_POPULATION_FUNNEL_SQL,
+    "orders_with_consumers": population.ORDERS_WITH_CONSUMERS_SQL,
+    "orders_with_restaurants": population.ORDERS_WITH_RESTAURANTS_SQL,
+    "customer_rollup": kpis.CUSTOMER_ROLLUP_SQL,
+    "order_gaps": kpis.ORDER_GAPS_SQL,
+    "arm_order_kpis": kpis.ARM_ORDER_KPIS_SQL,
+    "arm_customer_kpis": kpis.ARM_CUSTOMER_KPIS_SQL,
+    "arm_order_gap": kpis.ARM_ORDER_GAP_SQL,
+    "arm_weekend_share": kpis.ARM_WEEKEND_SHARE_SQL,
+    "arm_scorecard": kpis.ARM_SCORECARD_SQL,
+    "experiment_totals": kpis.EXPERIMENT_TOTALS_SQL,
+    "arm_shares": kpis.ARM_SHARES_SQL,
+    "weekend_split": kpis.WEEKEND_SPLIT_SQL,
+}
