@@ -8,9 +8,11 @@ operator.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlab.operators import kpis, orders, population
+from cohortlab.operators import breakdowns, inference, kpis, orders, population, profiling, quality, uplift
 from cohortlab.plans.tables import experiment_orders_table, read_table, sample_table
+from cohortlab.plans.workspace import shared_dir, table_key, write_table
 
 
 def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +104,169 @@ def arm_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
     xo = experiment_orders_table(spark, data_dir)
     return kpis.weekend_split(kpis.arm_weekend_share(xo), kpis.arm_order_kpis(xo))
+
+
+def platform_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.platform_kpis(experiment_orders_table(spark, data_dir))
+
+
+def district_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.district_kpis(experiment_orders_table(spark, data_dir))
+
+
+def district_kpis_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.district_kpis_by_arm(experiment_orders_table(spark, data_dir))
+
+
+def top_districts_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.top_districts_by_ticket(breakdowns.district_kpis(experiment_orders_table(spark, data_dir)))
+
+
+def top_districts_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.top_districts_by_orders(breakdowns.district_kpis(experiment_orders_table(spark, data_dir)))
+
+
+def ticket_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.ticket_by_weekday(experiment_orders_table(spark, data_dir))
+
+
+def ticket_by_hour_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.ticket_by_hour_band(experiment_orders_table(spark, data_dir))
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.daily_revenue(experiment_orders_table(spark, data_dir))
+
+
+def daily_revenue_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.daily_revenue_by_arm(experiment_orders_table(spark, data_dir))
+
+
+def daily_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.daily_ticket(experiment_orders_table(spark, data_dir))
+
+
+def daily_ticket_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.daily_ticket_by_arm(experiment_orders_table(spark, data_dir))
+
+
+def daily_orders_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.daily_orders_by_arm(experiment_orders_table(spark, data_dir))
+
+
+def approx_daily_customers_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.approx_daily_customers_by_arm(experiment_orders_table(spark, data_dir))
+
+
+def cumulative_daily_kpis_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.cumulative_daily_kpis_by_arm(experiment_orders_table(spark, data_dir))
+
+
+def merchant_kpis_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.merchant_kpis_by_arm(
+        experiment_orders_table(spark, data_dir), read_table(spark, data_dir, "restaurants")
+    )
+
+
+def price_range_kpis_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.price_range_kpis_by_arm(
+        experiment_orders_table(spark, data_dir), read_table(spark, data_dir, "restaurants")
+    )
+
+
+def language_kpis_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.language_kpis_by_arm(
+        experiment_orders_table(spark, data_dir), read_table(spark, data_dir, "consumers")
+    )
+
+
+def basket_size_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.basket_size_by_arm(read_table(spark, data_dir, "food_orders"), sample_table(spark, data_dir))
+
+
+def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_report(experiment_orders_table(spark, data_dir))
+
+
+def raw_orders_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_report(read_table(spark, data_dir, "food_orders"))
+
+
+def amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.amount_summary(experiment_orders_table(spark, data_dir))
+
+
+def amount_percentiles_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.amount_percentiles_by_arm(experiment_orders_table(spark, data_dir))
+
+
+def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.amount_histogram(experiment_orders_table(spark, data_dir))
+
+
+def gap_days_histogram_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.gap_days_histogram_by_arm(kpis.order_gaps(experiment_orders_table(spark, data_dir)))
+
+
+def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.order_features(experiment_orders_table(spark, data_dir))
+
+
+def order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of every order, written as a table under the shared folder."""
+    path = f"{shared_dir(spark)}/cohortlab/order_dedup/{table_key(data_dir)}"
+    return write_table(orders.order_dedup(read_table(spark, data_dir, "food_orders")), path)
+
+
+def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.arrival_delay_report(orders.normalize_orders(read_table(spark, data_dir, "food_orders")))
+
+
+def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts of the order feed; failing rows go to a quarantine table, the rest to a clean one."""
+    base = f"{shared_dir(spark)}/cohortlab/validate_orders/{table_key(data_dir)}"
+    flagged = write_table(
+        quality.flag_orders(read_table(spark, data_dir, "food_orders"), read_table(spark, data_dir, "restaurants")),
+        f"{base}/flagged",
+    )
+    flagged.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{base}/quarantine")
+    flagged.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode("overwrite").parquet(f"{base}/clean")
+    return quality.rule_report(flagged, quality.ORDER_RULES)
+
+
+def validate_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts of the assignment list; failing rows go to a quarantine table."""
+    assignments = read_table(spark, data_dir, "ab_assignments")
+    base = f"{shared_dir(spark)}/cohortlab/validate_assignments/{table_key(data_dir)}"
+    quality.quarantined_assignments(assignments).write.mode("overwrite").parquet(f"{base}/quarantine")
+    return quality.validate_assignments(assignments)
+
+
+def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.sample_ratio_check(read_table(spark, data_dir, "ab_assignments"))
+
+
+def revenue_per_customer_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.revenue_per_customer_ttest(kpis.customer_rollup(experiment_orders_table(spark, data_dir)))
+
+
+def ticket_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.ticket_ttest(experiment_orders_table(spark, data_dir))
+
+
+def repeat_rate_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.repeat_rate_ztest(kpis.customer_rollup(experiment_orders_table(spark, data_dir)))
+
+
+def bootstrap_lift_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.bootstrap_lift_ci(kpis.customer_rollup(experiment_orders_table(spark, data_dir)))
+
+
+def coupon_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    profiles = uplift.customer_profiles(
+        sample_table(spark, data_dir),
+        experiment_orders_table(spark, data_dir),
+        read_table(spark, data_dir, "consumers"),
+        read_table(spark, data_dir, "restaurants"),
+    )
+    return uplift.coupon_uplift_model(profiles)

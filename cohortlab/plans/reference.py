@@ -4,7 +4,7 @@ The SQL reads the raw tables as views named ``food_orders``, ``ab_assignments``,
 ``consumers`` and ``restaurants``.
 """
 
-from cohortlab.operators import kpis, population
+from cohortlab.operators import breakdowns, kpis, population, profiling, quality
 
 REFERENCE_SQL = {
     "normalize_orders": population.NORMALIZE_ORDERS_SQL,
@@ -28,4 +28,28 @@ REFERENCE_SQL = {
     "experiment_totals": kpis.EXPERIMENT_TOTALS_SQL,
     "arm_shares": kpis.ARM_SHARES_SQL,
     "weekend_split": kpis.WEEKEND_SPLIT_SQL,
+    "platform_kpis": breakdowns.PLATFORM_KPIS_SQL,
+    "district_kpis": breakdowns.DISTRICT_KPIS_SQL,
+    "district_kpis_by_arm": breakdowns.DISTRICT_KPIS_BY_ARM_SQL,
+    "top_districts_by_ticket": breakdowns.TOP_DISTRICTS_BY_TICKET_SQL,
+    "top_districts_by_orders": breakdowns.TOP_DISTRICTS_BY_ORDERS_SQL,
+    "ticket_by_weekday": breakdowns.TICKET_BY_WEEKDAY_SQL,
+    "ticket_by_hour_band": breakdowns.TICKET_BY_HOUR_BAND_SQL,
+    "daily_revenue": breakdowns.DAILY_REVENUE_SQL,
+    "daily_revenue_by_arm": breakdowns.DAILY_REVENUE_BY_ARM_SQL,
+    "daily_ticket": breakdowns.DAILY_TICKET_SQL,
+    "daily_ticket_by_arm": breakdowns.DAILY_TICKET_BY_ARM_SQL,
+    "daily_orders_by_arm": breakdowns.DAILY_ORDERS_BY_ARM_SQL,
+    "cumulative_daily_kpis_by_arm": breakdowns.CUMULATIVE_DAILY_KPIS_BY_ARM_SQL,
+    "merchant_kpis_by_arm": breakdowns.MERCHANT_KPIS_BY_ARM_SQL,
+    "price_range_kpis_by_arm": breakdowns.PRICE_RANGE_KPIS_BY_ARM_SQL,
+    "language_kpis_by_arm": breakdowns.LANGUAGE_KPIS_BY_ARM_SQL,
+    "basket_size_by_arm": breakdowns.BASKET_SIZE_BY_ARM_SQL,
+    "null_report": profiling.NULL_REPORT_SQL,
+    "raw_orders_null_report": profiling.RAW_ORDERS_NULL_REPORT_SQL,
+    "amount_histogram": profiling.AMOUNT_HISTOGRAM_SQL,
+    "gap_days_histogram_by_arm": profiling.GAP_DAYS_HISTOGRAM_BY_ARM_SQL,
+    "order_features": profiling.ORDER_FEATURES_SQL,
+    "validate_orders": quality.VALIDATE_ORDERS_SQL,
+    "validate_assignments": quality.VALIDATE_ASSIGNMENTS_SQL,
 }
