@@ -142,7 +142,11 @@ def arm_scorecard(xo: DataFrame) -> DataFrame:
     ``xo`` must be experiment orders as ``experiment_orders`` builds them, so
     that a customer kept in several arms carries all of their orders in each.
     """
-    stats = customer_stats(xo.where(F.col("arm").isNotNull()))
+    return scorecard_from_stats(customer_stats(xo.where(F.col("arm").isNotNull())))
+
+
+def scorecard_from_stats(stats: DataFrame) -> DataFrame:
+    """The scorecard from per-(customer, arm) statistics as ``customer_stats`` returns them."""
     first_arm = F.min("arm").over(Window.partitionBy("customer_id"))
     leads = F.col("arm") == F.col("_first_arm")
     per_customer = stats.withColumn("_first_arm", first_arm).select(

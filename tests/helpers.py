@@ -39,6 +39,8 @@ def _norm(v):
         return v
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
