@@ -52,35 +52,40 @@ def balanced_sample(assignments: DataFrame, seed: int = DEFAULT_SEED, prefix_len
     """Exactly n customers per arm, the n with the smallest seeded key.
 
     ``prefix_len`` hex characters of the key split each arm into 16**prefix_len
-    buckets; the histogram of buckets is the only table that is ranked whole.
+    buckets.  The bucket histogram (arms x buckets rows, whatever the data
+    size) gives every bucket the number of pairs before it; buckets that start
+    past the cut are dropped by the join, and the remaining pairs are ranked
+    only within their own bucket, so no task ever sorts a whole arm.
     """
+    key = sample_key(F.col("customer_id"), seed)
     pairs = assignment_pairs(assignments).select(
-        "customer_id", "arm", sample_key(F.col("customer_id"), seed).alias("_key")
-    ).withColumn("_prefix", F.substring("_key", 1, prefix_len))
-
+        "customer_id",
+        "arm",
+        key.alias("_key"),
+        # coalesce keeps the join key non-nullable, so both uses of the pairs share one shuffle
+        F.coalesce(F.substring(key, 1, prefix_len), F.lit("")).alias("_prefix"),
+    )
     buckets = pairs.groupBy("arm", "_prefix").agg(F.count(F.lit(1)).alias("_rows"))
-    arm_totals = buckets.groupBy("arm").agg(F.sum("_rows").alias("_arm_rows"))
-    cut = arm_totals.select("arm", F.min("_arm_rows").over(Window.partitionBy()).alias("_n"))
-    running = Window.partitionBy("arm").orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0)
+    by_arm = Window.partitionBy("arm")
+    running = by_arm.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        buckets.join(cut, "arm")
-        .withColumn("_after", F.sum("_rows").over(running))
-        .withColumn("_before", F.col("_after") - F.col("_rows"))
-    )
-    whole = placed.where(F.col("_after") <= F.col("_n")).select("arm", "_prefix")
-    edge = placed.where((F.col("_before") < F.col("_n")) & (F.col("_after") > F.col("_n"))).select(
-        "arm", "_prefix", (F.col("_n") - F.col("_before")).alias("_need")
+        buckets.select(
+            "arm",
+            "_prefix",
+            (F.sum("_rows").over(running) - F.col("_rows")).alias("_before"),
+            F.sum("_rows").over(by_arm).alias("_arm_rows"),
+        )
+        .withColumn("_n", F.min("_arm_rows").over(Window.partitionBy()))
+        .where(F.col("_before") < F.col("_n"))
+        .select("arm", "_prefix", "_before", "_n")
     )
-
-    kept_whole = pairs.join(whole, ["arm", "_prefix"], "left_semi").select("customer_id", "arm")
-    in_edge = Window.partitionBy("arm", "_prefix").orderBy("_key", "customer_id")
-    kept_edge = (
-        pairs.join(edge, ["arm", "_prefix"])
-        .withColumn("_rank", F.row_number().over(in_edge))
-        .where(F.col("_rank") <= F.col("_need"))
+    in_bucket = Window.partitionBy("arm", "_prefix").orderBy("_key", "customer_id")
+    return (
+        pairs.join(placed, ["arm", "_prefix"])
+        .withColumn("_rank", F.row_number().over(in_bucket))
+        .where(F.col("_before") + F.col("_rank") <= F.col("_n"))
         .select("customer_id", "arm")
     )
-    return kept_whole.unionByName(kept_edge)
 
 
 def experiment_orders(orders: DataFrame, sample: DataFrame) -> DataFrame:
