@@ -81,14 +81,22 @@ def ticket_ttest(xo: DataFrame) -> DataFrame:
 
 
 def repeat_rate_ztest(rollup: DataFrame) -> DataFrame:
-    """Two-proportion z-test of the repeat-buyer share, target vs control."""
+    """Two-proportion z-test of the repeat-buyer share, target vs control (one rollup row per buyer)."""
+    return two_proportion_ztest(rollup.withColumn("_one", F.lit(1)), "_one", "is_repeat").withColumnsRenamed(
+        {"x_target": "repeat_target", "x_control": "repeat_control"}
+    )
+
+
+def two_proportion_ztest(counts: DataFrame, n_col: str, x_col: str) -> DataFrame:
+    """Two-proportion z-test, target vs control, from per-arm totals ``n_col`` and successes ``x_col``."""
     aggs = []
     for arm, tag in ((TARGET, "t"), (CONTROL, "c")):
         in_arm = F.col("arm") == F.lit(arm)
-        aggs += [F.count_if(in_arm).alias(f"n_{tag}"), F.sum(F.when(in_arm, F.col("is_repeat"))).alias(f"x_{tag}")]
-    s = rollup.agg(*aggs).select(
-        "n_t", "n_c", F.coalesce("x_t", F.lit(0)).alias("x_t"), F.coalesce("x_c", F.lit(0)).alias("x_c")
-    )
+        aggs += [
+            F.coalesce(F.sum(F.when(in_arm, F.col(n_col))), F.lit(0)).alias(f"n_{tag}"),
+            F.coalesce(F.sum(F.when(in_arm, F.col(x_col))), F.lit(0)).alias(f"x_{tag}"),
+        ]
+    s = counts.agg(*aggs)
     has_both = (F.col("n_t") > 0) & (F.col("n_c") > 0)
     rate_diff = F.when(has_both, F.col("x_t") / F.col("n_t") - F.col("x_c") / F.col("n_c"))
     pooled = (F.col("x_t") + F.col("x_c")) / (F.col("n_t") + F.col("n_c"))
@@ -97,13 +105,20 @@ def repeat_rate_ztest(rollup: DataFrame) -> DataFrame:
     return s.select(
         F.col("n_t").cast("bigint").alias("n_target"),
         F.col("n_c").cast("bigint").alias("n_control"),
-        F.col("x_t").cast("bigint").alias("repeat_target"),
-        F.col("x_c").cast("bigint").alias("repeat_control"),
+        F.col("x_t").cast("bigint").alias("x_target"),
+        F.col("x_c").cast("bigint").alias("x_control"),
         rate_diff.alias("rate_diff"),
         z.alias("z_stat"),
     ).withColumn("p_value", normal_two_sided_p(F.col("z_stat")))
 
 
+def conversion_ztest(conversion: DataFrame) -> DataFrame:
+    """Two-proportion z-test of the share of sampled customers who ordered (arm_conversion), target vs control."""
+    return two_proportion_ztest(conversion, "sampled", "buyers").withColumnsRenamed(
+        {"x_target": "buyers_target", "x_control": "buyers_control"}
+    )
+
+
 def _poisson_one_weight(u: Column, max_k: int = 16) -> Column:
     """Inverse CDF of Poisson(1) at the uniform ``u``: the bootstrap weight of one draw."""
     expr = F.lit(max_k)

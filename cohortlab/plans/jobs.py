@@ -270,3 +270,13 @@ def coupon_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "restaurants"),
     )
     return uplift.coupon_uplift_model(profiles)
+
+
+def conversion_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.conversion_ztest(
+        population.arm_conversion(sample_table(spark, data_dir), experiment_orders_table(spark, data_dir))
+    )
+
+
+def coupon_uplift_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uplift.uplift_holdout_report(coupon_uplift_model(spark, data_dir))
