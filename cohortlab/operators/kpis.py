@@ -56,17 +56,82 @@ def customer_rollup(xo: DataFrame) -> DataFrame:
 GAP_ORDER = ("ordered_at", "order_id", "arm", "received_at", "amount", "merchant_id", "platform", "district")
 
 
-def order_gaps(xo: DataFrame) -> DataFrame:
+def order_gaps(xo: DataFrame, hot_rows: int = 2_000_000, splits: int = 256) -> DataFrame:
     """Each order with the same customer's previous order time and the calendar days between.
 
     Rows of a customer, across arms, are ordered by time (nulls first), order_id,
     arm and received_at; the remaining columns only break ties between rows
     that are not exact copies, so the output is deterministic.
+
+    A customer with more than ``hot_rows`` rows is cut into contiguous time
+    ranges at approximate quantiles of their order times (at most ``splits``
+    ranges), so that no task sorts one customer's whole history.  The lag runs
+    within each (customer, range); the first row of a range takes the last time
+    of the customer's previous non-empty range.
     """
-    w = Window.partitionBy("customer_id").orderBy(*[F.asc_nulls_first(c) for c in GAP_ORDER])
-    prev = F.lag("ordered_at").over(w)
-    return xo.select(*xo.columns, prev.alias("previous_ordered_at")).withColumn(
-        "gap_days", F.datediff(utc_date("ordered_at"), utc_date("previous_ordered_at"))
+    micros = F.unix_micros("ordered_at")
+    hot = (
+        xo.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(hot_rows))
+    )
+    pieces = F.ceil(F.col("_n") / F.lit(hot_rows))
+    step = F.greatest(F.lit(1), F.floor(F.lit(splits) / pieces))
+    quantiles = [i / splits for i in range(1, splits)]
+    bounds = (
+        xo.join(hot, "customer_id")
+        .groupBy("customer_id", "_n")
+        .agg(F.percentile_approx(micros, quantiles, 10_000).alias("_q"))
+        .select(
+            "customer_id",
+            F.array_distinct(F.filter("_q", lambda q, i: F.pmod(i + 1, step) == 0)).alias("_bounds"),
+        )
+    )
+    bucket = F.when(F.col("_bounds").isNull() | F.col("ordered_at").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter("_bounds", lambda b: b < micros))
+    )
+    tagged = xo.join(bounds, "customer_id", "left").select(*xo.columns, bucket.alias("_bucket"))
+
+    order = [F.asc_nulls_first(c) for c in GAP_ORDER]
+    in_range = Window.partitionBy("customer_id", "_bucket").orderBy(*order)
+    rows = tagged.select(
+        "*", F.lag("ordered_at").over(in_range).alias("_prev"), F.row_number().over(in_range).alias("_pos")
+    )
+    ranges = tagged.groupBy("customer_id", "_bucket").agg(F.max("ordered_at").alias("_last"))
+    carried = ranges.select(
+        "customer_id",
+        "_bucket",
+        F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_bucket")).alias("_carried"),
+    )
+    previous = F.when(F.col("_pos") == 1, F.col("_carried")).otherwise(F.col("_prev"))
+    return (
+        rows.join(carried, ["customer_id", "_bucket"], "left")
+        .select(*xo.columns, previous.alias("previous_ordered_at"))
+        .withColumn("gap_days", F.datediff(utc_date("ordered_at"), utc_date("previous_ordered_at")))
+    )
+
+
+def arm_gap_pieces(xo: DataFrame) -> DataFrame:
+    """Per (customer, arm) gap sum and count, without sorting orders (see the module note)."""
+    stats = customer_stats(xo)
+    leads = F.col("arm") == F.min("arm").over(Window.partitionBy("customer_id"))
+    dated = F.col("dated") > 0
+    return stats.select(
+        "customer_id",
+        "arm",
+        F.when(leads & dated, F.datediff("last_day", "first_day")).otherwise(F.lit(0)).alias("_gap_sum"),
+        (F.col("dated") - F.when(leads & dated, F.lit(1)).otherwise(F.lit(0))).alias("_gap_n"),
+    )
+
+
+def arm_order_gap_from_orders(xo: DataFrame) -> DataFrame:
+    """``arm_order_gap(order_gaps(xo))`` for experiment orders, computed by aggregation alone."""
+    return (
+        arm_gap_pieces(xo.where(F.col("arm").isNotNull()))
+        .groupBy("arm")
+        .agg(F.sum("_gap_sum").alias("_sum"), F.sum("_gap_n").alias("_n"))
+        .select("arm", round_ratio(F.col("_sum"), F.col("_n")).alias("mean_gap_days"))
+        .orderBy("arm")
     )
 
 

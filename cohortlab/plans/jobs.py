@@ -82,7 +82,8 @@ def arm_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arm_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.arm_order_gap(kpis.order_gaps(experiment_orders_table(spark, data_dir)))
+    """Equal to arm_order_gap over order_gaps, computed without sorting any order rows."""
+    return kpis.arm_order_gap_from_orders(experiment_orders_table(spark, data_dir))
 
 
 def arm_weekend_share(spark: SparkSession, data_dir: str) -> DataFrame:

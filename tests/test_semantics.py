@@ -183,3 +183,27 @@ def test_arm_sizes_null_arm_row(spark, arm):
     assert got == {"t": 1, None: 1}
     assert population.smallest_arm(df).collect()[0].customers == 1
     assert population.smallest_arm(df.limit(0)).collect()[0].customers == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_order_gaps_split_for_hot_customers_equals_plain(spark, sf):
+    from helpers import data_dir
+
+    from cohortlab.plans.tables import experiment_orders_table
+
+    xo = experiment_orders_table(spark, data_dir(sf))
+    plain = kpis.order_gaps(xo)
+    split = kpis.order_gaps(xo, hot_rows=3, splits=16)
+    assert split.count() == plain.count()
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_mean_gap_without_window_equals_window(spark, sf):
+    from helpers import data_dir
+
+    from cohortlab.plans.tables import experiment_orders_table
+
+    xo = experiment_orders_table(spark, data_dir(sf))
+    want = sorted(map(tuple, kpis.arm_order_gap(kpis.order_gaps(xo)).collect()))
+    assert sorted(map(tuple, kpis.arm_order_gap_from_orders(xo).collect())) == want
