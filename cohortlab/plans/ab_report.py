@@ -3,10 +3,11 @@
 Inputs are read with declared schemas; the assignment archives are unpacked
 into a CSV copy; the balanced sample and the experiment orders are written
 once and every report is computed from the written experiment orders.  Each
-output table is written with replace semantics through Spark's commit
-protocol, so a rerun replaces earlier outputs and an interrupted run leaves
-no partial or doubled table behind.  The ``_COMPLETE`` record says
-``running`` while a run is under way and lists the tables once it is done.
+run writes into a new version folder inside the output folder and publishes
+it when every table is written; readers take the last published run
+(``latest_report``).  A rerun therefore replaces earlier outputs, and a run
+that is stopped before publishing is never read, so no partial or doubled
+table is seen.  Nothing earlier is deleted.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from cohortlab.operators import breakdowns, kpis, profiling
 from cohortlab.operators.orders import normalize_orders
 from cohortlab.operators.population import DEFAULT_SEED, balanced_sample, experiment_orders
 from cohortlab.plans.ingest import load_assignments_archive
-from cohortlab.plans.workspace import write_marker, write_table
+from cohortlab.plans.workspace import latest_published, new_version, publish, write_new_table
 from cohortlab.sources.files import read_consumers_csv, read_orders_json, read_restaurants_csv
 
 REPORTS = (
@@ -66,16 +67,26 @@ def run_ab_report(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Run the analysis and return the written per-arm scorecard."""
-    out = output_dir.rstrip("/")
-    write_marker(spark, f"{out}/_COMPLETE", "running")
+    root = output_dir.rstrip("/")
+    version = new_version()
+    out = f"{root}/{version}"
     orders = read_orders_json(spark, orders_json)
     consumers = read_consumers_csv(spark, consumers_csv)
     restaurants = read_restaurants_csv(spark, restaurants_csv)
     assignments = load_assignments_archive(spark, assignment_archives, f"{out}/assignments_csv")
-    sample = write_table(balanced_sample(assignments, seed), f"{out}/balanced_sample")
-    xo = write_table(experiment_orders(normalize_orders(orders), sample), f"{out}/experiment_orders")
+    sample = write_new_table(balanced_sample(assignments, seed), f"{out}/balanced_sample")
+    xo = write_new_table(experiment_orders(normalize_orders(orders), sample), f"{out}/experiment_orders")
     for name, report in _reports(xo, consumers, restaurants).items():
-        report.write.mode("overwrite").parquet(f"{out}/{name}")
-    scorecard = write_table(kpis.arm_scorecard(xo), f"{out}/arm_scorecard")
-    write_marker(spark, f"{out}/_COMPLETE", "\n".join(("arm_scorecard",) + REPORTS))
+        report.write.mode("errorifexists").parquet(f"{out}/{name}")
+    scorecard = write_new_table(kpis.arm_scorecard(xo), f"{out}/arm_scorecard")
+    publish(spark, root, version, "\n".join(("arm_scorecard",) + REPORTS))
     return scorecard
+
+
+def latest_report(spark: SparkSession, output_dir: str, table: str = "arm_scorecard") -> DataFrame:
+    """A table of the last published run in ``output_dir``."""
+    root = output_dir.rstrip("/")
+    version = latest_published(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no finished run in {output_dir}")
+    return spark.read.parquet(f"{root}/{version}/{table}")

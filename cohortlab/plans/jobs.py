@@ -224,15 +224,16 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule counts of the order feed; failing rows go to a quarantine table, the rest to a clean one."""
-    base = f"{shared_dir(spark)}/cohortlab/validate_orders/{table_key(data_dir)}"
-    flagged = write_table(
-        quality.flag_orders(read_table(spark, data_dir, "food_orders"), read_table(spark, data_dir, "restaurants")),
-        f"{base}/flagged",
-    )
-    flagged.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{base}/quarantine")
-    flagged.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode("overwrite").parquet(f"{base}/clean")
-    return quality.rule_report(flagged, quality.ORDER_RULES)
+    """Rule counts of the order feed.
+
+    Every message is written once, partitioned by ``status``: ``status=quarantine``
+    holds failing rows with their rule names, ``status=clean`` the others.
+    """
+    path = f"{shared_dir(spark)}/cohortlab/validate_orders/{table_key(data_dir)}"
+    flagged = quality.flag_orders(read_table(spark, data_dir, "food_orders"), read_table(spark, data_dir, "restaurants"))
+    status = F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    return quality.rule_report(spark.read.parquet(path), quality.ORDER_RULES)
 
 
 def validate_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

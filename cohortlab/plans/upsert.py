@@ -1,16 +1,17 @@
 """Order table kept current by merging batches of order messages by order_id.
 
-Each batch is reduced to its latest version per order and written once as an
-immutable, numbered partition; a commit record published after the write
-makes it part of the table.  Reading the table merges the committed
+Each batch is written once, as delivered, as an immutable numbered partition;
+a commit record published after the write makes it part of the table, so
+applying a batch costs one write of the batch and no shuffle.  Reading the table merges the committed
 partitions: per order_id the row with the greatest received_at wins, and on a
 tie the earlier batch (the stored row) wins.  Writing a batch costs only the
 batch, not the table; ``compact`` folds the committed batches into one
 snapshot so that later reads start from it.
 
 Re-applying a committed batch changes nothing, and a batch interrupted before
-its commit record is simply written again, so a stopped run resumes from the
-first batch that is not fully applied.
+its commit record is written again into a new attempt folder, so a stopped run
+resumes from the first batch that is not fully applied.  Nothing is ever
+overwritten or deleted: readers only follow commit records.
 """
 
 from __future__ import annotations
@@ -20,22 +21,33 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans.workspace import list_names, path_exists, read_marker, write_marker
+from cohortlab.plans.workspace import latest_published, list_names, new_version, publish, read_marker, write_marker
 
 _SEQ = "batch_seq"
 
 
-def _commits(spark: SparkSession, table: str) -> dict[str, int]:
+def _commit_records(spark: SparkSession, table: str) -> dict[str, tuple[int, str]]:
+    """batch id -> (sequence number, attempt folder) of every committed batch."""
     out = {}
     for name in list_names(spark, f"{table}/_commits"):
         text = read_marker(spark, f"{table}/_commits/{name}")
         if text:
-            out[name] = int(text)
+            seq, attempt = text.split()
+            out[name] = (int(seq), attempt)
     return out
 
 
-def _latest(df: DataFrame, columns: list[str], tie_break: str | None) -> DataFrame:
-    order = F.struct(F.col("received_at"), (-F.col(tie_break)) if tie_break else F.lit(0))
+def _commits(spark: SparkSession, table: str) -> dict[str, int]:
+    return {k: seq for k, (seq, _) in _commit_records(spark, table).items()}
+
+
+def _batch_path(table: str, seq: int, attempt: str) -> str:
+    return f"{table}/batches/{_SEQ}={seq}/attempt={attempt}"
+
+
+def _latest(df: DataFrame, columns: list[str], tie_break: str) -> DataFrame:
+    """Per order_id the row with the greatest received_at; on a tie, the smallest ``tie_break``."""
+    order = F.struct(F.col("received_at"), -F.col(tie_break))
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), order)
     return df.groupBy("order_id").agg(latest.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in columns])
 
@@ -52,9 +64,9 @@ def apply_batch(
     if batch_id in commits:
         return False
     seq = max(commits.values(), default=0) + 1
-    winners = _latest(batch, batch.columns, None)
-    winners.write.mode("overwrite").parquet(f"{table}/batches/{_SEQ}={seq}")
-    write_marker(spark, f"{table}/_commits/{batch_id}", str(seq))
+    attempt = new_version()
+    batch.write.mode("errorifexists").parquet(_batch_path(table, seq, attempt))
+    write_marker(spark, f"{table}/_commits/{batch_id}", f"{seq} {attempt}")
     commits[batch_id] = seq
     return True
 
@@ -67,16 +79,17 @@ def apply_batches(spark: SparkSession, table: str, batches: Iterable[tuple[str,
 
 def read_order_table(spark: SparkSession, table: str) -> DataFrame:
     """The merged order table: one row per order_id, latest received version."""
-    commits = _commits(spark, table)
-    snapshot = read_marker(spark, f"{table}/_snapshot")
-    base_seq = int(snapshot) if snapshot else 0
-    seqs = sorted(s for s in commits.values() if s > base_seq)
+    records = _commit_records(spark, table)
+    snapshot = latest_published(spark, f"{table}/snapshots")
+    base_seq = int(snapshot.split("-")[0]) if snapshot else 0
+    later = sorted((seq, attempt) for seq, attempt in records.values() if seq > base_seq)
     parts = []
-    if base_seq:
-        parts.append(spark.read.parquet(f"{table}/snapshots/upto={base_seq}").withColumn(_SEQ, F.lit(base_seq)))
-    if seqs:
-        paths = [f"{table}/batches/{_SEQ}={s}" for s in seqs]
-        parts.append(spark.read.option("basePath", f"{table}/batches").parquet(*paths))
+    if snapshot:
+        path = read_marker(spark, f"{table}/snapshots/_published/{snapshot}")
+        parts.append(spark.read.parquet(path).withColumn(_SEQ, F.lit(base_seq)))
+    if later:
+        paths = [_batch_path(table, seq, attempt) for seq, attempt in later]
+        parts.append(spark.read.option("basePath", f"{table}/batches").parquet(*paths).drop("attempt"))
     if not parts:
         raise FileNotFoundError(f"order table {table} has no committed batch")
     merged = parts[0]
@@ -92,10 +105,9 @@ def compact(spark: SparkSession, table: str) -> None:
     if not commits:
         return
     upto = max(commits.values())
-    current = read_marker(spark, f"{table}/_snapshot")
-    if current and int(current) >= upto:
+    current = latest_published(spark, f"{table}/snapshots")
+    if current and int(current.split("-")[0]) >= upto:
         return
-    target = f"{table}/snapshots/upto={upto}"
-    if not path_exists(spark, f"{target}/_SUCCESS"):
-        read_order_table(spark, table).write.mode("overwrite").parquet(target)
-    write_marker(spark, f"{table}/_snapshot", str(upto))
+    path = f"{table}/snapshots/upto={upto}/attempt={new_version()}"
+    read_order_table(spark, table).write.mode("errorifexists").parquet(path)
+    publish(spark, f"{table}/snapshots", f"{upto:012d}-{new_version()}", path)

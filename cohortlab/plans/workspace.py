@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,9 +44,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small marker file, e.g. a commit record."""
+    """Create a small marker file, e.g. a commit record; an existing file is never replaced."""
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -70,16 +72,41 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def new_version() -> str:
+    """A unique folder name that sorts by creation time."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
+    """Record ``name`` as published in ``folder``; readers take the last published name."""
+    write_marker(spark, f"{folder}/_published/{name}", text)
+
+
+def latest_published(spark: SparkSession, folder: str) -> str | None:
+    names = list_names(spark, f"{folder}/_published")
+    return names[-1] if names else None
+
+
 def table_key(*parts: object) -> str:
     return hashlib.sha1("\x1f".join(str(p) for p in parts).encode("utf-8")).hexdigest()[:16]
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet, replacing earlier output, and return the written table."""
+    """Write ``df`` as Parquet under this session's own shared folder and return the written table.
+
+    Only for paths this session made (the checkpoint folder is unique to the
+    application), so replacing a path there only replaces this run's output.
+    """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def write_new_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet into the new folder ``path`` and return the written table."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def reuse_or_write(spark: SparkSession, path: str, build) -> DataFrame:
     """Read the table at ``path`` if a finished write is there, else build and write it.
 

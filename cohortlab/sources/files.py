@@ -62,13 +62,15 @@ def read_json(spark: SparkSession, path: str | list[str], schema: StructType | N
 
 
 def write_csv(df: DataFrame, path: str, *, compression: str | None = None) -> None:
-    """Write CSV with a header line in every file, replacing the folder's earlier contents.
+    """Write CSV files with a header line in every file into the new folder ``path``.
 
     Nulls are written as empty unquoted fields and empty text as '""', so a
-    read with :func:`read_csv` gives back the same values.
+    read with :func:`read_csv` gives back the same values.  ``path`` must not
+    exist yet; see :func:`cohortlab.plans.ingest.copy_as_csv` for replacing a
+    folder's contents.
     """
     writer = (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -81,9 +83,9 @@ def write_csv(df: DataFrame, path: str, *, compression: str | None = None) -> No
 
 
 def write_json(df: DataFrame, path: str, *, compression: str | None = "gzip") -> None:
-    """Write JSON lines with explicit nulls, replacing the folder's earlier contents."""
+    """Write JSON lines with explicit nulls into the new folder ``path``."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("ignoreNullFields", False)
         .option("timestampFormat", TIMESTAMP_FORMAT.replace("[.SSSSSS][.SSS]", ".SSSSSS"))
         .option("timeZone", "UTC")

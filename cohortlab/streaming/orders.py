@@ -12,9 +12,11 @@ off without losing or double-counting a message:
 * ``arm_scorecard_stream`` keeps the per-arm scorecard, ending equal to the
   batch scorecard.
 
-Result tables that are replaced after each micro-batch are written as
-numbered snapshots and published by a ``_latest`` record, so a reader never
-sees a half-written table; ``read_snapshot`` reads the published one.
+Result tables that are replaced after each micro-batch are written as new
+snapshot folders and published with a record named after the batch, so a
+reader never sees a half-written table and a replayed batch writes a fresh
+folder rather than overwriting one; ``read_snapshot`` reads the last
+published snapshot.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cohortlab.functions.columns import MICROS_PER_HOUR, cents, money, utc_date
 from cohortlab.operators.kpis import customer_stats, scorecard_from_stats
 from cohortlab.operators.orders import normalize_orders
-from cohortlab.plans.workspace import read_marker, write_marker
+from cohortlab.plans.workspace import latest_published, new_version, publish, read_marker
 from cohortlab.schemas import ORDERS, RAW_ORDERS
 from cohortlab.sources.files import TIMESTAMP_FORMAT
 
@@ -61,16 +63,18 @@ def _run(query_writer, available_now: bool = True):
 
 
 def publish_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write ``df`` as snapshot ``batch_id`` and publish it; replaying a batch rewrites the same snapshot."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/snapshot={batch_id}")
-    write_marker(df.sparkSession, f"{table_dir}/_latest", str(batch_id))
+    """Write ``df`` as a new snapshot folder for ``batch_id`` and publish it."""
+    attempt = new_version()
+    path = f"{table_dir}/snapshot={batch_id}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    publish(df.sparkSession, table_dir, f"{batch_id:012d}-{attempt}", path)
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    latest = read_marker(spark, f"{table_dir}/_latest")
+    latest = latest_published(spark, table_dir)
     if latest is None:
         raise FileNotFoundError(f"no snapshot published in {table_dir}")
-    return spark.read.parquet(f"{table_dir}/snapshot={latest.strip()}")
+    return spark.read.parquet(read_marker(spark, f"{table_dir}/_published/{latest}"))
 
 
 # -- ingest -------------------------------------------------------------------

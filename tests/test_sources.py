@@ -86,14 +86,19 @@ def test_archive_without_csv_fails_naming_it(spark, scratch):
 def test_csv_copy_replaces_old_files(spark, scratch):
     folder = f"{scratch}/copy"
     os.makedirs(folder)
-    # An earlier file that must disappear; its row is made up.
+    # An earlier file that must not contribute rows; its row is made up.
     with open(f"{folder}/part-00000-old.csv", "w") as fh:
         fh.write("customer_id,is_target\nold,target\n")
     rows = [("a", "target"), ("a", "target"), (None, "control"), ("b", None)]
     df = spark.createDataFrame(rows, "customer_id string, is_target string").repartition(3)
     back = copy_as_csv(spark, df, folder, ASSIGNMENTS, empty_is_null=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
-    for name in os.listdir(folder):
-        if name.startswith("part-"):
-            with open(f"{folder}/{name}") as fh:
-                assert fh.readline().strip() == "customer_id,is_target"
+    again = copy_as_csv(spark, df.limit(1), folder, ASSIGNMENTS, empty_is_null=True)
+    assert again.count() == 1
+    versions = sorted(d for d in os.listdir(folder) if d.startswith("v"))
+    assert len(versions) == 2
+    parts = [n for n in os.listdir(f"{folder}/{versions[0]}") if n.startswith("part-")]
+    assert parts
+    for name in parts:
+        with open(f"{folder}/{versions[0]}/{name}") as fh:
+            assert fh.readline().strip() == "customer_id,is_target"
