@@ -13,15 +13,21 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
+import sys
 import tarfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlab.schemas import ASSIGNMENTS
 
+# The unpacking functions run on executors; ship their code with the task so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHUNK_ROWS = 50_000
 
 

@@ -21,10 +21,12 @@ published snapshot.
 
 from __future__ import annotations
 
+import sys
 import warnings
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -38,6 +40,10 @@ from cohortlab.sources.files import TIMESTAMP_FORMAT
 
 LATE_AFTER_HOURS = 72
 
+# The per-order state function runs on executors; ship its code with the task
+# so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Arrow batches of orders with all-null columns make pandas warn about a
 # future change in concatenation dtypes; the rows are passed through unchanged.
 warnings.filterwarnings("ignore", category=FutureWarning, message="The behavior of DataFrame concatenation")
