@@ -239,6 +239,36 @@ def cumulative_daily_kpis_by_arm(xo: DataFrame) -> DataFrame:
     )
 
 
+def weekly_kpis_by_arm(xo: DataFrame, sample: DataFrame) -> DataFrame:
+    """Per ISO week (Monday start, UTC) and arm: buyers, orders, revenue and revenue per sampled customer.
+
+    Dividing by the arm's sampled customers (not its buyers) keeps the weeks
+    comparable, so a fading coupon effect shows as a shrinking gap.
+    """
+    sampled = sample.groupBy("arm").agg(F.count_distinct("customer_id").alias("_sampled"))
+    weekly = (
+        xo.where(F.col("ordered_at").isNotNull())
+        .groupBy(F.date_trunc("week", utc_date("ordered_at").cast("timestamp")).cast("date").alias("week"), "arm")
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.count("order_id").alias("orders"),
+            _cents_sum().alias("_cents"),
+        )
+    )
+    return (
+        _join_on(weekly, sampled, ["arm"])
+        .select(
+            "week",
+            "arm",
+            "customers",
+            "orders",
+            money("_cents").alias("revenue"),
+            safe_ratio(money("_cents"), F.col("_sampled")).alias("revenue_per_sampled_customer"),
+        )
+        .orderBy("week", F.asc_nulls_last("arm"))
+    )
+
+
 def merchant_kpis_by_arm(xo: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Per merchant and arm: buyers, orders, revenue, and whether the registry knows it.
 
@@ -497,6 +527,20 @@ SELECT arm, count(*) AS orders, count(items) AS basket_orders,
 FROM b GROUP BY arm
 """
 
+WEEKLY_KPIS_BY_ARM_SQL = f"""
+WITH {EXPERIMENT_ORDERS_CTE},
+s AS (SELECT arm, count(DISTINCT customer_id) AS sampled FROM sample GROUP BY arm),
+w AS (
+  SELECT CAST(date_trunc('week', {utc_day_sql('ordered_at')}) AS DATE) AS week, arm,
+         count(DISTINCT customer_id) AS customers, count(order_id) AS orders,
+         sum({cents_sql('amount')}) AS cents
+  FROM xo WHERE ordered_at IS NOT NULL GROUP BY 1, 2
+)
+SELECT w.week, w.arm, w.customers, w.orders, w.cents / 100.0 AS revenue,
+       w.cents / 100.0 / s.sampled AS revenue_per_sampled_customer
+FROM w LEFT JOIN s ON w.arm = s.arm
+"""
+
 APPROX_DAILY_CUSTOMERS_BY_ARM_EXACT_SQL = f"""
 WITH {EXPERIMENT_ORDERS_CTE}
 SELECT {utc_day_sql('ordered_at')} AS day, arm, count(DISTINCT customer_id) AS customers, count(order_id) AS orders

@@ -80,6 +80,67 @@ def ticket_ttest(xo: DataFrame) -> DataFrame:
     return welch_t_test(xo, "amount")
 
 
+def sampled_spend(sample: DataFrame, xo: DataFrame) -> DataFrame:
+    """Per sampled (customer, arm): spend during the test, 0 for customers who never ordered."""
+    spent = xo.groupBy("customer_id", "arm").agg(F.sum(cents("amount")).alias("_cents"))
+    return sample.select("customer_id", "arm").join(spent, ["customer_id", "arm"], "left").select(
+        "customer_id", "arm", money(F.coalesce(F.col("_cents"), F.lit(0))).alias("spend")
+    )
+
+
+def sampled_spend_ttest(sample: DataFrame, xo: DataFrame) -> DataFrame:
+    """Welch t-test of spend per *sampled* customer (non-buyers count as 0): the coupon's whole effect."""
+    return welch_t_test(sampled_spend(sample, xo), "spend")
+
+
+def profile_balance(sample: DataFrame, consumers: DataFrame, feature: str = "language") -> DataFrame:
+    """Balance of a consumer attribute across the sampled arms.
+
+    Per (value, arm): sampled customers and their share of the arm; chi_square
+    and p_value test independence of arm and value (null, from a missing
+    consumer or field, is a value).  A randomised test should show no
+    dependence.
+    """
+    people = consumers.dropDuplicates(["customer_id"]).select("customer_id", F.col(feature).alias("value"))
+    cells = (
+        sample.select("customer_id", "arm")
+        .join(people, "customer_id", "left")
+        .groupBy("value", "arm")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    everyone = Window.partitionBy()
+    by_arm = Window.partitionBy("arm")
+    by_value = Window.partitionBy("value")
+    total = F.sum("customers").over(everyone)
+    expected = F.sum("customers").over(by_arm) * F.sum("customers").over(by_value) / total
+    scored = cells.select(
+        "value",
+        "arm",
+        "customers",
+        (F.col("customers") / F.sum("customers").over(by_arm)).alias("share_of_arm"),
+        expected.alias("_expected"),
+    )
+    # Cells absent from the table count as 0 observed against their expectation.
+    arms = F.size(F.collect_set("arm").over(everyone))
+    values = F.size(F.collect_set(F.coalesce(F.col("value").cast("string"), F.lit("\u0000"))).over(everyone))
+    stats = scored.select(
+        "*",
+        F.sum((F.col("customers") - F.col("_expected")) ** 2 / F.col("_expected")).over(everyone).alias("_chi_seen"),
+        F.sum(F.col("_expected")).over(everyone).alias("_exp_seen"),
+        F.sum("customers").over(everyone).alias("_n"),
+        ((arms - 1) * (values - 1)).alias("_dof"),
+    )
+    chi = F.col("_chi_seen") + (F.col("_n") - F.col("_exp_seen"))
+    return stats.select(
+        F.col("value").alias(feature),
+        "arm",
+        "customers",
+        "share_of_arm",
+        chi.alias("chi_square"),
+        F.when(F.col("_dof") > 0, chi_square_upper_p(chi, F.col("_dof").cast("double"))).alias("p_value"),
+    ).orderBy(F.asc_nulls_last(feature), "arm")
+
+
 def repeat_rate_ztest(rollup: DataFrame) -> DataFrame:
     """Two-proportion z-test of the repeat-buyer share, target vs control (one rollup row per buyer)."""
     return two_proportion_ztest(rollup.withColumn("_one", F.lit(1)), "_one", "is_repeat").withColumnsRenamed(

@@ -282,3 +282,15 @@ def conversion_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_uplift_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift.uplift_holdout_report(coupon_uplift_model(spark, data_dir))
+
+
+def sampled_spend_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.sampled_spend_ttest(sample_table(spark, data_dir), experiment_orders_table(spark, data_dir))
+
+
+def weekly_kpis_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.weekly_kpis_by_arm(experiment_orders_table(spark, data_dir), sample_table(spark, data_dir))
+
+
+def language_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.profile_balance(sample_table(spark, data_dir), read_table(spark, data_dir, "consumers"))

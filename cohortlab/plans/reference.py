@@ -52,4 +52,5 @@ REFERENCE_SQL = {
     "order_features": profiling.ORDER_FEATURES_SQL,
     "validate_orders": quality.VALIDATE_ORDERS_SQL,
     "validate_assignments": quality.VALIDATE_ASSIGNMENTS_SQL,
+    "weekly_kpis_by_arm": breakdowns.WEEKLY_KPIS_BY_ARM_SQL,
 }

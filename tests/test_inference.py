@@ -188,3 +188,39 @@ def test_conversion_ztest(spark):
     z = (0.6 - 0.5) / math.sqrt(p * (1 - p) * (2 / 200))
     assert (r.n_target, r.buyers_target, r.n_control, r.buyers_control) == (200, 120, 200, 100)
     assert r.z_stat == pytest.approx(z) and r.p_value == pytest.approx(math.erfc(z / math.sqrt(2)))
+
+
+def test_profile_balance_chi_square_brute_force(spark):
+    # Invented sample: language 'xx' only occurs in the target arm, and one customer has no consumer row.
+    sample = [(f"c{i}", "control") for i in range(30)] + [(f"t{i}", "target") for i in range(40)]
+    langs = {f"c{i}": ("pt-br" if i < 20 else "es-ar") for i in range(30)}
+    langs.update({f"t{i}": ("pt-br" if i < 22 else "es-ar" if i < 35 else "xx") for i in range(39)})
+    people = [(k, v) for k, v in langs.items()] + [("c0", "pt-br")]
+    s = spark.createDataFrame(sample, "customer_id string, arm string")
+    c = spark.createDataFrame(people, "customer_id string, language string")
+    got = inference.profile_balance(s, c).collect()
+    values = ["pt-br", "es-ar", "xx", None]
+    table = np.array([[sum(1 for cid, a in sample if a == arm and langs.get(cid) == v) for v in values]
+                      for arm in ("control", "target")], dtype=float)
+    expected = table.sum(1, keepdims=True) * table.sum(0, keepdims=True) / table.sum()
+    chi = float(((table - expected) ** 2 / expected).sum())
+    assert all(r.chi_square == pytest.approx(chi) for r in got)
+    assert got[0].p_value == pytest.approx(D.chi_square_upper(chi, 3.0))
+    shares = {(r.language, r.arm): r.share_of_arm for r in got}
+    assert shares[("xx", "target")] == pytest.approx(4 / 40)
+    assert ("xx", "control") not in shares
+
+
+def test_sampled_spend_counts_non_buyers_as_zero(spark):
+    sample = spark.createDataFrame(
+        [("a", "target"), ("b", "target"), ("c", "target"), ("d", "control"), ("e", "control")],
+        "customer_id string, arm string",
+    )
+    xo = spark.createDataFrame(
+        [("a", "target", 10.0), ("a", "target", 5.0), ("b", "target", 20.0), ("d", "control", 7.0), ("z", "control", 99.0)],
+        "customer_id string, arm string, amount double",
+    )
+    r = inference.sampled_spend_ttest(sample, xo).collect()[0]
+    t, dof = _welch([15.0, 20.0, 0.0], [7.0, 0.0])
+    assert (r.n_target, r.n_control) == (3, 2)
+    assert r.mean_target == pytest.approx(35 / 3) and r.t_stat == pytest.approx(t) and r.df == pytest.approx(dof)

@@ -12,7 +12,10 @@ from cohortlab.plans import jobs
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 # One-row p-value evaluation is the only Python in these jobs.
-P_VALUE_JOBS = {"sample_ratio_check", "revenue_per_customer_ttest", "ticket_ttest", "repeat_rate_ztest"}
+P_VALUE_JOBS = {
+    "sample_ratio_check", "revenue_per_customer_ttest", "ticket_ttest", "repeat_rate_ztest", "conversion_ztest",
+    "sampled_spend_ttest", "language_balance",
+}
 
 REPORT_JOBS = [
     "arm_sizes", "smallest_arm", "balanced_sample", "experiment_orders", "arm_sizes_after_join",
@@ -25,7 +28,7 @@ REPORT_JOBS = [
     "merchant_kpis_by_arm", "price_range_kpis_by_arm", "language_kpis_by_arm", "basket_size_by_arm",
     "null_report", "raw_orders_null_report", "amount_summary", "amount_percentiles_by_arm", "amount_histogram",
     "gap_days_histogram_by_arm", "order_features", "arrival_delay_report", "bootstrap_lift_ci",
-    "coupon_uplift_model",
+    "coupon_uplift_model", "coupon_uplift_holdout", "weekly_kpis_by_arm",
 ] + sorted(P_VALUE_JOBS)
 
 
