@@ -27,14 +27,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortlab.functions.columns import MICROS_PER_HOUR, cents, money, utc_date
-from cohortlab.operators.kpis import customer_stats, scorecard_from_stats
+from cohortlab.functions.columns import MICROS_PER_HOUR, cents, is_weekend, money, round_ratio, utc_date
 from cohortlab.operators.orders import normalize_orders
-from cohortlab.plans.workspace import latest_published, new_version, publish, read_marker
+from cohortlab.plans.workspace import latest_published, list_names, new_version, publish, read_marker
 from cohortlab.schemas import ORDERS, RAW_ORDERS
 from cohortlab.sources.files import TIMESTAMP_FORMAT
 
@@ -183,6 +182,88 @@ def daily_revenue_by_arm_stream(
 
 # -- scorecard ------------------------------------------------------------------
 
+# Additive per-arm totals the scorecard is made of.
+TOTALS = ("customers", "orders", "cents", "repeat", "priced_buyers", "gap_sum", "gap_n", "weekend_orders")
+_DELTAS = "arm string, " + ", ".join(f"{t} long" for t in TOTALS)
+_BUYER_STATE = "orders long, cents long, priced long, dated long, first_day int, last_day int"
+
+
+def _span(dated: int, first: int | None, last: int | None) -> int:
+    return (last - first) if dated > 0 and first is not None and last is not None else 0
+
+
+def _buyer_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Change to the per-arm totals caused by one (customer, arm, lead) key's new messages.
+
+    ``lead`` marks the customer's first arm, which carries the gaps between
+    orders (see ``cohortlab.operators.kpis``).
+    """
+    _, arm, lead = key
+    orders = cents = priced = dated = weekend = 0
+    first = last = None
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        orders += int(pdf["order_id"].notna().sum())
+        cents += int(pdf["_cents"].fillna(0).sum())
+        priced += int(pdf["_cents"].notna().sum())
+        dated += int(pdf["_day"].notna().sum())
+        weekend += int(pdf["_weekend"].sum())
+        days = pdf["_day"].dropna()
+        if len(days):
+            lo, hi = int(days.min()), int(days.max())
+            first = lo if first is None else min(first, lo)
+            last = hi if last is None else max(last, hi)
+    existed = state.exists
+    old = state.get if existed else (0, 0, 0, 0, None, None)
+    o_orders, o_cents, o_priced, o_dated, o_first, o_last = old
+    n_first = first if o_first is None else (o_first if first is None else min(o_first, first))
+    n_last = last if o_last is None else (o_last if last is None else max(o_last, last))
+    new = (o_orders + orders, o_cents + cents, o_priced + priced, o_dated + dated, n_first, n_last)
+    state.update(new)
+    if lead:
+        gap_sum = _span(new[3], n_first, n_last) - _span(o_dated, o_first, o_last)
+        gap_n = (new[3] - (1 if new[3] > 0 else 0)) - (o_dated - (1 if o_dated > 0 else 0))
+    else:
+        gap_sum, gap_n = 0, dated
+    yield pd.DataFrame(
+        {
+            "arm": [arm],
+            "customers": [0 if existed else 1],
+            "orders": [orders],
+            "cents": [cents],
+            "repeat": [1 if o_orders < 2 <= new[0] else 0],
+            "priced_buyers": [1 if o_priced == 0 and new[2] > 0 else 0],
+            "gap_sum": [gap_sum],
+            "gap_n": [gap_n],
+            "weekend_orders": [weekend],
+        }
+    )
+
+
+def scorecard_from_totals(totals: DataFrame) -> DataFrame:
+    """The scorecard's columns from per-arm additive totals."""
+    return totals.select(
+        "arm",
+        F.col("customers").cast("bigint").alias("customers"),
+        F.col("orders").cast("bigint").alias("orders"),
+        F.when(F.col("priced_buyers") > 0, money("cents")).alias("revenue"),
+        F.when(F.col("priced_buyers") > 0, round_ratio(F.col("cents"), F.col("orders") * 100)).alias("revenue_per_order"),
+        round_ratio(F.col("repeat") * 100, F.col("customers")).alias("repeat_pct"),
+        round_ratio(F.col("orders"), F.col("customers")).alias("orders_per_customer"),
+        round_ratio(F.col("cents"), F.col("priced_buyers") * 100).alias("revenue_per_customer"),
+        round_ratio(F.col("gap_sum"), F.col("gap_n")).alias("mean_gap_days"),
+        F.col("weekend_orders").cast("bigint").alias("weekend_orders"),
+        round_ratio(F.col("weekend_orders") * 100, F.col("orders")).alias("weekend_pct"),
+    ).orderBy("arm")
+
+
+def _totals_before(spark: SparkSession, totals_dir: str, batch_id: int) -> DataFrame | None:
+    names = [n for n in list_names(spark, f"{totals_dir}/_published") if int(n.split("-")[0]) < batch_id]
+    if not names:
+        return None
+    return spark.read.parquet(read_marker(spark, f"{totals_dir}/_published/{names[-1]}"))
+
 
 def arm_scorecard_stream(
     spark: SparkSession,
@@ -194,19 +275,42 @@ def arm_scorecard_stream(
 ) -> DataFrame:
     """The per-arm scorecard, maintained as order messages arrive.
 
-    State is the per-(customer, arm) statistics of ``customer_stats``; after
-    each micro-batch the scorecard is recomputed from them and published.
-    Every message counts, whatever its delay, and repeats count again.
+    State is kept per (customer, arm); each micro-batch turns the keys it
+    touches into changes of the per-arm additive totals, which are added to
+    the previous batch's totals.  Work per batch follows the batch, not the
+    history, and the published totals are tiny (one row per arm).  Every
+    message counts, whatever its delay, and repeats count again.  Totals are
+    kept in ``result_dir/totals``; the published scorecard is in ``result_dir``.
     """
-    tagged = _tag_with_arm(normalize_orders(order_stream(spark, feed_dir, files_per_batch)), sample)
-    stats = customer_stats(tagged)
+    leads = sample.select(
+        "customer_id", "arm", (F.col("arm") == F.min("arm").over(Window.partitionBy("customer_id"))).alias("_lead")
+    )
+    tagged = normalize_orders(order_stream(spark, feed_dir, files_per_batch)).join(leads, "customer_id", "inner")
+    rows = tagged.select(
+        "customer_id",
+        "arm",
+        "_lead",
+        "order_id",
+        cents("amount").alias("_cents"),
+        F.unix_date(utc_date("ordered_at")).alias("_day"),
+        is_weekend("ordered_at").alias("_weekend"),
+    )
+    deltas = rows.groupBy("customer_id", "arm", "_lead").applyInPandasWithState(
+        _buyer_deltas,
+        outputStructType=_DELTAS,
+        stateStructType=_BUYER_STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    totals_dir = f"{result_dir}/totals"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(scorecard_from_stats(batch), result_dir, batch_id)
-
-    _run(
-        stats.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(refresh)
-    )
+        change = batch.groupBy("arm").agg(*[F.sum(t).alias(t) for t in TOTALS])
+        before = _totals_before(spark, totals_dir, batch_id)
+        if before is not None:
+            change = change.unionByName(before).groupBy("arm").agg(*[F.sum(t).alias(t) for t in TOTALS])
+        publish_snapshot(change.select("arm", *[F.col(t).cast("bigint") for t in TOTALS]), totals_dir, batch_id)
+        publish_snapshot(scorecard_from_totals(read_snapshot(spark, totals_dir)), result_dir, batch_id)
+
+    _run(deltas.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(refresh))
     return read_snapshot(spark, result_dir).orderBy("arm")
