@@ -5,8 +5,8 @@ received_at order; it is read with the declared raw schema.  Every job keeps
 its progress in a checkpoint folder, so a stopped job restarts where it left
 off without losing or double-counting a message:
 
-* ``ingest_orders`` appends the first-received version of every order to a
-  Parquet table (file sink, exactly once).
+* ``ingest_orders`` appends the first-received version of every order to an
+  order table, once per order.
 * ``daily_revenue_by_arm_stream`` keeps per-day, per-arm orders and revenue,
   sending messages more than 72 hours late to a side table.
 * ``arm_scorecard_stream`` keeps the per-arm scorecard, ending equal to the
@@ -21,17 +21,11 @@ published snapshot.
 
 from __future__ import annotations
 
-import sys
-import warnings
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortlab.functions.columns import MICROS_PER_HOUR, cents, is_weekend, money, round_ratio, utc_date
+from cohortlab.functions.columns import MICROS_PER_HOUR, cents, money, utc_date
+from cohortlab.operators.kpis import customer_stats, scorecard_from_stats
 from cohortlab.operators.orders import normalize_orders
 from cohortlab.plans.workspace import latest_published, list_names, new_version, publish, read_marker
 from cohortlab.schemas import ORDERS, RAW_ORDERS
@@ -39,14 +33,6 @@ from cohortlab.sources.files import TIMESTAMP_FORMAT
 
 LATE_AFTER_HOURS = 72
 
-# The per-order state function runs on executors; ship its code with the task
-# so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Arrow batches of orders with all-null columns make pandas warn about a
-# future change in concatenation dtypes; the rows are passed through unchanged.
-warnings.filterwarnings("ignore", category=FutureWarning, message="The behavior of DataFrame concatenation")
-
 
 def order_stream(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw order feed as a stream, with the declared schema."""
@@ -84,22 +70,24 @@ def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # -- ingest -------------------------------------------------------------------
 
-_STATE = "first_received_at timestamp"
+_FIRST = "_first"
+
 
+def _published_batches(spark: SparkSession, table_dir: str) -> dict[int, tuple[str, str]]:
+    """batch id -> (path, batch timestamp) of the last published attempt of each micro-batch."""
+    out = {}
+    for name in list_names(spark, f"{table_dir}/_published"):
+        path, stamp = read_marker(spark, f"{table_dir}/_published/{name}").split("\n")
+        out[int(name.split("-")[0])] = (path, stamp)
+    return out
 
-def _first_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-received row of an order the first time the order is seen."""
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[[pdf["received_at"].idxmin()]]
-        if best is None or row["received_at"].iloc[0] < best["received_at"].iloc[0]:
-            best = row
-    if state.exists or best is None:
-        return
-    state.update((best["received_at"].iloc[0],))
-    yield best
+
+def read_order_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ingested order table: the rows appended by every published micro-batch."""
+    batches = _published_batches(spark, table_dir)
+    if not batches:
+        return spark.createDataFrame([], ORDERS)
+    return spark.read.schema(ORDERS).parquet(*[path for path, _ in batches.values()])
 
 
 def ingest_orders(
@@ -107,25 +95,50 @@ def ingest_orders(
 ) -> DataFrame:
     """Append each order's first-received version, typed, to ``table_dir``; returns the table.
 
-    State per order id is the time it was first received, so a re-send hours
-    or days later adds nothing.  Within a micro-batch the earliest message of
-    an order wins.
+    A streaming aggregation per order_id keeps the earliest-received version
+    (``min_by``) and the first and last micro-batch timestamps in which the
+    order was seen.  In update mode each micro-batch hands over only the orders
+    it touched; an order is new exactly when its first and last batch
+    timestamps are equal, so a re-send hours or days later adds nothing.  Two
+    micro-batches that share a timestamp are told apart by checking the
+    earlier one's appended ids.  Each micro-batch's new rows are written to
+    their own folder and published with the batch id, so a replayed batch
+    never doubles rows.  All of it runs in the JVM.
     """
-    typed = normalize_orders(order_stream(spark, feed_dir, files_per_batch))
-    firsts = typed.groupBy("order_id").applyInPandasWithState(
-        _first_version,
-        outputStructType=ORDERS,
-        stateStructType=_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    typed = normalize_orders(order_stream(spark, feed_dir, files_per_batch)).withColumn(
+        "_batch_ts", F.current_timestamp()
+    )
+    # Messages tying on received_at are ordered by their other columns, so the pick is repeatable.
+    earliest = F.struct(F.col("received_at"), *[F.col(c) for c in ORDERS.fieldNames() if c != "received_at"])
+    firsts = typed.groupBy("order_id").agg(
+        F.min_by(F.struct(*[F.col(c) for c in ORDERS.fieldNames()]), earliest).alias(_FIRST),
+        F.min("_batch_ts").alias("_seen_first"),
+        F.max("_batch_ts").alias("_seen_last"),
     )
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        stamp_row = batch.agg(F.max("_seen_last").cast("string").alias("s")).collect()[0]
+        if stamp_row.s is None:
+            return
+        fresh = batch.where(F.col("_seen_first") == F.col("_seen_last")).select(f"{_FIRST}.*")
+        same_stamp = [
+            path for bid, (path, stamp) in _published_batches(spark, table_dir).items()
+            if bid < batch_id and stamp == stamp_row.s
+        ]
+        if same_stamp:
+            seen = spark.read.schema(ORDERS).parquet(*same_stamp).select("order_id")
+            fresh = fresh.join(seen, "order_id", "left_anti")
+        attempt = new_version()
+        path = f"{table_dir}/batch={batch_id}/attempt={attempt}"
+        fresh.write.mode("errorifexists").parquet(path)
+        publish(spark, table_dir, f"{batch_id:012d}-{attempt}", f"{path}\n{stamp_row.s}")
+
     _run(
-        firsts.writeStream.format("parquet")
-        .outputMode("append")
+        firsts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .option("path", table_dir)
+        .foreachBatch(append_new)
     )
-    return spark.read.parquet(table_dir)
+    return read_order_stream_table(spark, table_dir)
 
 
 # -- daily revenue --------------------------------------------------------------
@@ -182,88 +195,6 @@ def daily_revenue_by_arm_stream(
 
 # -- scorecard ------------------------------------------------------------------
 
-# Additive per-arm totals the scorecard is made of.
-TOTALS = ("customers", "orders", "cents", "repeat", "priced_buyers", "gap_sum", "gap_n", "weekend_orders")
-_DELTAS = "arm string, " + ", ".join(f"{t} long" for t in TOTALS)
-_BUYER_STATE = "orders long, cents long, priced long, dated long, first_day int, last_day int"
-
-
-def _span(dated: int, first: int | None, last: int | None) -> int:
-    return (last - first) if dated > 0 and first is not None and last is not None else 0
-
-
-def _buyer_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Change to the per-arm totals caused by one (customer, arm, lead) key's new messages.
-
-    ``lead`` marks the customer's first arm, which carries the gaps between
-    orders (see ``cohortlab.operators.kpis``).
-    """
-    _, arm, lead = key
-    orders = cents = priced = dated = weekend = 0
-    first = last = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        orders += int(pdf["order_id"].notna().sum())
-        cents += int(pdf["_cents"].fillna(0).sum())
-        priced += int(pdf["_cents"].notna().sum())
-        dated += int(pdf["_day"].notna().sum())
-        weekend += int(pdf["_weekend"].sum())
-        days = pdf["_day"].dropna()
-        if len(days):
-            lo, hi = int(days.min()), int(days.max())
-            first = lo if first is None else min(first, lo)
-            last = hi if last is None else max(last, hi)
-    existed = state.exists
-    old = state.get if existed else (0, 0, 0, 0, None, None)
-    o_orders, o_cents, o_priced, o_dated, o_first, o_last = old
-    n_first = first if o_first is None else (o_first if first is None else min(o_first, first))
-    n_last = last if o_last is None else (o_last if last is None else max(o_last, last))
-    new = (o_orders + orders, o_cents + cents, o_priced + priced, o_dated + dated, n_first, n_last)
-    state.update(new)
-    if lead:
-        gap_sum = _span(new[3], n_first, n_last) - _span(o_dated, o_first, o_last)
-        gap_n = (new[3] - (1 if new[3] > 0 else 0)) - (o_dated - (1 if o_dated > 0 else 0))
-    else:
-        gap_sum, gap_n = 0, dated
-    yield pd.DataFrame(
-        {
-            "arm": [arm],
-            "customers": [0 if existed else 1],
-            "orders": [orders],
-            "cents": [cents],
-            "repeat": [1 if o_orders < 2 <= new[0] else 0],
-            "priced_buyers": [1 if o_priced == 0 and new[2] > 0 else 0],
-            "gap_sum": [gap_sum],
-            "gap_n": [gap_n],
-            "weekend_orders": [weekend],
-        }
-    )
-
-
-def scorecard_from_totals(totals: DataFrame) -> DataFrame:
-    """The scorecard's columns from per-arm additive totals."""
-    return totals.select(
-        "arm",
-        F.col("customers").cast("bigint").alias("customers"),
-        F.col("orders").cast("bigint").alias("orders"),
-        F.when(F.col("priced_buyers") > 0, money("cents")).alias("revenue"),
-        F.when(F.col("priced_buyers") > 0, round_ratio(F.col("cents"), F.col("orders") * 100)).alias("revenue_per_order"),
-        round_ratio(F.col("repeat") * 100, F.col("customers")).alias("repeat_pct"),
-        round_ratio(F.col("orders"), F.col("customers")).alias("orders_per_customer"),
-        round_ratio(F.col("cents"), F.col("priced_buyers") * 100).alias("revenue_per_customer"),
-        round_ratio(F.col("gap_sum"), F.col("gap_n")).alias("mean_gap_days"),
-        F.col("weekend_orders").cast("bigint").alias("weekend_orders"),
-        round_ratio(F.col("weekend_orders") * 100, F.col("orders")).alias("weekend_pct"),
-    ).orderBy("arm")
-
-
-def _totals_before(spark: SparkSession, totals_dir: str, batch_id: int) -> DataFrame | None:
-    names = [n for n in list_names(spark, f"{totals_dir}/_published") if int(n.split("-")[0]) < batch_id]
-    if not names:
-        return None
-    return spark.read.parquet(read_marker(spark, f"{totals_dir}/_published/{names[-1]}"))
-
 
 def arm_scorecard_stream(
     spark: SparkSession,
@@ -275,42 +206,19 @@ def arm_scorecard_stream(
 ) -> DataFrame:
     """The per-arm scorecard, maintained as order messages arrive.
 
-    State is kept per (customer, arm); each micro-batch turns the keys it
-    touches into changes of the per-arm additive totals, which are added to
-    the previous batch's totals.  Work per batch follows the batch, not the
-    history, and the published totals are tiny (one row per arm).  Every
-    message counts, whatever its delay, and repeats count again.  Totals are
-    kept in ``result_dir/totals``; the published scorecard is in ``result_dir``.
+    State is the per-(customer, arm) statistics of ``customer_stats``; after
+    each micro-batch the scorecard is recomputed from them and published.
+    Every message counts, whatever its delay, and repeats count again.
     """
-    leads = sample.select(
-        "customer_id", "arm", (F.col("arm") == F.min("arm").over(Window.partitionBy("customer_id"))).alias("_lead")
-    )
-    tagged = normalize_orders(order_stream(spark, feed_dir, files_per_batch)).join(leads, "customer_id", "inner")
-    rows = tagged.select(
-        "customer_id",
-        "arm",
-        "_lead",
-        "order_id",
-        cents("amount").alias("_cents"),
-        F.unix_date(utc_date("ordered_at")).alias("_day"),
-        is_weekend("ordered_at").alias("_weekend"),
-    )
-    deltas = rows.groupBy("customer_id", "arm", "_lead").applyInPandasWithState(
-        _buyer_deltas,
-        outputStructType=_DELTAS,
-        stateStructType=_BUYER_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    totals_dir = f"{result_dir}/totals"
+    tagged = _tag_with_arm(normalize_orders(order_stream(spark, feed_dir, files_per_batch)), sample)
+    stats = customer_stats(tagged)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("arm").agg(*[F.sum(t).alias(t) for t in TOTALS])
-        before = _totals_before(spark, totals_dir, batch_id)
-        if before is not None:
-            change = change.unionByName(before).groupBy("arm").agg(*[F.sum(t).alias(t) for t in TOTALS])
-        publish_snapshot(change.select("arm", *[F.col(t).cast("bigint") for t in TOTALS]), totals_dir, batch_id)
-        publish_snapshot(scorecard_from_totals(read_snapshot(spark, totals_dir)), result_dir, batch_id)
-
-    _run(deltas.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(refresh))
+        publish_snapshot(scorecard_from_stats(batch), result_dir, batch_id)
+
+    _run(
+        stats.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(refresh)
+    )
     return read_snapshot(spark, result_dir).orderBy("arm")
