@@ -24,7 +24,7 @@ ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 # Short weekday names, Monday first, as date_format(ts, 'E') prints them.
 WEEKDAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
-# The reference treats Friday, Saturday and Sunday as the weekend.
+# Weekend days of the analysis: Friday, Saturday and Sunday.
 WEEKEND_DAYS = ("Fri", "Sat", "Sun")
 
 # Separator of range labels such as '0–99': an en dash (U+2013).
