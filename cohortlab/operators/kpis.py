@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import (
     cents,
+    floor_div,
     is_weekend,
     money,
     round_ratio,
@@ -56,7 +57,10 @@ def customer_rollup(xo: DataFrame) -> DataFrame:
 GAP_ORDER = ("ordered_at", "order_id", "arm", "received_at", "amount", "merchant_id", "platform", "district")
 
 
-def order_gaps(xo: DataFrame, hot_rows: int = 2_000_000, splits: int = 256) -> DataFrame:
+MICROS_PER_MINUTE = 60_000_000
+
+
+def order_gaps(xo: DataFrame, hot_rows: int = 2_000_000) -> DataFrame:
     """Each order with the same customer's previous order time and the calendar days between.
 
     Rows of a customer, across arms, are ordered by time (nulls first), order_id,
@@ -64,33 +68,41 @@ def order_gaps(xo: DataFrame, hot_rows: int = 2_000_000, splits: int = 256) -> D
     that are not exact copies, so the output is deterministic.
 
     A customer with more than ``hot_rows`` rows is cut into contiguous time
-    ranges at approximate quantiles of their order times (at most ``splits``
-    ranges), so that no task sorts one customer's whole history.  The lag runs
-    within each (customer, range); the first row of a range takes the last time
-    of the customer's previous non-empty range.
+    ranges of about ``hot_rows`` rows each, found from a per-minute histogram
+    of their orders, so that no task sorts one customer's whole history.  The
+    lag runs within each (customer, range); the first row of a range takes the
+    last time of the customer's previous non-empty range.
     """
-    micros = F.unix_micros("ordered_at")
+    minute = floor_div(F.unix_micros("ordered_at"), MICROS_PER_MINUTE)
     hot = (
         xo.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > F.lit(hot_rows))
+        .select("customer_id")
     )
-    pieces = F.ceil(F.col("_n") / F.lit(hot_rows))
-    step = F.greatest(F.lit(1), F.floor(F.lit(splits) / pieces))
-    quantiles = [i / splits for i in range(1, splits)]
-    bounds = (
+    per_minute = (
         xo.join(hot, "customer_id")
-        .groupBy("customer_id", "_n")
-        .agg(F.percentile_approx(micros, quantiles, 10_000).alias("_q"))
-        .select(
+        .where(F.col("ordered_at").isNotNull())
+        .groupBy("customer_id", minute.alias("_minute"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    running = Window.partitionBy("customer_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, 0)
+    starts = (
+        per_minute.select(
             "customer_id",
-            F.array_distinct(F.filter("_q", lambda q, i: F.pmod(i + 1, step) == 0)).alias("_bounds"),
+            "_minute",
+            F.floor((F.sum("_c").over(running) - F.col("_c")) / F.lit(hot_rows)).alias("_range"),
         )
+        .where(F.col("_range") > 0)
+        .groupBy("customer_id", "_range")
+        .agg(F.min("_minute").alias("_start"))
+        .groupBy("customer_id")
+        .agg(F.array_sort(F.collect_list("_start")).alias("_bounds"))
     )
     bucket = F.when(F.col("_bounds").isNull() | F.col("ordered_at").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_bounds", lambda b: b < micros))
+        F.size(F.filter("_bounds", lambda b: b <= minute))
     )
-    tagged = xo.join(bounds, "customer_id", "left").select(*xo.columns, bucket.alias("_bucket"))
+    tagged = xo.join(starts, "customer_id", "left").select(*xo.columns, bucket.alias("_bucket"))
 
     order = [F.asc_nulls_first(c) for c in GAP_ORDER]
     in_range = Window.partitionBy("customer_id", "_bucket").orderBy(*order)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import (
@@ -58,27 +58,61 @@ def null_report(df: DataFrame) -> DataFrame:
     )
 
 
-def amount_summary(xo: DataFrame, percentiles: Sequence[float] = (0.5, 0.95), accuracy: int = 100_000) -> DataFrame:
-    """Minimum, exact mean, approximate median and 95th percentile, maximum of amounts."""
-    q = F.percentile_approx("amount", list(percentiles), accuracy)
-    return xo.agg(
+def _ranked_values(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """Distinct values per group with their count, running count and the group's total."""
+    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return hist.select(
+        *keys, value, "_c", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(group).alias("_n")
+    )
+
+
+def _rank_picks(value: str, qs: Sequence[float]):
+    """The value of ascending rank ceil(q * n) for each q, over ``_ranked_values`` rows."""
+    return [
+        F.min(F.when(F.col("_cum") >= F.ceil(F.lit(q) * F.col("_n")), F.col(value))).alias(f"_q{i}")
+        for i, q in enumerate(qs)
+    ]
+
+
+def value_quantiles(df: DataFrame, value: str, qs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``keys``: n (non-null values) and, for each q, the value of ascending rank ceil(q * n).
+
+    Values are counted per distinct value first (map-side, so a value held by
+    a third of the rows costs one partial row per task), and the ranks are
+    found on that histogram.  Money amounts have few distinct values (cents
+    over the amount range), so the histogram of a group stays small however
+    many rows it counts, and no sketch has to be merged in one task; the
+    quantiles are exact.
+    """
+    return _ranked_values(df, value, keys).groupBy(*keys).agg(F.max("_n").alias("n"), *_rank_picks(value, qs))
+
+
+def amount_summary(xo: DataFrame, percentiles: Sequence[float] = (0.5, 0.95)) -> DataFrame:
+    """Minimum, exact mean, median and 95th percentile, maximum of amounts (outliers included).
+
+    Everything comes from the histogram of distinct amounts in one pass.
+    """
+    ranked = _ranked_values(xo, "amount", ())
+    return ranked.agg(
         F.min("amount").alias("min"),
-        safe_ratio(money(F.sum(cents("amount"))), F.count("amount")).alias("mean"),
-        q.alias("_q"),
+        safe_ratio(money(F.sum(cents("amount") * F.col("_c"))), F.sum("_c")).alias("mean"),
+        *_rank_picks("amount", percentiles),
         F.max("amount").alias("max"),
-    ).select("min", "mean", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), "max")
+    ).select("min", "mean", F.col("_q0").alias("p50"), F.col("_q1").alias("p95"), "max")
 
 
-def amount_percentiles_by_arm(xo: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """Per arm: non-null amounts and their approximate quartiles and 95th percentile."""
-    q = F.percentile_approx("amount", [0.25, 0.5, 0.75, 0.95], accuracy)
+def amount_percentiles_by_arm(xo: DataFrame) -> DataFrame:
+    """Per arm: non-null amounts and their quartiles and 95th percentile (exact, see ``value_quantiles``)."""
+    arms = xo.groupBy("arm").agg(F.count("amount").alias("n"))
+    q = value_quantiles(xo, "amount", (0.25, 0.5, 0.75, 0.95), ["arm"]).withColumnRenamed("arm", "_arm").drop("n")
     return (
-        xo.groupBy("arm")
-        .agg(F.count("amount").alias("n"), q.alias("_q"))
+        arms.join(q, arms["arm"].eqNullSafe(q["_arm"]), "left")
         .select(
             "arm",
             "n",
-            *[F.col("_q")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75", "p95"))],
+            *[F.col(f"_q{i}").alias(name) for i, name in enumerate(("p25", "p50", "p75", "p95"))],
         )
         .orderBy(F.asc_nulls_last("arm"))
     )

@@ -193,7 +193,7 @@ def test_order_gaps_split_for_hot_customers_equals_plain(spark, sf):
 
     xo = experiment_orders_table(spark, data_dir(sf))
     plain = kpis.order_gaps(xo)
-    split = kpis.order_gaps(xo, hot_rows=3, splits=16)
+    split = kpis.order_gaps(xo, hot_rows=3)
     assert split.count() == plain.count()
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
 
