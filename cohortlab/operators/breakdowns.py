@@ -179,11 +179,13 @@ def daily_orders_by_arm(xo: DataFrame) -> DataFrame:
     return daily_metrics(xo, ["arm"], ("orders",))
 
 
-def approx_daily_customers_by_arm(xo: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_customers_by_arm(xo: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC day and arm: HyperLogLog++ estimate of distinct buyers, exact orders.
 
     The sketch merges map-side and never shuffles customer ids, so it stays
-    cheap over the full order history.
+    cheap over the full order history.  A relative standard deviation of 2%
+    keeps estimates well inside 10% of the exact count while each partial
+    sketch stays about 3 KB per (day, arm) and task.
     """
     return (
         xo.groupBy(utc_date("ordered_at").alias("day"), "arm")
