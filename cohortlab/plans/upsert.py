@@ -42,7 +42,7 @@ def _commits(spark: SparkSession, table: str) -> dict[str, int]:
 
 
 def _batch_path(table: str, seq: int, attempt: str) -> str:
-    return f"{table}/batches/{_SEQ}={seq}/attempt={attempt}"
+    return f"{table}/batches/attempt={attempt}/{_SEQ}={seq}"
 
 
 def _latest(df: DataFrame, columns: list[str], tie_break: str) -> DataFrame:
@@ -72,9 +72,27 @@ def apply_batch(
 
 
 def apply_batches(spark: SparkSession, table: str, batches: Iterable[tuple[str, DataFrame]]) -> list[str]:
-    """Apply batches in the given order, skipping those already committed; returns the ids applied now."""
+    """Apply batches in the given order, skipping those already committed; returns the ids applied now.
+
+    Pending batches are written together in one job, each into its own
+    numbered partition, and then committed one by one in order; a stop before
+    a batch's commit leaves it (and the ones after it) to be applied again.
+    """
     commits = _commits(spark, table)
-    return [batch_id for batch_id, df in batches if apply_batch(spark, table, batch_id, df, commits)]
+    pending = [(batch_id, df) for batch_id, df in batches if batch_id not in commits]
+    if not pending:
+        return []
+    first = max(commits.values(), default=0) + 1
+    attempt = new_version()
+    tagged = [df.withColumn(_SEQ, F.lit(first + i)) for i, (_, df) in enumerate(pending)]
+    union = tagged[0]
+    for df in tagged[1:]:
+        union = union.unionByName(df)
+    folder = f"{table}/batches/attempt={attempt}"
+    union.write.mode("errorifexists").partitionBy(_SEQ).parquet(folder)
+    for i, (batch_id, _) in enumerate(pending):
+        write_marker(spark, f"{table}/_commits/{batch_id}", f"{first + i} {attempt}")
+    return [batch_id for batch_id, _ in pending]
 
 
 def read_order_table(spark: SparkSession, table: str) -> DataFrame:

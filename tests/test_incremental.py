@@ -69,7 +69,7 @@ def test_upsert_latest_wins_and_reapply_is_noop(spark, feed):
     batches = [(d, df.where(F.to_date("received_at") == F.lit(d))) for d in days]
     assert apply_batches(spark, table, batches[:2]) == days[:2]
     # A batch that was written but not committed, as after a crash, is redone.
-    batches[2][1].write.parquet(f"{table}/batches/batch_seq=3/attempt=v-interrupted")
+    batches[2][1].write.parquet(f"{table}/batches/attempt=v-interrupted/batch_seq=3")
     assert apply_batches(spark, table, batches) == days[2:]
     assert not apply_batch(spark, table, days[0], batches[0][1])
     got = {r.order_id: (r.order_total_amount, r.received_at) for r in read_order_table(spark, table).collect()}

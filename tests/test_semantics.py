@@ -207,3 +207,28 @@ def test_mean_gap_without_window_equals_window(spark, sf):
     xo = experiment_orders_table(spark, data_dir(sf))
     want = sorted(map(tuple, kpis.arm_order_gap(kpis.order_gaps(xo)).collect()))
     assert sorted(map(tuple, kpis.arm_order_gap_from_orders(xo).collect())) == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_breakdowns_add_up_to_arm_totals(spark, sf):
+    from helpers import data_dir
+
+    from cohortlab.plans.tables import experiment_orders_table
+
+    xo = experiment_orders_table(spark, data_dir(sf))
+    totals = {r.arm: (r.orders, r.revenue) for r in kpis.arm_order_kpis(xo).collect()}
+    daily = breakdowns.daily_ticket_by_arm(xo).groupBy("arm").agg(F.sum("orders").alias("o"), F.sum("revenue").alias("r"))
+    for r in daily.collect():
+        assert r.o == totals[r.arm][0]
+        assert r.r == pytest.approx(totals[r.arm][1], rel=1e-12)
+    pooled = {r.district: (r.orders, r.revenue) for r in breakdowns.district_kpis(xo).collect()}
+    by_arm = breakdowns.district_kpis_by_arm(xo).groupBy("district").agg(F.sum("orders").alias("o"), F.sum("revenue").alias("r"))
+    for r in by_arm.collect():
+        assert r.o == pooled[r.district][0]
+        assert (r.r is None and pooled[r.district][1] is None) or r.r == pytest.approx(pooled[r.district][1], rel=1e-12)
+    hist = profiling.amount_histogram(xo).agg(F.sum("rows").alias("n")).collect()[0].n
+    assert hist == xo.count()
+    last = breakdowns.cumulative_daily_kpis_by_arm(xo)
+    final = {r.arm: r.cum_orders for r in last.where(F.col("day") == last.agg(F.max("day")).collect()[0][0]).collect()}
+    dated = {r.arm: r.o for r in xo.where(F.col("ordered_at").isNotNull()).groupBy("arm").agg(F.count("order_id").alias("o")).collect()}
+    assert final == dated
