@@ -11,7 +11,7 @@ from cohortlab.functions.columns import (
     parse_instant,
     utc_date,
 )
-from cohortlab.schemas import ORDER_COLUMNS, RAW_ORDERS
+from cohortlab.functions.sql import NORMALIZED_ORDERS_CTE, utc_day_sql
 
 
 def normalize_orders(food_orders: DataFrame) -> DataFrame:
@@ -32,14 +32,22 @@ def normalize_orders(food_orders: DataFrame) -> DataFrame:
     )
 
 
+def version_order(columns, first=("received_at",)):
+    """Ordering of an order's versions: ``first``, then the other scalar columns to break ties repeatably."""
+    rest = [c for c in columns if c not in first and c not in ("order_id", "items")]
+    return F.struct(*[F.col(c) for c in first], *[F.col(c) for c in rest])
+
+
 def order_dedup(food_orders: DataFrame) -> DataFrame:
     """One row per order_id: the version with the greatest received_at.
 
     ``max_by`` aggregates map-side, so an order delivered many times costs one
-    partial row per task instead of a shuffle of every copy.
+    partial row per task instead of a shuffle of every copy.  Versions that
+    tie on received_at but differ elsewhere are told apart by their other
+    columns, so the pick is repeatable.
     """
-    cols = [c for c in food_orders.columns]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("received_at"))
+    cols = food_orders.columns
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), version_order(cols))
     return food_orders.groupBy("order_id").agg(latest.alias("_row")).select(
         *[F.col("_row")[c].alias(c) for c in cols]
     )
@@ -62,5 +70,28 @@ def arrival_delay_report(orders: DataFrame) -> DataFrame:
     )
 
 
-RAW_ORDER_COLUMNS = [f.name for f in RAW_ORDERS.fields]
-__all__ = ["normalize_orders", "order_dedup", "arrival_delay_report", "ORDER_COLUMNS", "RAW_ORDER_COLUMNS"]
+# Reference SQL (DuckDB).
+_TIE_COLUMNS = (
+    "customer_id", "order_created_at", "order_total_amount", "origin_platform", "merchant_id", "merchant_timezone",
+    "delivery_address_district", "delivery_address_city", "delivery_address_state", "delivery_address_zip_code",
+    "delivery_address_latitude", "delivery_address_longitude", "delivery_address_external_id", "order_scheduled",
+    "order_scheduled_date",
+)
+_TIES_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in _TIE_COLUMNS)
+
+ORDER_DEDUP_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, {_TIES_DESC}) AS rn
+  FROM food_orders
+) WHERE rn = 1
+"""
+
+ARRIVAL_DELAY_REPORT_SQL = f"""
+WITH {NORMALIZED_ORDERS_CTE},
+d AS (SELECT {utc_day_sql('ordered_at')} AS day, epoch_us(received_at) - epoch_us(ordered_at) AS delay FROM orders)
+SELECT day, count(*) AS messages,
+       count(*) FILTER (WHERE delay > CAST(3600 AS BIGINT) * 1000000) AS delayed_1h,
+       count(*) FILTER (WHERE delay > CAST(72 AS BIGINT) * 3600 * 1000000) AS late_72h,
+       CAST(floor(max(delay) / 1000000.0) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY day
+"""

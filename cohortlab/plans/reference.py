@@ -4,7 +4,7 @@ The SQL reads the raw tables as views named ``food_orders``, ``ab_assignments``,
 ``consumers`` and ``restaurants``.
 """
 
-from cohortlab.operators import breakdowns, kpis, population, profiling, quality
+from cohortlab.operators import breakdowns, kpis, orders, population, profiling, quality
 
 REFERENCE_SQL = {
     "normalize_orders": population.NORMALIZE_ORDERS_SQL,
@@ -53,4 +53,6 @@ REFERENCE_SQL = {
     "validate_orders": quality.VALIDATE_ORDERS_SQL,
     "validate_assignments": quality.VALIDATE_ASSIGNMENTS_SQL,
     "weekly_kpis_by_arm": breakdowns.WEEKLY_KPIS_BY_ARM_SQL,
+    "order_dedup": orders.ORDER_DEDUP_SQL,
+    "arrival_delay_report": orders.ARRIVAL_DELAY_REPORT_SQL,
 }

@@ -46,8 +46,15 @@ def _batch_path(table: str, seq: int, attempt: str) -> str:
 
 
 def _latest(df: DataFrame, columns: list[str], tie_break: str) -> DataFrame:
-    """Per order_id the row with the greatest received_at; on a tie, the smallest ``tie_break``."""
-    order = F.struct(F.col("received_at"), -F.col(tie_break))
+    """Per order_id the row with the greatest received_at; on a tie, the smallest ``tie_break``.
+
+    Versions that still tie are told apart by their other columns, as in ``order_dedup``.
+    """
+    order = F.struct(
+        F.col("received_at"),
+        -F.col(tie_break),
+        *[F.col(c) for c in columns if c not in ("received_at", "order_id", "items")],
+    )
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), order)
     return df.groupBy("order_id").agg(latest.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in columns])
 
