@@ -31,9 +31,11 @@ def customer_profiles(sample: DataFrame, xo: DataFrame, consumers: DataFrame, re
     )
     ranges = restaurants.select(F.col("id").alias("merchant_id"), "price_range").dropDuplicates(["merchant_id"])
     favourite = (
-        xo.join(ranges, "merchant_id", "left")
+        xo.groupBy("customer_id", "merchant_id")
+        .agg(F.count(F.lit(1)).alias("_m"))
+        .join(ranges, "merchant_id", "left")
         .groupBy("customer_id", "price_range")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_m").alias("_n"))
         .groupBy("customer_id")
         .agg(F.max_by("price_range", F.struct(F.col("_n"), F.coalesce(-F.col("price_range"), F.lit(0)))).alias("price_range"))
     )
