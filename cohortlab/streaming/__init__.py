@@ -5,8 +5,9 @@ from cohortlab.streaming.orders import (
     daily_revenue_by_arm_stream,
     ingest_orders,
     order_stream,
+    read_late_rows,
     read_order_stream_table,
     read_snapshot,
 )
 
-__all__ = ["arm_scorecard_stream", "daily_revenue_by_arm_stream", "ingest_orders", "order_stream", "read_order_stream_table", "read_snapshot"]
+__all__ = ["arm_scorecard_stream", "daily_revenue_by_arm_stream", "ingest_orders", "order_stream", "read_late_rows", "read_order_stream_table", "read_snapshot"]

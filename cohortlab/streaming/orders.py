@@ -8,7 +8,8 @@ off without losing or double-counting a message:
 * ``ingest_orders`` appends the first-received version of every order to an
   order table, once per order.
 * ``daily_revenue_by_arm_stream`` keeps per-day, per-arm orders and revenue,
-  sending messages more than 72 hours late to a side table.
+  sending messages more than 72 hours late to a side table, without
+  streaming state.
 * ``arm_scorecard_stream`` keeps the per-arm scorecard, ending equal to the
   batch scorecard.
 
@@ -53,12 +54,13 @@ def _run(query_writer, available_now: bool = True):
     return query
 
 
-def publish_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write ``df`` as a new snapshot folder for ``batch_id`` and publish it."""
+def publish_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> str:
+    """Write ``df`` as a new snapshot folder for ``batch_id``, publish it and return its path."""
     attempt = new_version()
     path = f"{table_dir}/snapshot={batch_id}/attempt={attempt}"
     df.write.mode("errorifexists").parquet(path)
     publish(df.sparkSession, table_dir, f"{batch_id:012d}-{attempt}", path)
+    return path
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -153,6 +155,20 @@ def is_late(hours: int = LATE_AFTER_HOURS):
     return F.coalesce(delay > F.lit(hours * MICROS_PER_HOUR), F.lit(False))
 
 
+def _published_paths(spark: SparkSession, folder: str) -> dict[int, str]:
+    """batch id -> folder of the last published attempt of each micro-batch."""
+    out = {}
+    for name in list_names(spark, f"{folder}/_published"):
+        out[int(name.split("-")[0])] = read_marker(spark, f"{folder}/_published/{name}").split("\n")[0]
+    return out
+
+
+def read_late_rows(spark: SparkSession, late_dir: str, schema) -> DataFrame:
+    """The late messages set aside by ``daily_revenue_by_arm_stream``."""
+    paths = list(_published_paths(spark, late_dir).values())
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def daily_revenue_by_arm_stream(
     spark: SparkSession,
     feed_dir: str,
@@ -164,32 +180,55 @@ def daily_revenue_by_arm_stream(
 ) -> DataFrame:
     """Per (UTC order day, arm): orders and revenue of messages at most 72 h late.
 
-    Late messages go to ``late_dir``; messages without an order time are not
-    counted.  The result table is refreshed after every micro-batch.
+    One streaming query reads the feed once and keeps no streaming state: each
+    micro-batch writes its late messages to ``late_dir`` and adds its own
+    (day, arm) sums to the totals published by the previous batch, which are
+    one row per day and arm.  Messages without an order time are not counted.
+    A replayed batch starts again from the previous batch's totals, so nothing
+    is counted twice.
     """
     tagged = _tag_with_arm(normalize_orders(order_stream(spark, feed_dir, files_per_batch)), sample)
-    late = tagged.where(is_late())
-    _run(
-        late.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/late")
-        .option("path", late_dir)
-    )
-    counted = tagged.where(~is_late() & F.col("ordered_at").isNotNull())
-    daily = counted.groupBy(utc_date("ordered_at").alias("day"), "arm").agg(
-        F.count("order_id").alias("orders"), F.sum(cents("amount")).alias("_cents")
-    )
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(
-            batch.select("day", "arm", "orders", money("_cents").alias("revenue")), result_dir, batch_id
-        )
-
-    _run(
-        daily.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint_dir}/daily")
-        .foreachBatch(refresh)
-    )
+    totals_dir = f"{result_dir}/totals"
+    sums = ("orders", "_cents", "_priced")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            attempt = new_version()
+            late_path = f"{late_dir}/batch={batch_id}/attempt={attempt}"
+            batch.where(is_late()).write.mode("errorifexists").parquet(late_path)
+            publish(spark, late_dir, f"{batch_id:012d}-{attempt}", late_path)
+            change = (
+                batch.where(~is_late() & F.col("ordered_at").isNotNull())
+                .groupBy(utc_date("ordered_at").alias("day"), "arm")
+                .agg(
+                    F.count("order_id").alias("orders"),
+                    F.coalesce(F.sum(cents("amount")), F.lit(0)).alias("_cents"),
+                    F.count(cents("amount")).alias("_priced"),
+                )
+            )
+            published = _published_paths(spark, totals_dir)
+            earlier = [bid for bid in published if bid < batch_id]
+            if earlier:
+                before = spark.read.parquet(published[max(earlier)])
+                change = change.unionByName(before).groupBy("day", "arm").agg(*[F.sum(c).alias(c) for c in sums])
+            totals_path = publish_snapshot(
+                change.select("day", "arm", *[F.col(c).cast("bigint") for c in sums]), totals_dir, batch_id
+            )
+            totals = spark.read.parquet(totals_path)
+            publish_snapshot(
+                totals.select(
+                    "day", "arm", "orders", F.when(F.col("_priced") > 0, money("_cents")).alias("revenue")
+                ),
+                result_dir,
+                batch_id,
+            )
+        finally:
+            batch.unpersist()
+
+    _run(tagged.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply))
+    if latest_published(spark, result_dir) is None:
+        return spark.createDataFrame([], "day date, arm string, orders bigint, revenue double")
     return read_snapshot(spark, result_dir).orderBy("day", "arm")
 
 

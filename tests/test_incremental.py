@@ -12,6 +12,7 @@ from cohortlab.plans.upsert import apply_batch, apply_batches, compact, read_ord
 from cohortlab.schemas import RAW_ORDERS
 from cohortlab.sources import write_json
 from cohortlab.streaming import arm_scorecard_stream, daily_revenue_by_arm_stream, ingest_orders
+from cohortlab.streaming.orders import read_late_rows
 
 
 def feed_rows():
@@ -117,5 +118,5 @@ def test_stream_daily_revenue_and_scorecard_match_batch(spark, feed):
         (dt.date(2026, 3, 3), "target"): (1, 30.0),
         (dt.date(2026, 3, 4), "target"): (1, None),
     }
-    late = spark.read.parquet(f"{scratch}/late").collect()
+    late = read_late_rows(spark, f"{scratch}/late", "order_id string").collect()
     assert [r.order_id for r in late] == ["o4"]
