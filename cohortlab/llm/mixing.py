@@ -87,13 +87,14 @@ def source_passes(counted: DataFrame, most_passes: float = MOST_PASSES, entropy:
     ).withColumnRenamed("tokens", "source_tokens")
     upto = F.sum("tokens").over(Window.partitionBy("source_key").orderBy("range"))
     partial = (F.col("passes") - F.floor("passes")) * F.col("source_tokens")
-    return (
+    plan = (
         ranges.withColumn("upto", upto)
         .join(passes, "source_key")
         .groupBy("source_key", "passes")
         .agg(F.max(F.when(F.col("upto") <= partial + 0.5, F.col("range"))).alias("last_range"))
         .select("source_key", F.floor("passes").alias("full_passes"), "last_range")
     )
+    return stage(plan, "mixing-plan")  # a written table has a known size, so Spark can broadcast it to the texts
 
 
 def repeat_documents(documents: DataFrame, source: str = "source", most_passes: float = MOST_PASSES, entropy: float | None = None) -> DataFrame:
@@ -126,6 +127,7 @@ def training_blocks(documents: DataFrame, source: str = "source", block_tokens:
     copies = stage(copies, "mixing-copies")
     totals = copies.groupBy("source_key").agg(F.sum("tokens").alias("source_tokens"))
     totals = totals.withColumn("blocks", F.ceil(F.sum("source_tokens").over(Window.partitionBy()) / block_tokens))
+    totals = stage(totals, "mixing-totals")
     spread = running_total(copies, "hash", F.col("tokens"), "before", groups=["source_key"], ties=["doc_id", "mix_copy"])
     block = F.floor(F.col("before") / F.col("source_tokens") * F.col("blocks"))
     order = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(31), "hash"), "doc_id", "mix_copy")

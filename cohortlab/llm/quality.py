@@ -131,11 +131,15 @@ def toxic_words(documents: DataFrame, training: DataFrame) -> dict[str, dict[str
         .groupBy("lang", "mark")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_other"))
     )
-    all_of = {c: F.max(F.when(F.col("mark") == "", F.col(c))).over(Window.partitionBy("lang")) for c in ("in_toxic", "in_other")}
-    odds = F.log((F.col("in_toxic") + 0.5) / (all_of["in_toxic"] + 1)) - F.log((F.col("in_other") + 0.5) / (all_of["in_other"] + 1))
+    counts = stage(counts, "word-marks")
+    sizes = counts.where("mark = ''").select("lang", F.col("in_toxic").alias("toxic"), F.col("in_other").alias("other"))
+    odds = F.log((F.col("in_toxic") + 0.5) / (F.col("toxic") + 1)) - F.log((F.col("in_other") + 0.5) / (F.col("other") + 1))
     listed = (
-        counts.select("lang", "mark", "in_toxic", odds.alias("weight"), (LISTED_SHARE * all_of["in_toxic"]).alias("least"), (all_of["in_toxic"] + all_of["in_other"]).alias("size"))
-        .where("mark <> '' AND weight > 3 AND in_toxic >= greatest(3, least)")
+        counts.where("mark <> '' AND in_toxic >= 3")
+        .join(F.broadcast(sizes), "lang")
+        .where(F.col("in_toxic") >= LISTED_SHARE * F.col("toxic"))
+        .select("lang", "mark", odds.alias("weight"), (F.col("toxic") + F.col("other")).alias("size"))
+        .where("weight > 3")
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "mark")))
         .where(F.col("place") <= LISTED_WORDS)
         .orderBy(F.desc("size"), "lang", "place")
