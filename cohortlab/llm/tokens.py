@@ -7,6 +7,8 @@ import string
 import sys
 import zlib
 from collections.abc import Iterator
+from struct import pack
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,6 +24,9 @@ END_ID = 1
 #: Words kept in a task's cache before it starts afresh.
 CACHED_WORDS = 600_000
 _MARKS = string.punctuation.encode()
+#: Byte-level vocabularies write a byte that does not print as the next free character from 256 on.
+_PRINTING = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTING)}
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -43,20 +48,28 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.merges = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
         if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:
             ids = self[stem] + self[word[len(stem) :]]
         else:
-            encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            ids = b"".join(i.to_bytes(4, "little") for i in encoded.ids)
+            found = self._encode(word.decode("utf-8", "replace"))
+            ids = pack(f"<{len(found)}I", *found)
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def _encode(self, word: str) -> list[int]:
+        lower = word.lower()
+        if lower.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):
+            # Letters only: the steps before the vocabulary's merges would leave the word in one piece.
+            return [t.id for t in self.merges.tokenize(lower.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def of(self, text: str | None) -> bytes:
         words = (text or "").encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ")
         return b"".join(map(self.__getitem__, words))
