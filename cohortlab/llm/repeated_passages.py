@@ -77,8 +77,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     units = stage(texts.mapInArrow(digest, "doc_id long, start int, end int, digest long, digest_rest int"), "text-units")
     key, place = ["digest", "digest_rest"], F.struct("doc_id", "start")
     first = units.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    first = stage(first.select(*key, "first"), "repeated-units")  # a join of two tables lets Spark split frequent units
     removed = (
-        units.join(first.select(*key, "first"), key)
+        units.join(first, key)
         .where(place != F.col("first"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("first_doc_id")))).alias("removed"))
