@@ -94,6 +94,7 @@ def scan_secrets(
             F.max("named").alias("named"),
         )
     )
+    holders = stage(holders, "secret-holders")
     live = F.col("owners") <= MOST_OWNERS
     kind = F.element_at(F.array(*map(F.lit, _KINDS)), F.col("rank") + 1)
     judged = (

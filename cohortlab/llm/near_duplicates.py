@@ -176,7 +176,8 @@ def _remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame)
     labelled = members.select("bucket", "node", "n_shingles").join(components, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    unsettled = stage(labelled.join(mixed.where("least < most").select("bucket"), "bucket"), "unsettled")
+    mixed = stage(mixed.where("least < most").select("bucket"), "mixed-buckets")
+    unsettled = stage(labelled.join(mixed, "bucket"), "unsettled")
 
     # A text can only be linked to another one if enough of its runs occur in other texts, too.
     nodes = unsettled.select("node", "n_shingles", "component").distinct()
@@ -228,7 +229,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = stage(nodes, "distinct-texts")
     rows = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     leaders = rows.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("leader"), F.count("*").alias("texts"))
-    members = stage(rows.join(leaders.where("texts > 1").select("bucket", "leader"), "bucket"), "bucket-members")
+    leaders = stage(leaders.where("texts > 1").select("bucket", "leader"), "bucket-leaders")
+    members = stage(rows.join(leaders, "bucket"), "bucket-members")
 
     chosen = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stage(_runs_of(texts.join(chosen, "doc_id", "left_semi")), "runs")

@@ -130,7 +130,7 @@ def write_training_order(
     shards = max(1, -(-size // shard_sequences))
     records = numbered.select("place", "ids").mapInArrow(place, "slot long, ids binary").select("slot", "ids", shard)
     (
-        records.repartition(shards, "shard")
+        records.repartitionById(shards, F.col("shard"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", "ids")
         .mapInArrow(unpack, "shard int, ids binary")
