@@ -54,12 +54,10 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> C
     return F.when(text.rlike(pattern), spans).otherwise(none["spans"])
 
 
-def scan_secrets(
-    documents: DataFrame, keep: tuple[str, ...] = ("doc_id",), repository: str = "source", owner: str = "source"
-) -> DataFrame:
+def scan_secrets(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",), repository: str = "source", owner: str = "source") -> DataFrame:
     """All credentials in every row's whole ``text``.
 
-    Returns the columns ``keep`` and ``credentials``, an array of (start, rank, end, kind, value, owners,
+    Returns ``document``, a struct of the columns ``keep``, and ``credentials``, an array of (start, rank, end, kind, value, owners,
     live) by start and kind, positions in characters.  ``live`` values have at most ``MOST_OWNERS`` owners.
     A null or empty text has none; rows are judged one by one, so repeated ids stay apart; a null owner
     counts as one owner.
@@ -105,8 +103,8 @@ def scan_secrets(
         .groupBy("row")
         .agg(F.sort_array(F.collect_list("span")).alias("credentials"))
     )
-    clean = rows.where(F.size("spans") == 0).select("document.*", F.lit(None).cast(judged.schema["credentials"].dataType).alias("credentials"))
-    found = rows.where(F.size("spans") > 0).join(judged, "row", "left").select("document.*", "credentials")
+    clean = rows.where(F.size("spans") == 0).select("document", F.lit(None).cast(judged.schema["credentials"].dataType).alias("credentials"))
+    found = rows.where(F.size("spans") > 0).join(judged, "row", "left").select("document", "credentials")
     return clean.unionByName(found).withColumn("credentials", F.coalesce("credentials", F.array().cast(judged.schema["credentials"].dataType)))
 
 
@@ -114,9 +112,10 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with every live credential replaced in ``text``, and ``n_chars`` brought up to date."""
     scanned = scan_secrets(documents, tuple(documents.columns))
     live = F.array_distinct(F.transform(F.filter("credentials", lambda c: c["live"]), lambda c: c["value"]))
-    text = F.aggregate(live, F.col("text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+    text = F.aggregate(live, F.col("document.text").cast("string"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
     changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in documents.columns else {})
-    return scanned.select(*(F.when(F.size(live) > 0, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else c for c in documents.columns))
+    old = {c: F.col("document").getField(c) for c in documents.columns}
+    return scanned.select(*(F.when(F.size(live) > 0, changed.get(c, old[c])).otherwise(old[c]).alias(c) for c in documents.columns))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +123,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("credentials", lambda s: s["kind"] == kind)).cast("long")
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
+        "document.doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(joined(F.filter("credentials", lambda s: s["rank"] < len(PATTERNS))), 256).alias("base_sha256"),
         joined(F.col("credentials")).alias("spans"),

@@ -97,50 +97,51 @@ def source_passes(counted: DataFrame, most_passes: float = MOST_PASSES, entropy:
     return stage(plan, "mixing-plan")  # a written table has a known size, so Spark can broadcast it to the texts
 
 
+def token_count(text: Column) -> Column:
+    """Runs of word characters and of marks in a text, at least one."""
+    return F.greatest(F.lit(1), F.regexp_count(F.coalesce(text.cast("string"), F.lit("")), F.lit(r"\w+|[^\w\s]+"))).cast("long")
+
+
 def repeat_documents(documents: DataFrame, source: str = "source", most_passes: float = MOST_PASSES, entropy: float | None = None) -> DataFrame:
-    """``documents`` with every row repeated as often as its source's weight asks, numbered by ``mix_copy``.
+    """Every row of ``documents`` as often as its source's weight asks.
 
-    Tokens are counted as runs of word characters and of marks, at least one per row, so null and empty texts
-    take part.  Repeated rows are repeated together.  Every row occurs at least once.
+    Returns ``document``, a struct of the row, and ``copy`` from 1.  Null and empty texts count as one token;
+    repeated rows are repeated together.  Every row occurs at least once.
     """
-    tokens = F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(r"\w+|[^\w\s]+"))).cast("long")
-    keyed = {"mix_source": _source(source), "mix_hash": F.xxhash64(F.lit(17), "doc_id")}
-    counted = documents.select(keyed["mix_source"].alias("source_key"), keyed["mix_hash"].alias("hash"), tokens.alias("tokens"))
-    plan = source_passes(counted, most_passes, entropy).withColumnRenamed("source_key", "mix_source")
-    in_last = F.shiftright("mix_hash", 64 - RANGES.bit_length() + 1) <= F.col("last_range")
+    rows = documents.select(
+        F.struct("*").alias("document"), _source(source).alias("source_key"), F.xxhash64(F.lit(17), "doc_id").alias("hash")
+    )
+    counted = rows.select("source_key", "hash", token_count(F.col("document.text")).alias("tokens"))
+    in_last = F.shiftright("hash", 64 - RANGES.bit_length() + 1) <= F.col("last_range")
     copies = F.col("full_passes") + F.coalesce(in_last, F.lit(False)).cast("long")
-    return (
-        documents.withColumns(keyed)
-        .join(plan, "mix_source")
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-        .select(*documents.columns, "mix_copy")
+    return rows.join(source_passes(counted, most_passes, entropy), "source_key").select(
+        "document", F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("copy")
     )
 
 
-def training_blocks(documents: DataFrame, source: str = "source", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """The mixture's training order: every copy of every document with its block and position there.
+def training_blocks(copies: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """The training order of ``copies`` (doc_id, source, copy, tokens): each one's block and position there.
 
-    ``documents`` has doc_id, tokens and the source column.  Each source's shuffled copies are spread evenly
-    over the blocks by their running token total.
+    Each source's shuffled copies are spread evenly over the blocks by their running token total.
     """
-    copies = documents.select("doc_id", source, "tokens", "mix_copy", _source(source).alias("source_key"), F.xxhash64(F.lit(29), "mix_copy", "doc_id").alias("hash"))
-    copies = stage(copies, "mixing-copies")
-    totals = copies.groupBy("source_key").agg(F.sum("tokens").alias("source_tokens"))
+    keyed = copies.select(
+        "doc_id", "source", "copy", "tokens", _source("source").alias("source_key"), F.xxhash64(F.lit(29), "copy", "doc_id").alias("hash")
+    )
+    keyed = stage(keyed, "mixing-copies")
+    totals = keyed.groupBy("source_key").agg(F.sum("tokens").alias("source_tokens"))
     totals = totals.withColumn("blocks", F.ceil(F.sum("source_tokens").over(Window.partitionBy()) / block_tokens))
     totals = stage(totals, "mixing-totals")
-    spread = running_total(copies, "hash", F.col("tokens"), "before", groups=["source_key"], ties=["doc_id", "mix_copy"])
-    block = F.floor(F.col("before") / F.col("source_tokens") * F.col("blocks"))
-    order = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(31), "hash"), "doc_id", "mix_copy")
+    spread = running_total(keyed, "hash", F.col("tokens"), "before", groups=["source_key"], ties=["doc_id", "copy"])
+    order = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(31), "hash"), "doc_id", "copy")
     return (
         spread.join(totals, "source_key")
-        .withColumn("block", block)
+        .withColumn("block", F.floor(F.col("before") / F.col("source_tokens") * F.col("blocks")))
         .withColumn("position", F.row_number().over(order))
-        .select("doc_id", source, "mix_copy", "tokens", "block", "position")
+        .select("doc_id", "source", "copy", "tokens", "block", "position")
     )
 
 
 def mixed_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus in training order, its sources mixed by temperature."""
-    tokens = F.greatest(F.lit(1), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\w+|[^\w\s]+"))).cast("long")
-    documents = read_table(spark, data_dir, "documents")
-    return training_blocks(repeat_documents(documents).select("doc_id", "source", "mix_copy", tokens.alias("tokens")))
+    copies = repeat_documents(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return training_blocks(copies.select("document.doc_id", "document.source", "copy", token_count(F.col("document.text")).alias("tokens")))

@@ -51,7 +51,7 @@ MAIN = frozenset(("article", "main"))
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|textarea|iframe|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*+)((?:"[^"]*+"|'[^']*+'|[^'">])*+)(?:>|\Z)"""
+    r"""|<(/?)([a-z][a-z0-9:-]*+)((?:"[^"]*+"|'[^']*+'|[^'">])*+)(?:['"][^>]*+)?(?:>|\Z)"""
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
