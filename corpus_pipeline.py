@@ -37,7 +37,7 @@ def take_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated as often as their source's weight asks, each at least once."""
-    return repeat_documents(docs).select(docs.columns)
+    return repeat_documents(docs).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
