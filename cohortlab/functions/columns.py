@@ -102,8 +102,11 @@ def hour_band_label(start: Column | str, hours: int = 3) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """Money as whole cents, so sums are exact and independent of partitioning."""
-    return F.rint(col_of(amount) * F.lit(100.0)).try_cast("bigint")
+    """Money as whole cents, so sums are exact and independent of partitioning.
+
+    Amounts have two decimals; any further ones are rounded.  An amount beyond the range of a bigint fails.
+    """
+    return F.rint(col_of(amount) * F.lit(100.0)).cast("bigint")
 
 
 def money(cents_sum: Column | str) -> Column:

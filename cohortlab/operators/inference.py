@@ -12,11 +12,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import cents, money, safe_ratio
+from cohortlab.functions.columns import cents, money, safe_ratio, utc_date
 from cohortlab.functions.distributions import chi_square_upper_p, normal_two_sided_p, student_t_two_sided_p
 from cohortlab.operators.population import assignment_pairs
 
 TARGET, CONTROL = "target", "control"
+#: When the coupon test began.
+TEST_START = "2026-03-02T00:00:00Z"
 
 
 def sample_ratio_check(assignments: DataFrame) -> DataFrame:
@@ -80,6 +82,88 @@ def ticket_ttest(xo: DataFrame) -> DataFrame:
     return welch_t_test(xo, "amount")
 
 
+def revenue_per_customer_cuped(rollup: DataFrame, past_orders: DataFrame, test_start: str = TEST_START) -> DataFrame:
+    """Spend per buyer compared between the arms after removing what spend before the test explains.
+
+    theta, the slope of revenue on earlier spend over both arms, scales each buyer's deviation from the mean
+    earlier spend; the Welch test then runs on the remainder.
+    """
+    earlier = (
+        past_orders.where(F.col("ordered_at") < F.lit(test_start).cast("timestamp"))
+        .groupBy("customer_id")
+        .agg(F.sum(cents("order_total_amount")).alias("_cents"))
+    )
+    buyers = (
+        rollup.where(F.col("revenue").isNotNull() & F.col("arm").isin(TARGET, CONTROL))
+        .join(earlier, "customer_id", "left")
+        .select("arm", F.col("revenue").alias("y"), money(F.coalesce("_cents", F.lit(0))).alias("x"))
+    )
+    slope = F.when(F.var_samp("x") > 0, F.try_divide(F.covar_samp("x", "y"), F.var_samp("x")))
+    fitted = buyers.agg(F.coalesce(slope, F.lit(0.0)).alias("theta"), F.avg("x").alias("_mean_x"))
+    adjusted = buyers.crossJoin(F.broadcast(fitted)).select("arm", "y", (F.col("y") - F.col("theta") * (F.col("x") - F.col("_mean_x"))).alias("z"))
+
+    def spread(value: str, diff: str, se: str) -> DataFrame:
+        error = F.sqrt(F.try_divide("v_t", "n_t") + F.try_divide("v_c", "n_c"))
+        return _arm_moments(adjusted, value).select((F.col("mean_t") - F.col("mean_c")).alias(diff), error.alias(se))
+
+    return (
+        welch_t_test(adjusted, "z")
+        .drop("diff")
+        .crossJoin(fitted)
+        .crossJoin(spread("y", "diff_raw", "se_raw"))
+        .crossJoin(spread("z", "diff", "se"))
+        .select("n_target", "n_control", "theta", "diff_raw", "se_raw", "diff", "se", "t_stat", "df", "p_value")
+    )
+
+
+def daily_lift_sequential_test(sample: DataFrame, xo: DataFrame, error: float = 0.05) -> DataFrame:
+    """Lift in spend per sampled customer up to each day, with bounds that hold at every day at once.
+
+    The bounds are those of a mixture martingale over normal alternatives, so looking every day and stopping at
+    the first significant one keeps the error rate.  The squared spends behind the variance grow by what each
+    customer's purchase adds, so no day repeats the work of the days before.
+    """
+    days = (
+        xo.where(F.col("ordered_at").isNotNull())
+        .groupBy("customer_id", "arm", utc_date("ordered_at").alias("day"))
+        .agg(money(F.coalesce(F.sum(cents("amount")), F.lit(0))).alias("spent"))
+    )
+    before = Window.partitionBy("customer_id", "arm").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    added = days.withColumn("squares", F.col("spent") * (F.col("spent") + 2 * F.coalesce(F.sum("spent").over(before), F.lit(0.0))))
+    arms = ((TARGET, "t"), (CONTROL, "c"))
+    per_day = added.groupBy("day").agg(
+        *[F.sum(F.when(F.col("arm") == arm, F.col(c))).alias(f"{c}_{tag}") for arm, tag in arms for c in ("spent", "squares")]
+    )
+    span = per_day.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a IS NOT NULL")
+    sizes = sample.agg(*[F.count_if(F.col("arm") == arm).alias(f"n_{tag}") for arm, tag in arms])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0.0)).alias(c)
+    table = span.select(F.explode(F.sequence("a", "b")).alias("day")).join(per_day, "day", "left")
+    table = table.select("day", *[total(f"{c}_{tag}") for _, tag in arms for c in ("spent", "squares")]).crossJoin(sizes)
+
+    def variance(tag: str) -> Column:
+        """Of the arm's mean spend."""
+        n = F.col(f"n_{tag}")
+        around = F.col(f"squares_{tag}") - F.try_divide(F.col(f"spent_{tag}") ** 2, n)
+        return F.when(n > 1, F.try_divide(F.greatest(around, F.lit(0.0)), n * (n - 1)))
+
+    v = F.col("v")
+    reach = F.sqrt(v * F.log(v / F.lit(error**2)))
+    p = F.least(F.lit(1.0), F.sqrt(v) * F.exp(-(F.col("lift") ** 2) / (2 * v)))
+    return (
+        table.select(
+            "day", F.try_divide("spent_t", "n_t").alias("mean_target"), F.try_divide("spent_c", "n_c").alias("mean_control"),
+            (variance("t") + variance("c") + 1).alias("v"),
+        )
+        .withColumn("lift", F.col("mean_target") - F.col("mean_control"))
+        .withColumn("p_value", F.when(v.isNotNull(), F.min(p).over(so_far)))
+        .select(
+            "day", "mean_target", "mean_control", "lift", (F.col("lift") - reach).alias("lift_low"), (F.col("lift") + reach).alias("lift_high"),
+            "p_value", (F.col("p_value") < error).alias("stop"),
+        )
+    )
+
+
 def sampled_spend(sample: DataFrame, xo: DataFrame) -> DataFrame:
     """Per sampled (customer, arm): spend during the test, 0 for customers who never ordered."""
     spent = xo.groupBy("customer_id", "arm").agg(F.sum(cents("amount")).alias("_cents"))
@@ -159,10 +243,10 @@ def two_proportion_ztest(counts: DataFrame, n_col: str, x_col: str) -> DataFrame
         ]
     s = counts.agg(*aggs)
     has_both = (F.col("n_t") > 0) & (F.col("n_c") > 0)
-    rate_diff = F.when(has_both, F.col("x_t") / F.col("n_t") - F.col("x_c") / F.col("n_c"))
-    pooled = (F.col("x_t") + F.col("x_c")) / (F.col("n_t") + F.col("n_c"))
+    rate_diff = F.try_divide("x_t", "n_t") - F.try_divide("x_c", "n_c")
+    pooled = F.try_divide(F.col("x_t") + F.col("x_c"), F.col("n_t") + F.col("n_c"))
     ok = has_both & (pooled > 0) & (pooled < 1)
-    z = F.when(ok, rate_diff / F.sqrt(pooled * (1 - pooled) * (1 / F.col("n_t") + 1 / F.col("n_c"))))
+    z = F.when(ok, rate_diff / F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "n_t") + F.try_divide(F.lit(1), "n_c"))))
     return s.select(
         F.col("n_t").cast("bigint").alias("n_target"),
         F.col("n_c").cast("bigint").alias("n_control"),

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import (
     cents,
-    floor_div,
     is_weekend,
     money,
     round_ratio,
@@ -57,72 +56,63 @@ def customer_rollup(xo: DataFrame) -> DataFrame:
 GAP_ORDER = ("ordered_at", "order_id", "arm", "received_at", "amount", "merchant_id", "platform", "district")
 
 
-MICROS_PER_MINUTE = 60_000_000
-
-
-def order_gaps(xo: DataFrame, hot_rows: int = 2_000_000) -> DataFrame:
+def order_gaps(xo: DataFrame) -> DataFrame:
     """Each order with the same customer's previous order time and the calendar days between.
 
     Rows of a customer, across arms, are ordered by time (nulls first), order_id,
     arm and received_at; the remaining columns only break ties between rows
     that are not exact copies, so the output is deterministic.
 
-    A customer with more than ``hot_rows`` rows is cut into contiguous time
-    ranges of about ``hot_rows`` rows each, found from a per-minute histogram
-    of their orders, so that no task sorts one customer's whole history.  The
-    lag runs within each (customer, range); the first row of a range takes the
-    last time of the customer's previous non-empty range.
+    The lag runs within each customer's day, and a day's first row takes the
+    last time of the customer's day before it, so no task sorts a customer's
+    whole history.
     """
-    minute = floor_div(F.unix_micros("ordered_at"), MICROS_PER_MINUTE)
-    hot = (
-        xo.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_rows))
-        .select("customer_id")
-    )
-    per_minute = (
-        xo.join(hot, "customer_id")
-        .where(F.col("ordered_at").isNotNull())
-        .groupBy("customer_id", minute.alias("_minute"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    running = Window.partitionBy("customer_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, 0)
-    starts = (
-        per_minute.select(
-            "customer_id",
-            "_minute",
-            F.floor((F.sum("_c").over(running) - F.col("_c")) / F.lit(hot_rows)).alias("_range"),
-        )
-        .where(F.col("_range") > 0)
-        .groupBy("customer_id", "_range")
-        .agg(F.min("_minute").alias("_start"))
-        .groupBy("customer_id")
-        .agg(F.array_sort(F.collect_list("_start")).alias("_bounds"))
-    )
-    bucket = F.when(F.col("_bounds").isNull() | F.col("ordered_at").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_bounds", lambda b: b <= minute))
-    )
-    tagged = xo.join(starts, "customer_id", "left").select(*xo.columns, bucket.alias("_bucket"))
-
-    order = [F.asc_nulls_first(c) for c in GAP_ORDER]
-    in_range = Window.partitionBy("customer_id", "_bucket").orderBy(*order)
-    rows = tagged.select(
-        "*", F.lag("ordered_at").over(in_range).alias("_prev"), F.row_number().over(in_range).alias("_pos")
-    )
-    ranges = tagged.groupBy("customer_id", "_bucket").agg(F.max("ordered_at").alias("_last"))
-    carried = ranges.select(
-        "customer_id",
-        "_bucket",
-        F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_bucket")).alias("_carried"),
+    days = xo.withColumn("_day", F.coalesce(F.unix_date(utc_date("ordered_at")), F.lit(-(2**31))))
+    in_day = Window.partitionBy("customer_id", "_day").orderBy(*[F.asc_nulls_first(c) for c in GAP_ORDER])
+    rows = days.select("*", F.lag("ordered_at").over(in_day).alias("_prev"), F.row_number().over(in_day).alias("_pos"))
+    day_before = F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_day"))
+    carried = (
+        days.groupBy("customer_id", "_day")
+        .agg(F.max("ordered_at").alias("_last"))
+        .select("customer_id", "_day", day_before.alias("_carried"))
     )
     previous = F.when(F.col("_pos") == 1, F.col("_carried")).otherwise(F.col("_prev"))
     return (
-        rows.join(carried, ["customer_id", "_bucket"], "left")
+        rows.join(carried, ["customer_id", "_day"], "left")
         .select(*xo.columns, previous.alias("previous_ordered_at"))
         .withColumn("gap_days", F.datediff(utc_date("ordered_at"), utc_date("previous_ordered_at")))
     )
 
 
+def time_to_reorder_by_arm(xo: DataFrame) -> DataFrame:
+    """Per arm and days waited: buyers still waiting, those who reordered then, and the share that waits on.
+
+    Buyers who have not returned by the last day count as waiting until then (Kaplan-Meier).  An order counts
+    once per arm, at its earliest time.
+    """
+    orders = xo.where(F.col("ordered_at").isNotNull()).groupBy("customer_id", "arm", "order_id").agg(F.min("ordered_at").alias("_at"))
+    place = F.row_number().over(Window.partitionBy("customer_id", "arm").orderBy("_at", "order_id"))
+    first_two = orders.withColumn("_place", place).where(F.col("_place") <= 2)
+    end = xo.agg(F.max(utc_date("ordered_at")).alias("_end"))
+    buyers = (
+        first_two.groupBy("customer_id", "arm")
+        .agg(F.min(utc_date("_at")).alias("_first"), F.max(utc_date("_at")).alias("_second"), (F.count("*") == 2).alias("_back"))
+        .crossJoin(F.broadcast(end))
+        .withColumn("wait_days", F.datediff(F.when(F.col("_back"), F.col("_second")).otherwise(F.col("_end")), F.col("_first")))
+    )
+    longer = Window.partitionBy("arm").orderBy(F.desc("wait_days"))
+    return (
+        buyers.groupBy("arm", "wait_days")
+        .agg(F.count_if("_back").alias("reordered"), F.count_if(~F.col("_back")).alias("unreturned"))
+        .withColumn("at_risk", F.sum(F.col("reordered") + F.col("unreturned")).over(longer))
+        .withColumn(
+            "waiting_share",
+            F.product(1 - F.col("reordered") / F.col("at_risk")).over(Window.partitionBy("arm").orderBy("wait_days")),
+        )
+        .select("arm", "wait_days", "at_risk", "reordered", "unreturned", "waiting_share")
+    )
+
+
 def arm_gap_pieces(xo: DataFrame) -> DataFrame:
     """Per (customer, arm) gap sum and count, without sorting orders (see the module note)."""
     stats = customer_stats(xo)

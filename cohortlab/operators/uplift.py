@@ -2,7 +2,7 @@
 
 A two-model (one per arm) estimate on profile cells.  Customers are grouped by
 consumer profile (language, active flag, sign-up year) and their favourite
-restaurant price range from the order history; within each cell the mean test
+restaurant price range in the orders before the test; within each cell the mean test
 spend of each arm, shrunk toward that arm's overall mean by ``shrinkage``
 pseudo-customers, predicts the customer's spend with and without the coupon.
 The uplift is the difference.  Fitting uses only customers outside the
@@ -17,27 +17,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import cents, money
-from cohortlab.operators.inference import CONTROL, TARGET
+from cohortlab.functions.columns import cents, money, utc_date
+from cohortlab.operators.inference import CONTROL, TARGET, TEST_START
 
 CELL = ("language", "active", "signup_year", "price_range")
 
 
-def customer_profiles(sample: DataFrame, xo: DataFrame, consumers: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Per sampled (customer, arm): spend in the test (0 without orders) and the cell features."""
+def customer_profiles(
+    sample: DataFrame, xo: DataFrame, consumers: DataFrame, restaurants: DataFrame, past_orders: DataFrame, test_start: str = TEST_START
+) -> DataFrame:
+    """Per sampled (customer, arm): spend in the test (0 without orders) and the cell features.
+
+    No feature uses orders from the test itself, which would give away whether the customer bought.
+    """
     spend = xo.groupBy("customer_id", "arm").agg(F.sum(cents("amount")).alias("_cents"))
     people = consumers.dropDuplicates(["customer_id"]).select(
-        "customer_id", "language", "active", F.year("created_at").alias("signup_year")
+        "customer_id", "language", "active", F.year(utc_date("created_at")).alias("signup_year")
     )
     ranges = restaurants.select(F.col("id").alias("merchant_id"), "price_range").dropDuplicates(["merchant_id"])
     favourite = (
-        xo.groupBy("customer_id", "merchant_id")
+        past_orders.where(F.col("ordered_at") < F.lit(test_start).cast("timestamp"))
+        .groupBy("customer_id", "merchant_id")
         .agg(F.count(F.lit(1)).alias("_m"))
         .join(ranges, "merchant_id", "left")
         .groupBy("customer_id", "price_range")
         .agg(F.sum("_m").alias("_n"))
         .groupBy("customer_id")
-        .agg(F.max_by("price_range", F.struct(F.col("_n"), F.coalesce(-F.col("price_range"), F.lit(0)))).alias("price_range"))
+        .agg(F.max_by("price_range", F.struct(F.col("_n"), F.coalesce(-F.col("price_range"), F.lit(-1_000_000)))).alias("price_range"))
     )
     return (
         sample.select("customer_id", "arm")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import breakdowns, inference, kpis, orders, population, profiling, quality, uplift
 from cohortlab.plans.tables import experiment_orders_table, read_table, sample_table
-from cohortlab.plans.workspace import shared_dir, table_key, write_table
+from cohortlab.plans.workspace import new_version, shared_dir, write_new_table
 
 
 def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,34 +213,34 @@ def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.order_features(experiment_orders_table(spark, data_dir))
 
 
-def order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of every order, written as a table under the shared folder."""
-    path = f"{shared_dir(spark)}/cohortlab/order_dedup/{table_key(data_dir)}"
-    return write_table(orders.order_dedup(read_table(spark, data_dir, "food_orders")), path)
+def order_dedup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Latest version of every order, written to the new folder ``path`` or one under the shared folder."""
+    path = path or f"{shared_dir(spark)}/cohortlab/order_dedup/{new_version()}"
+    return write_new_table(orders.order_dedup(read_table(spark, data_dir, "food_orders")), path)
 
 
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.arrival_delay_report(orders.normalize_orders(read_table(spark, data_dir, "food_orders")))
 
 
-def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_orders(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Rule counts of the order feed.
 
-    Every message is written once, partitioned by ``status``: ``status=quarantine``
+    Every message is written once, to the new folder ``path`` or one under the shared folder, partitioned by ``status``: ``status=quarantine``
     holds failing rows with their rule names, ``status=clean`` the others.
     """
-    path = f"{shared_dir(spark)}/cohortlab/validate_orders/{table_key(data_dir)}"
+    path = path or f"{shared_dir(spark)}/cohortlab/validate_orders/{new_version()}"
     flagged = quality.flag_orders(read_table(spark, data_dir, "food_orders"), read_table(spark, data_dir, "restaurants"))
     status = F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    flagged.withColumn("status", status).write.partitionBy("status").parquet(path)
     return quality.rule_report(spark.read.parquet(path), quality.ORDER_RULES)
 
 
-def validate_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule counts of the assignment list; failing rows go to a quarantine table."""
+def validate_assignments(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rule counts of the assignment list; failing rows go to ``quarantine`` in ``path`` or the shared folder."""
     assignments = read_table(spark, data_dir, "ab_assignments")
-    base = f"{shared_dir(spark)}/cohortlab/validate_assignments/{table_key(data_dir)}"
-    quality.quarantined_assignments(assignments).write.mode("overwrite").parquet(f"{base}/quarantine")
+    base = path or f"{shared_dir(spark)}/cohortlab/validate_assignments/{new_version()}"
+    quality.quarantined_assignments(assignments).write.parquet(f"{base}/quarantine")
     return quality.validate_assignments(assignments)
 
 
@@ -252,6 +252,19 @@ def revenue_per_customer_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.revenue_per_customer_ttest(kpis.customer_rollup(experiment_orders_table(spark, data_dir)))
 
 
+def revenue_per_customer_cuped(spark: SparkSession, data_dir: str) -> DataFrame:
+    rollup = kpis.customer_rollup(experiment_orders_table(spark, data_dir))
+    return inference.revenue_per_customer_cuped(rollup, read_table(spark, data_dir, "past_orders"))
+
+
+def daily_lift_sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.daily_lift_sequential_test(sample_table(spark, data_dir), experiment_orders_table(spark, data_dir))
+
+
+def time_to_reorder_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.time_to_reorder_by_arm(experiment_orders_table(spark, data_dir))
+
+
 def ticket_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.ticket_ttest(experiment_orders_table(spark, data_dir))
 
@@ -270,6 +283,7 @@ def coupon_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
         experiment_orders_table(spark, data_dir),
         read_table(spark, data_dir, "consumers"),
         read_table(spark, data_dir, "restaurants"),
+        read_table(spark, data_dir, "past_orders"),
     )
     return uplift.coupon_uplift_model(profiles)
 

@@ -21,7 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans.workspace import latest_published, list_names, new_version, publish, read_marker, write_marker
+from cohortlab.plans.workspace import latest_record, list_names, new_version, publish, read_marker, write_marker
 
 _SEQ = "batch_seq"
 
@@ -33,7 +33,7 @@ def _commit_records(spark: SparkSession, table: str) -> dict[str, tuple[int, str
         text = read_marker(spark, f"{table}/_commits/{name}")
         if text:
             seq, attempt = text.split()
-            out[name] = (int(seq), attempt)
+            out[name.rsplit("@", 1)[0]] = (int(seq), attempt)
     return out
 
 
@@ -73,7 +73,7 @@ def apply_batch(
     seq = max(commits.values(), default=0) + 1
     attempt = new_version()
     batch.write.mode("errorifexists").parquet(_batch_path(table, seq, attempt))
-    write_marker(spark, f"{table}/_commits/{batch_id}", f"{seq} {attempt}")
+    write_marker(spark, f"{table}/_commits/{batch_id}@{attempt}", f"{seq} {attempt}")
     commits[batch_id] = seq
     return True
 
@@ -98,20 +98,21 @@ def apply_batches(spark: SparkSession, table: str, batches: Iterable[tuple[str,
     folder = f"{table}/batches/attempt={attempt}"
     union.write.mode("errorifexists").partitionBy(_SEQ).parquet(folder)
     for i, (batch_id, _) in enumerate(pending):
-        write_marker(spark, f"{table}/_commits/{batch_id}", f"{first + i} {attempt}")
+        write_marker(spark, f"{table}/_commits/{batch_id}@{attempt}", f"{first + i} {attempt}")
     return [batch_id for batch_id, _ in pending]
 
 
 def read_order_table(spark: SparkSession, table: str) -> DataFrame:
     """The merged order table: one row per order_id, latest received version."""
     records = _commit_records(spark, table)
-    snapshot = latest_published(spark, f"{table}/snapshots")
-    base_seq = int(snapshot.split("-")[0]) if snapshot else 0
+    snapshot = latest_record(spark, f"{table}/snapshots")
+    base_seq = int(snapshot[0].split("-")[0]) if snapshot else 0
     later = sorted((seq, attempt) for seq, attempt in records.values() if seq > base_seq)
     parts = []
+    if snapshot and not later:
+        return spark.read.parquet(snapshot[1])  # already one row per order
     if snapshot:
-        path = read_marker(spark, f"{table}/snapshots/_published/{snapshot}")
-        parts.append(spark.read.parquet(path).withColumn(_SEQ, F.lit(base_seq)))
+        parts.append(spark.read.parquet(snapshot[1]).withColumn(_SEQ, F.lit(base_seq)))
     if later:
         paths = [_batch_path(table, seq, attempt) for seq, attempt in later]
         parts.append(spark.read.option("basePath", f"{table}/batches").parquet(*paths).drop("attempt"))
@@ -130,8 +131,8 @@ def compact(spark: SparkSession, table: str) -> None:
     if not commits:
         return
     upto = max(commits.values())
-    current = latest_published(spark, f"{table}/snapshots")
-    if current and int(current.split("-")[0]) >= upto:
+    current = latest_record(spark, f"{table}/snapshots")
+    if current and int(current[0].split("-")[0]) >= upto:
         return
     path = f"{table}/snapshots/upto={upto}/attempt={new_version()}"
     read_order_table(spark, table).write.mode("errorifexists").parquet(path)

@@ -44,13 +44,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file, e.g. a commit record; an existing file is never replaced."""
+    """Create a small marker file, e.g. a commit record; an existing file is never replaced.
+
+    The text is written under another name first, so a marker is either whole or not there.
+    """
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, False)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    _, unfinished = _fs_path(spark, f"{p.getParent().getParent()}/_unfinished/{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    fs.mkdirs(p.getParent())
+    if not fs.rename(unfinished, p):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -82,23 +91,34 @@ def publish(spark: SparkSession, folder: str, name: str, text: str = "") -> None
     write_marker(spark, f"{folder}/_published/{name}", text)
 
 
+def latest_record(spark: SparkSession, folder: str) -> tuple[str, str] | None:
+    """Name and text of the last published version that has a text."""
+    for name in reversed(list_names(spark, f"{folder}/_published")):
+        text = read_marker(spark, f"{folder}/_published/{name}")
+        if text:
+            return name, text
+    return None
+
+
 def latest_published(spark: SparkSession, folder: str) -> str | None:
     names = list_names(spark, f"{folder}/_published")
     return names[-1] if names else None
 
 
-def table_key(*parts: object) -> str:
-    return hashlib.sha1("\x1f".join(str(p) for p in parts).encode("utf-8")).hexdigest()[:16]
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """The path, size and modification time of every file below ``paths``, as one key."""
+    found = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return table_key(*sorted(found))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet under this session's own shared folder and return the written table.
-
-    Only for paths this session made (the checkpoint folder is unique to the
-    application), so replacing a path there only replaces this run's output.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def table_key(*parts: object) -> str:
+    return hashlib.sha1("\x1f".join(str(p) for p in parts).encode("utf-8")).hexdigest()[:16]
 
 
 def write_new_table(df: DataFrame, path: str) -> DataFrame:

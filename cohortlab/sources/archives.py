@@ -43,6 +43,7 @@ def _member_rows(archive_path: str, content: bytes, columns: list[str]) -> Itera
             raise ValueError(f"archive {archive_path} holds no CSV member")
         handle = tar.extractfile(member)
         text = io.TextIOWrapper(handle, encoding="utf-8", newline="")
+        csv.field_size_limit(sys.maxsize)
         reader = csv.reader(text)
         header = next(reader, None) or []
         position = {name: i for i, name in enumerate(header)}
@@ -52,6 +53,8 @@ def _member_rows(archive_path: str, content: bytes, columns: list[str]) -> Itera
         picks = [position[c] for c in columns]
         chunk: list[list] = []
         for record in reader:
+            if not record:  # a blank line
+                continue
             chunk.append([(record[i] if i < len(record) and record[i] != "" else None) for i in picks])
             if len(chunk) >= CHUNK_ROWS:
                 yield pd.DataFrame(chunk, columns=columns, dtype=object)

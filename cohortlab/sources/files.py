@@ -74,6 +74,8 @@ def write_csv(df: DataFrame, path: str, *, compression: str | None = None) -> No
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT.replace("[.SSSSSS][.SSS]", ".SSSSSS"))
         .option("timeZone", "UTC")
     )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import MICROS_PER_HOUR, cents, money, utc_date
 from cohortlab.operators.kpis import customer_stats, scorecard_from_stats
 from cohortlab.operators.orders import normalize_orders
-from cohortlab.plans.workspace import latest_published, list_names, new_version, publish, read_marker
+from cohortlab.plans.workspace import latest_published, latest_record, list_names, new_version, publish, read_marker
 from cohortlab.schemas import ORDERS, RAW_ORDERS
 from cohortlab.sources.files import TIMESTAMP_FORMAT
 
@@ -64,10 +64,10 @@ def publish_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> str:
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    latest = latest_published(spark, table_dir)
+    latest = latest_record(spark, table_dir)
     if latest is None:
         raise FileNotFoundError(f"no snapshot published in {table_dir}")
-    return spark.read.parquet(read_marker(spark, f"{table_dir}/_published/{latest}"))
+    return spark.read.parquet(latest[1])
 
 
 # -- ingest -------------------------------------------------------------------
@@ -79,8 +79,9 @@ def _published_batches(spark: SparkSession, table_dir: str) -> dict[int, tuple[s
     """batch id -> (path, batch timestamp) of the last published attempt of each micro-batch."""
     out = {}
     for name in list_names(spark, f"{table_dir}/_published"):
-        path, stamp = read_marker(spark, f"{table_dir}/_published/{name}").split("\n")
-        out[int(name.split("-")[0])] = (path, stamp)
+        path, _, stamp = (read_marker(spark, f"{table_dir}/_published/{name}") or "").partition("\n")
+        if stamp:  # an empty record was left by a stopped run, whose batch is replayed
+            out[int(name.split("-")[0])] = (path, stamp)
     return out
 
 

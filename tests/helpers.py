@@ -15,7 +15,7 @@ TABLES = ("food_orders", "ab_assignments", "consumers", "restaurants")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the test tables")
     return root
 
 

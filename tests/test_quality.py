@@ -64,14 +64,13 @@ def test_assignment_rules_reported_when_nothing_fails(spark):
     assert quality.quarantined_assignments(df).count() == 0
 
 
-def test_order_quarantine_and_clean_split(spark):
+def test_order_quarantine_and_clean_split(spark, scratch):
     from cohortlab.plans import jobs
     from cohortlab.plans.tables import read_table
-    from cohortlab.plans.workspace import shared_dir, table_key
 
     folder = data_dir("sf0.01")
-    report = {r.rule: r.failed_rows for r in jobs.validate_orders(spark, folder).collect()}
-    written = spark.read.parquet(f"{shared_dir(spark)}/cohortlab/validate_orders/{table_key(folder)}")
+    report = {r.rule: r.failed_rows for r in jobs.validate_orders(spark, folder, f"{scratch}/checked").collect()}
+    written = spark.read.parquet(f"{scratch}/checked")
     total = read_table(spark, folder, "food_orders").count()
     assert written.count() == total
     quarantine = written.where(F.col("status") == "quarantine")

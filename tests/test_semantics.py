@@ -4,6 +4,7 @@ import datetime as dt
 
 import fixture
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators import breakdowns, kpis, orders, population, profiling
@@ -186,14 +187,15 @@ def test_arm_sizes_null_arm_row(spark, arm):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_order_gaps_split_for_hot_customers_equals_plain(spark, sf):
+def test_order_gaps_by_day_equal_one_window_per_customer(spark, sf):
     from helpers import data_dir
 
     from cohortlab.plans.tables import experiment_orders_table
 
     xo = experiment_orders_table(spark, data_dir(sf))
-    plain = kpis.order_gaps(xo)
-    split = kpis.order_gaps(xo, hot_rows=3)
+    in_order = Window.partitionBy("customer_id").orderBy(*[F.asc_nulls_first(c) for c in kpis.GAP_ORDER])
+    plain = xo.withColumn("previous_ordered_at", F.lag("ordered_at").over(in_order))
+    split = kpis.order_gaps(xo).drop("gap_days")
     assert split.count() == plain.count()
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
 
