@@ -179,6 +179,48 @@ def daily_orders_by_arm(xo: DataFrame) -> DataFrame:
     return daily_metrics(xo, ["arm"], ("orders",))
 
 
+def daily_revenue_revisions(xo: DataFrame) -> DataFrame:
+    """Per day and arm: orders and revenue in the day's first nightly report and in the final one.
+
+    A report counts an order once, in the latest version received so far, on the day which that version names.
+    A version is in its day's first report when it had arrived by then and the next version had not, so one
+    look ahead within each order settles both reports.
+    """
+    day, received = utc_date("ordered_at"), utc_date("received_at")
+    versions = Window.partitionBy("arm", "order_id").orderBy("received_at", "ordered_at", "amount")
+    seen = xo.where(F.col("ordered_at").isNotNull()).select(
+        "arm",
+        day.alias("day"),
+        cents("amount").alias("_cents"),
+        received.alias("_received"),
+        F.lead(F.struct(received.alias("day"))).over(versions).alias("_next"),
+    )
+    is_final = F.col("_next").isNull()
+    is_first = (F.col("_received") <= F.col("day")) & (is_final | (F.col("_next.day") > F.col("day")))
+    booked = seen.select("day", "arm", "_cents", F.coalesce(is_first, F.lit(False)).alias("_first"), is_final.alias("_final"))
+    totals = (
+        booked.where("_first OR _final")
+        .groupBy("day", "arm")
+        .agg(*[
+            total
+            for name in ("first", "final")
+            for total in (
+                F.count_if(f"_{name}").alias(f"{name}_orders"),
+                F.coalesce(F.sum(F.when(F.col(f"_{name}"), F.col("_cents"))), F.lit(0)).alias(f"_{name}_cents"),
+            )
+        ])
+    )
+    return totals.select(
+        "day",
+        "arm",
+        "first_orders",
+        money("_first_cents").alias("first_revenue"),
+        "final_orders",
+        money("_final_cents").alias("final_revenue"),
+        round_ratio((F.col("_final_cents") - F.col("_first_cents")) * 100, F.col("_first_cents")).alias("revision_pct"),
+    )
+
+
 def approx_daily_customers_by_arm(xo: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC day and arm: HyperLogLog++ estimate of distinct buyers, exact orders.
 
@@ -548,3 +590,32 @@ WITH {EXPERIMENT_ORDERS_CTE}
 SELECT {utc_day_sql('ordered_at')} AS day, arm, count(DISTINCT customer_id) AS customers, count(order_id) AS orders
 FROM xo GROUP BY 1, 2
 """
+
+_VERSION_ORDER = "received_at DESC NULLS LAST, ordered_at DESC, amount DESC NULLS LAST"
+
+DAILY_REVENUE_REVISIONS_SQL = f"""
+WITH {EXPERIMENT_ORDERS_CTE},
+dated AS (SELECT *, {utc_day_sql('ordered_at')} AS day FROM xo WHERE ordered_at IS NOT NULL),
+days AS (SELECT DISTINCT arm, order_id, day FROM dated),
+first_seen AS (
+  SELECT r.day AS report, v.* EXCLUDE (day), v.day,
+         row_number() OVER (PARTITION BY r.day, v.arm, v.order_id ORDER BY {_VERSION_ORDER}) AS rn
+  FROM days r JOIN dated v ON v.arm = r.arm AND v.order_id = r.order_id AND {utc_day_sql('v.received_at')} <= r.day
+),
+final_seen AS (
+  SELECT *, row_number() OVER (PARTITION BY arm, order_id ORDER BY {_VERSION_ORDER}) AS rn FROM dated
+),
+booked AS (
+  SELECT day, arm, {cents_sql('amount')} AS c, 1 AS f, 0 AS l FROM first_seen WHERE rn = 1 AND day = report
+  UNION ALL
+  SELECT day, arm, {cents_sql('amount')}, 0, 1 FROM final_seen WHERE rn = 1
+),
+totals AS (
+  SELECT day, arm, CAST(sum(f) AS BIGINT) AS fo, coalesce(sum(c * f), 0) AS fc,
+         CAST(sum(l) AS BIGINT) AS lo, coalesce(sum(c * l), 0) AS lc
+  FROM booked GROUP BY day, arm
+)
+SELECT day, arm, fo AS first_orders, fc / 100.0 AS first_revenue, lo AS final_orders, lc / 100.0 AS final_revenue,
+       {r_sql('(lc - fc) * 100', 'fc')} AS revision_pct
+FROM totals
+"""

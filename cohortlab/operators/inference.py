@@ -8,6 +8,7 @@ by a small pandas UDF.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,18 +43,18 @@ def sample_ratio_check(assignments: DataFrame) -> DataFrame:
     )
 
 
-def _arm_moments(df: DataFrame, value: str) -> DataFrame:
-    """One row: n, mean and sample variance of ``value`` for the target and control arms."""
+def _arm_moments(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per group of ``keys``: n, mean and sample variance of ``value`` for the target and control arms."""
     out = []
     for arm, tag in ((TARGET, "t"), (CONTROL, "c")):
         v = F.when(F.col("arm") == F.lit(arm), F.col(value))
         out += [F.count(v).alias(f"n_{tag}"), F.avg(v).alias(f"mean_{tag}"), F.var_samp(v).alias(f"v_{tag}")]
-    return df.agg(*out)
+    return df.groupBy(*keys).agg(*out)
 
 
-def welch_t_test(df: DataFrame, value: str) -> DataFrame:
-    """Welch two-sample t-test of ``value``, target against control; nulls ignored."""
-    m = _arm_moments(df.where(F.col(value).isNotNull()), value)
+def welch_t_test(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Welch two-sample t-test of ``value`` per group of ``keys``, target against control; nulls ignored."""
+    m = _arm_moments(df.where(F.col(value).isNotNull()), value, keys)
     se_t = F.col("v_t") / F.col("n_t")
     se_c = F.col("v_c") / F.col("n_c")
     se2 = se_t + se_c
@@ -62,6 +63,7 @@ def welch_t_test(df: DataFrame, value: str) -> DataFrame:
     t = F.when(valid, diff / F.sqrt(se2))
     dof = F.when(valid, se2 * se2 / (se_t * se_t / (F.col("n_t") - 1) + se_c * se_c / (F.col("n_c") - 1)))
     return m.select(
+        *keys,
         F.col("n_t").alias("n_target"),
         F.col("n_c").alias("n_control"),
         F.col("mean_t").alias("mean_target"),
@@ -177,6 +179,39 @@ def sampled_spend_ttest(sample: DataFrame, xo: DataFrame) -> DataFrame:
     return welch_t_test(sampled_spend(sample, xo), "spend")
 
 
+def segment_lift_scan(
+    sample: DataFrame, xo: DataFrame, consumers: DataFrame, past_orders: DataFrame, test_start: str = TEST_START
+) -> DataFrame:
+    """Welch t-test of spend per sampled customer in every segment, with false discoveries controlled.
+
+    Segments are known before the test: the consumer's language, and the platform and district of the
+    customer's last order before it (null when unknown).  q_value is the Benjamini-Hochberg adjustment over
+    the segments of all dimensions; ranking them takes one task, which sees one row per segment.
+    """
+    languages = consumers.dropDuplicates(["customer_id"]).select("customer_id", "language")
+    last = F.max_by(F.struct("origin_platform", "delivery_address_district"), F.struct("ordered_at", "order_no"))
+    habits = (
+        past_orders.where(F.col("customer_id").isNotNull() & (F.col("ordered_at") < F.lit(test_start).cast("timestamp")))
+        .groupBy("customer_id")
+        .agg(last.alias("_last"))
+    )
+    segments = {"language": "language", "platform": "_last.origin_platform", "district": "_last.delivery_address_district"}
+    observed = (
+        sampled_spend(sample, xo)
+        .join(languages, "customer_id", "left")
+        .join(habits, "customer_id", "left")
+        .select("arm", "spend", F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("segment")) for d, c in segments.items()])))
+    )
+    tests = welch_t_test(observed, "spend", ["dimension", "segment"])
+    by_p = Window.orderBy(F.asc_nulls_last("p_value"), "dimension", "segment")
+    ranked = tests.select("*", F.row_number().over(by_p).alias("_rank"), F.count("p_value").over(Window.partitionBy()).alias("_tests"))
+    later = Window.orderBy("_rank").rowsBetween(0, Window.unboundedFollowing)
+    q_value = F.least(F.lit(1.0), F.min(F.col("p_value") * F.col("_tests") / F.col("_rank")).over(later))
+    return ranked.withColumn("q_value", F.when(F.col("p_value").isNotNull(), q_value)).select(
+        "dimension", "segment", "n_target", "n_control", "mean_target", "mean_control", "diff", "p_value", "q_value"
+    )
+
+
 def profile_balance(sample: DataFrame, consumers: DataFrame, feature: str = "language") -> DataFrame:
     """Balance of a consumer attribute across the sampled arms.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import breakdowns, inference, kpis, orders, population, profiling, quality, uplift
+from cohortlab.operators import breakdowns, inference, kpis, orders, planning, population, profiling, quality, uplift
 from cohortlab.plans.tables import experiment_orders_table, read_table, sample_table
 from cohortlab.plans.workspace import new_version, shared_dir, write_new_table
 
@@ -308,3 +308,27 @@ def weekly_kpis_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.profile_balance(sample_table(spark, data_dir), read_table(spark, data_dir, "consumers"))
+
+
+def segment_lift_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.segment_lift_scan(
+        sample_table(spark, data_dir),
+        experiment_orders_table(spark, data_dir),
+        read_table(spark, data_dir, "consumers"),
+        read_table(spark, data_dir, "past_orders"),
+    )
+
+
+def daily_revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.daily_revenue_revisions(experiment_orders_table(spark, data_dir))
+
+
+def minimum_detectable_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.minimum_detectable_lift(sample_table(spark, data_dir), read_table(spark, data_dir, "past_orders"))
+
+
+def next_test_assignment(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The next test's assignment list, written to the new folder ``path`` or one under the shared folder."""
+    path = path or f"{shared_dir(spark)}/cohortlab/next_test_assignment/{new_version()}"
+    consumers, food_orders, past_orders = (read_table(spark, data_dir, t) for t in ("consumers", "food_orders", "past_orders"))
+    return write_new_table(planning.next_test_assignment(consumers, food_orders, past_orders), path)

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-TABLES = ("food_orders", "ab_assignments", "consumers", "restaurants")
+TABLES = ("food_orders", "ab_assignments", "consumers", "restaurants", "past_orders")
 
 
 def data_root() -> str:

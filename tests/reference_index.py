@@ -4,7 +4,7 @@ The SQL reads the raw tables as views named ``food_orders``, ``ab_assignments``,
 ``consumers`` and ``restaurants``.
 """
 
-from cohortlab.operators import breakdowns, kpis, orders, population, profiling, quality
+from cohortlab.operators import breakdowns, kpis, orders, planning, population, profiling, quality
 
 REFERENCE_SQL = {
     "normalize_orders": population.NORMALIZE_ORDERS_SQL,
@@ -53,6 +53,9 @@ REFERENCE_SQL = {
     "validate_orders": quality.VALIDATE_ORDERS_SQL,
     "validate_assignments": quality.VALIDATE_ASSIGNMENTS_SQL,
     "weekly_kpis_by_arm": breakdowns.WEEKLY_KPIS_BY_ARM_SQL,
+    "daily_revenue_revisions": breakdowns.DAILY_REVENUE_REVISIONS_SQL,
+    "minimum_detectable_lift": planning.MINIMUM_DETECTABLE_LIFT_SQL,
+    "next_test_assignment": planning.NEXT_TEST_ASSIGNMENT_SQL,
     "order_dedup": orders.ORDER_DEDUP_SQL,
     "arrival_delay_report": orders.ARRIVAL_DELAY_REPORT_SQL,
 }

@@ -1,5 +1,6 @@
 """Statistical tests, percentiles, sketches and the uplift model against brute force."""
 
+import datetime as dt
 import math
 import random
 
@@ -224,3 +225,33 @@ def test_sampled_spend_counts_non_buyers_as_zero(spark):
     t, dof = _welch([15.0, 20.0, 0.0], [7.0, 0.0])
     assert (r.n_target, r.n_control) == (3, 2)
     assert r.mean_target == pytest.approx(35 / 3) and r.t_stat == pytest.approx(t) and r.df == pytest.approx(dof)
+
+
+def test_segment_scan_adjusts_over_all_dimensions(spark):
+    """Made-up customers: means, unknown segments and the Benjamini-Hochberg adjustment against a direct count."""
+    rng = random.Random(4)
+    people = [(f"c{i}", "target" if i % 2 else "control", f"l{i % 5}", f"p{i % 3}", f"d{i % 7}") for i in range(400)]
+    sample = spark.createDataFrame([p[:2] for p in people], "customer_id string, arm string")
+    spent = [(c, arm, round(rng.uniform(5, 50) + (30 if lang == "l1" and arm == "target" else 0), 2)) for c, arm, lang, *_ in people[:350]]
+    xo = spark.createDataFrame(spent, "customer_id string, arm string, amount double")
+    consumers = spark.createDataFrame([(p[0], p[2]) for p in people[:390]] * 2, "customer_id string, language string")
+    before, after = dt.datetime(2026, 2, 1), dt.datetime(2026, 3, 2, 1)
+    past = [(n, p[0], before, p[3], p[4]) for n, p in enumerate(people)]
+    past += [(-1 - n, p[0], before, "older", "older") for n, p in enumerate(people)]
+    past += [(1000, "c0", after, "later", "later"), (1001, "c1", None, "later", "later"), (1002, None, before, "x", "x")]
+    past = spark.createDataFrame(past, "order_no long, customer_id string, ordered_at timestamp, origin_platform string, delivery_address_district string")
+    rows = inference.segment_lift_scan(sample, xo, consumers, past).collect()
+
+    assert {(r.dimension, r.segment) for r in rows} == (
+        {("language", f"l{i}") for i in range(5)} | {("language", None)} | {("platform", f"p{i}") for i in range(3)} | {("district", f"d{i}") for i in range(7)}
+    )
+    spend = {(c, arm): x for c, arm, x in spent}
+    for r in rows:
+        if r.dimension == "district":
+            of = [spend.get(p[:2], 0.0) for p in people if p[4] == r.segment and p[1] == "target"]
+            assert r.n_target == len(of) and r.mean_target == pytest.approx(sum(of) / len(of))
+    ranked = sorted(r.p_value for r in rows if r.p_value is not None)
+    for r in rows:
+        want = None if r.p_value is None else min(1.0, *(p * len(ranked) / j for j, p in enumerate(ranked, 1) if p >= r.p_value))
+        assert r.q_value == (want if want is None else pytest.approx(want))
+    assert [(r.dimension, r.segment) for r in rows if r.q_value is not None and r.q_value < 0.01] == [("language", "l1")]
