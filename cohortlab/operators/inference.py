@@ -319,19 +319,19 @@ def bootstrap_lift_ci(
     """Poisson bootstrap confidence interval of mean spend per buyer, target minus control.
 
     Each buyer gets, in every replicate, an independent Poisson(1) weight drawn
-    from a hash of (seed, customer, arm, replicate), which approximates
+    from a hash of (seed, customer, arm) and the replicate, which approximates
     resampling buyers with replacement and is repeatable.  Replicates are
     generated inside the scan and aggregated map-side, so only
     arms x replicates partial sums are shuffled.
     """
     buyers = rollup.where(F.col("revenue").isNotNull() & F.col("arm").isin(TARGET, CONTROL)).select(
-        "customer_id", "arm", cents("revenue").alias("_cents")
+        F.xxhash64(F.lit(seed), "customer_id", "arm").alias("_buyer"), "arm", cents("revenue").alias("_cents")
     )
     # Replicate -1 carries weight 1 for every buyer: the point estimate.
     draws = buyers.select(
-        "customer_id", "arm", "_cents", F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("replicate")
+        "_buyer", "arm", "_cents", F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("replicate")
     )
-    bits = F.xxhash64(F.lit(seed), F.col("customer_id"), F.col("arm"), F.col("replicate"))
+    bits = F.xxhash64("_buyer", "replicate")
     u = F.pmod(bits, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
     weight = F.when(F.col("replicate") < 0, F.lit(1)).otherwise(_poisson_one_weight(u))
     weighted = draws.select("arm", "replicate", "_cents", weight.alias("_w"))

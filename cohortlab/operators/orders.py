@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import (
@@ -32,25 +32,16 @@ def normalize_orders(food_orders: DataFrame) -> DataFrame:
     )
 
 
-def version_order(columns, first=("received_at",)):
-    """Ordering of an order's versions: ``first``, then the other scalar columns to break ties repeatably."""
-    rest = [c for c in columns if c not in first and c not in ("order_id", "items")]
-    return F.struct(*[F.col(c) for c in first], *[F.col(c) for c in rest])
-
-
 def order_dedup(food_orders: DataFrame) -> DataFrame:
     """One row per order_id: the version with the greatest received_at.
 
-    ``max_by`` aggregates map-side, so an order delivered many times costs one
-    partial row per task instead of a shuffle of every copy.  Versions that
-    tie on received_at but differ elsewhere are told apart by their other
-    columns, so the pick is repeatable.
+    Spark keeps only the latest version of each order in every task before it shuffles them, so an order
+    delivered many times costs one row per task.  Versions that tie on received_at but differ elsewhere are
+    told apart by their other scalar columns, so the pick is repeatable.
     """
-    cols = food_orders.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), version_order(cols))
-    return food_orders.groupBy("order_id").agg(latest.alias("_row")).select(
-        *[F.col("_row")[c].alias(c) for c in cols]
-    )
+    ties = [c for c in food_orders.columns if c not in ("order_id", "received_at", "items")]
+    latest_first = Window.partitionBy("order_id").orderBy(*[F.desc_nulls_last(c) for c in ("received_at", *ties)])
+    return food_orders.withColumn("_version", F.row_number().over(latest_first)).where("_version = 1").drop("_version")
 
 
 def arrival_delay_report(orders: DataFrame) -> DataFrame:

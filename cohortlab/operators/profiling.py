@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,49 +60,39 @@ def null_report(df: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_values(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    """Distinct values per group with their count, running count and the group's total."""
-    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return hist.select(
-        *keys, value, "_c", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(group).alias("_n")
-    )
-
-
-def _rank_picks(value: str, qs: Sequence[float]):
-    """The value of ascending rank ceil(q * n) for each q, over ``_ranked_values`` rows."""
-    return [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.lit(q) * F.col("_n")), F.col(value))).alias(f"_q{i}")
-        for i, q in enumerate(qs)
-    ]
-
-
-def value_quantiles(df: DataFrame, value: str, qs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
+def value_quantiles(df: DataFrame, value: str, qs: Sequence[float], keys: Sequence[str] = (), band: float = 10.0) -> DataFrame:
     """Per group of ``keys``: n (non-null values) and, for each q, the value of ascending rank ceil(q * n).
 
-    Values are counted per distinct value first (map-side, so a value held by
-    a third of the rows costs one partial row per task), and the ranks are
-    found on that histogram.  Money amounts have few distinct values (cents
-    over the amount range), so the histogram of a group stays small however
-    many rows it counts, and no sketch has to be merged in one task; the
-    quantiles are exact.
+    Values are counted per distinct value first (map-side, so a value held by a third of the rows costs one
+    partial row per task).  A running count over bands of width ``band`` tells which bands hold a wanted
+    rank, and only the values inside those are ranked.  The quantiles are exact, and no task orders a whole
+    group.
     """
-    return _ranked_values(df, value, keys).groupBy(*keys).agg(F.max("_n").alias("n"), *_rank_picks(value, qs))
+    values = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    values = values.withColumn("_band", F.floor(F.col(value) / band))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = values.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_held")).select(
+        *keys, "_band", "_held", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"), F.sum("_held").over(group).alias("_n")
+    )
+    ranks = [F.ceil(F.lit(q) * F.col("_n")) for q in qs]
+    holds_rank = reduce(or_, [(r > F.col("_before")) & (r <= F.col("_before") + F.col("_held")) for r in ranks])
+    wanted = bands.where(holds_rank).select(*[F.col(k).alias(f"_key_{k}") for k in (*keys, "_band")], "_before", "_n")
+    same_band = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in (*keys, "_band")])
+    so_far = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.join(wanted, same_band).withColumn("_rank", F.col("_before") + F.sum("_rows").over(so_far))
+    picks = [F.min(F.when(F.col("_rank") >= r, F.col(value))).alias(f"_q{i}") for i, r in enumerate(ranks)]
+    return ranked.groupBy(*keys).agg(F.max("_n").alias("n"), *picks)
 
 
 def amount_summary(xo: DataFrame, percentiles: Sequence[float] = (0.5, 0.95)) -> DataFrame:
-    """Minimum, exact mean, median and 95th percentile, maximum of amounts (outliers included).
-
-    Everything comes from the histogram of distinct amounts in one pass.
-    """
-    ranked = _ranked_values(xo, "amount", ())
-    return ranked.agg(
-        F.min("amount").alias("min"),
-        safe_ratio(money(F.sum(cents("amount") * F.col("_c"))), F.sum("_c")).alias("mean"),
-        *_rank_picks("amount", percentiles),
-        F.max("amount").alias("max"),
-    ).select("min", "mean", F.col("_q0").alias("p50"), F.col("_q1").alias("p95"), "max")
+    """Minimum, exact mean, median and 95th percentile, maximum of amounts (outliers included)."""
+    ends = xo.agg(
+        F.min("amount").alias("min"), safe_ratio(money(F.sum(cents("amount"))), F.count("amount")).alias("mean"), F.max("amount").alias("max")
+    )
+    return ends.crossJoin(value_quantiles(xo, "amount", percentiles)).select(
+        "min", "mean", F.col("_q0").alias("p50"), F.col("_q1").alias("p95"), "max"
+    )
 
 
 def amount_percentiles_by_arm(xo: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 # One-row p-value evaluation is the only Python in these jobs.
 P_VALUE_JOBS = {
     "sample_ratio_check", "revenue_per_customer_ttest", "ticket_ttest", "repeat_rate_ztest", "conversion_ztest",
-    "sampled_spend_ttest", "language_balance",
+    "sampled_spend_ttest", "language_balance", "segment_lift_scan",
 }
 
 REPORT_JOBS = [
@@ -28,6 +28,7 @@ REPORT_JOBS = [
     "merchant_kpis_by_arm", "price_range_kpis_by_arm", "language_kpis_by_arm", "basket_size_by_arm",
     "null_report", "raw_orders_null_report", "amount_summary", "amount_percentiles_by_arm", "amount_histogram",
     "gap_days_histogram_by_arm", "order_features", "arrival_delay_report", "bootstrap_lift_ci",
+    "daily_revenue_revisions", "minimum_detectable_lift", "segment_lift_scan",
     "coupon_uplift_model", "coupon_uplift_holdout", "weekly_kpis_by_arm",
 ] + sorted(P_VALUE_JOBS)
 
@@ -85,3 +86,15 @@ def test_top_k_needs_no_global_sort(spark):
 def test_daily_reports_aggregate_map_side(spark):
     text = plan(jobs.daily_ticket_by_arm(spark, data_dir("sf0.01")))
     assert text.count("HashAggregate") >= 2  # partial before the shuffle, final after
+
+
+def test_quantiles_rank_values_only_within_bands(spark):
+    """The only ordering over a whole group is that of its bands."""
+    text = plan(jobs.amount_summary(spark, data_dir("sf0.01")))
+    assert re.search(r"Arguments: \[_band#\d+L ASC", text) and not re.search(r"Arguments: \[amount#\d+ ASC", text)
+
+
+def test_latest_versions_are_picked_before_the_shuffle(spark):
+    text = plan(jobs.orders.order_dedup(spark.read.parquet(f"{data_dir('sf0.01')}/food_orders.parquet")))
+    tree = text.split("\n\n")[0]
+    assert tree.count("WindowGroupLimit") == 2 and tree.count("Exchange") == 1
