@@ -22,6 +22,9 @@ published snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,27 +73,31 @@ def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(latest[1])
 
 
-# -- ingest -------------------------------------------------------------------
+def _published_batches(spark: SparkSession, folder: str, before: int | None = None) -> Iterator[tuple[int, list[str]]]:
+    """Batch id and record (path first) of every micro-batch's last published attempt, latest batch first.
 
-_FIRST = "_first"
+    Records are read only as far as the caller goes; ``before`` leaves out that batch and later ones.
+    """
+    found = None
+    for name in reversed(list_names(spark, f"{folder}/_published")):
+        batch_id = int(name.split("-")[0])
+        if batch_id == found or (before is not None and batch_id >= before):
+            continue
+        text = read_marker(spark, f"{folder}/_published/{name}")
+        if text:  # an empty record was left by a stopped run, whose batch is replayed
+            found = batch_id
+            yield batch_id, text.split("\n")
 
 
-def _published_batches(spark: SparkSession, table_dir: str) -> dict[int, tuple[str, str]]:
-    """batch id -> (path, batch timestamp) of the last published attempt of each micro-batch."""
-    out = {}
-    for name in list_names(spark, f"{table_dir}/_published"):
-        path, _, stamp = (read_marker(spark, f"{table_dir}/_published/{name}") or "").partition("\n")
-        if stamp:  # an empty record was left by a stopped run, whose batch is replayed
-            out[int(name.split("-")[0])] = (path, stamp)
-    return out
+# -- ingest -------------------------------------------------------------------
+
+_FIRST = "_first"
 
 
 def read_order_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested order table: the rows appended by every published micro-batch."""
-    batches = _published_batches(spark, table_dir)
-    if not batches:
-        return spark.createDataFrame([], ORDERS)
-    return spark.read.schema(ORDERS).parquet(*[path for path, _ in batches.values()])
+    paths = [record[0] for _, record in _published_batches(spark, table_dir)]
+    return spark.read.schema(ORDERS).parquet(*paths) if paths else spark.createDataFrame([], ORDERS)
 
 
 def ingest_orders(
@@ -120,21 +127,22 @@ def ingest_orders(
     )
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        stamp_row = batch.agg(F.max("_seen_last").cast("string").alias("s")).collect()[0]
-        if stamp_row.s is None:
-            return
-        fresh = batch.where(F.col("_seen_first") == F.col("_seen_last")).select(f"{_FIRST}.*")
-        same_stamp = [
-            path for bid, (path, stamp) in _published_batches(spark, table_dir).items()
-            if bid < batch_id and stamp == stamp_row.s
-        ]
-        if same_stamp:
-            seen = spark.read.schema(ORDERS).parquet(*same_stamp).select("order_id")
-            fresh = fresh.join(seen, "order_id", "left_anti")
+        # The state is updated whenever the batch is read, so it is written first and then read from there.
+        fresh = batch.where(F.col("_seen_first") == F.col("_seen_last")).select(f"{_FIRST}.*", "_seen_last")
         attempt = new_version()
         path = f"{table_dir}/batch={batch_id}/attempt={attempt}"
         fresh.write.mode("errorifexists").parquet(path)
-        publish(spark, table_dir, f"{batch_id:012d}-{attempt}", f"{path}\n{stamp_row.s}")
+        written = spark.read.schema(fresh.schema).parquet(path)
+        stamp = written.agg(F.max("_seen_last").cast("string")).first()[0]
+        if stamp is None:
+            return
+        earlier = (record for _, record in _published_batches(spark, table_dir, before=batch_id))
+        same_stamp = [path for path, given in takewhile(lambda record: record[1] >= stamp, earlier) if given == stamp]
+        if same_stamp:
+            seen = spark.read.schema(ORDERS).parquet(*same_stamp).select("order_id")
+            path = f"{path}-unseen"
+            written.join(seen, "order_id", "left_anti").write.mode("errorifexists").parquet(path)
+        publish(spark, table_dir, f"{batch_id:012d}-{attempt}", f"{path}\n{stamp}")
 
     _run(
         firsts.writeStream.outputMode("update")
@@ -156,17 +164,9 @@ def is_late(hours: int = LATE_AFTER_HOURS):
     return F.coalesce(delay > F.lit(hours * MICROS_PER_HOUR), F.lit(False))
 
 
-def _published_paths(spark: SparkSession, folder: str) -> dict[int, str]:
-    """batch id -> folder of the last published attempt of each micro-batch."""
-    out = {}
-    for name in list_names(spark, f"{folder}/_published"):
-        out[int(name.split("-")[0])] = read_marker(spark, f"{folder}/_published/{name}").split("\n")[0]
-    return out
-
-
 def read_late_rows(spark: SparkSession, late_dir: str, schema) -> DataFrame:
     """The late messages set aside by ``daily_revenue_by_arm_stream``."""
-    paths = list(_published_paths(spark, late_dir).values())
+    paths = [record[0] for _, record in _published_batches(spark, late_dir)]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -208,10 +208,9 @@ def daily_revenue_by_arm_stream(
                     F.count(cents("amount")).alias("_priced"),
                 )
             )
-            published = _published_paths(spark, totals_dir)
-            earlier = [bid for bid in published if bid < batch_id]
+            _, earlier = next(_published_batches(spark, totals_dir, before=batch_id), (None, None))
             if earlier:
-                before = spark.read.parquet(published[max(earlier)])
+                before = spark.read.parquet(earlier[0])
                 change = change.unionByName(before).groupBy("day", "arm").agg(*[F.sum(c).alias(c) for c in sums])
             totals_path = publish_snapshot(
                 change.select("day", "arm", *[F.col(c).cast("bigint") for c in sums]), totals_dir, batch_id
