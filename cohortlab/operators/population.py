@@ -190,7 +190,7 @@ def order_population_funnel(food_orders: DataFrame, assignments: DataFrame, samp
         .groupBy("stage")
         .agg(F.sum("_messages").alias("messages"), F.count("customer_id").alias("customers"))
     )
-    stages = spark.createDataFrame([(i, s) for i, s in enumerate(FUNNEL_STAGES)], "_order int, stage string")
+    stages = spark.range(1).select(F.posexplode(F.array(*map(F.lit, FUNNEL_STAGES))).alias("_order", "stage"))
     return (
         stages.join(staged, "stage", "left")
         .select(

@@ -127,12 +127,14 @@ def write_new_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def reuse_or_write(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read the table at ``path`` if a finished write is there, else build and write it.
+def reuse_or_write(spark: SparkSession, folder: str, build) -> DataFrame:
+    """Read the table published in ``folder``; if there is none yet, build, write and publish it first.
 
-    Spark's commit protocol publishes ``_SUCCESS`` last, so a write that was
-    interrupted is redone rather than half-read.
+    Every write goes to a new folder of its own, so an interrupted one is never read and nothing is replaced.
     """
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    version = latest_published(spark, folder)
+    if version is None:
+        version = new_version()
+        build().write.parquet(f"{folder}/{version}")
+        publish(spark, folder, version)
+    return spark.read.parquet(f"{folder}/{version}")
