@@ -5,7 +5,8 @@ import datetime as dt
 import fixture
 import pytest
 
-from cohortlab.operators import breakdowns, kpis, population, profiling
+from cohortlab.operators import breakdowns, kpis, orders, population, profiling
+from cohortlab.schemas import ORDERS, RAW_ORDERS
 
 
 def rows(df, *cols):
@@ -120,3 +121,49 @@ def test_order_features(xo):
     assert (f["o3"].is_weekend, f["o3"].band, f["o3"].bucket, f["o3"].is_repeat) == (1, "0–3", "100–199", 1)
     assert (f["o4"].is_weekend, f["o4"].is_repeat) == (1, 0)
     assert (f["o8"].bucket_start, f["o8"].bucket) == (None, "")
+
+
+def test_merchant_and_price_range_kpis(spark, xo):
+    restaurants = spark.createDataFrame([("m0", 1), ("m1", 3), ("m9", 3)], "id string, price_range int")
+    merchants = [tuple(r) for r in breakdowns.merchant_kpis_by_arm(xo, restaurants).collect()]
+    assert merchants == [("m0", "control", 2, 2, 60.0, True), ("m1", "target", 2, 2, 30.0, True),
+                         ("m2", "target", 2, 2, 120.0, False), ("m0", "target", 1, 1, 1250.0, True),
+                         ("m1", "control", 1, 1, 99.5, True), ("m2", "control", 1, 1, 100.0, False)]
+    ranges = [tuple(r) for r in breakdowns.price_range_kpis_by_arm(xo, restaurants).collect()]
+    assert ranges == [(1, "control", 2, 60.0, 30.0), (1, "target", 1, 1250.0, 1250.0), (3, "control", 1, 99.5, 99.5),
+                      (3, "target", 2, 30.0, 15.0), (None, "control", 1, 100.0, 100.0), (None, "target", 2, 120.0, 60.0)]
+
+
+def test_language_kpis(spark, xo):
+    consumers = spark.createDataFrame([("c1", "en"), ("c2", "pt"), ("t1", "en"), ("t2", "pt"), ("t2", "pt")], "customer_id string, language string")
+    got = rows(breakdowns.language_kpis_by_arm(xo, consumers), "language", "arm", "customers", "orders", "revenue", "revenue_per_order")
+    assert got == [("en", "control", 1, 3, 219.5, 73.17), ("en", "target", 1, 2, 80.0, 40.0), ("pt", "control", 1, 1, 40.0, 40.0),
+                   ("pt", "target", 1, 2, 1250.0, 625.0), (None, "target", 1, 1, 70.0, 70.0)]
+
+
+def test_order_population_funnel(spark):
+    sample = fixture.arms(spark).where("customer_id <> 't3'")
+    got = [tuple(r) for r in population.order_population_funnel(fixture.orders(spark), fixture.assignments(spark), sample).collect()]
+    assert got == [("null_customer", 1, 0), ("not_assigned", 1, 1), ("not_sampled", 1, 1), ("sampled", 8, 4)]
+
+
+def test_arrival_delay_report(spark):
+    def order(order_id, ordered_at, delay):
+        received = fixture.ts(9, 0) if ordered_at is None else ordered_at + dt.timedelta(seconds=delay)
+        return (order_id, "c1", "m1", None, None, 1.0, ordered_at, received)
+
+    first, second = fixture.ts(1, 23, 30), fixture.ts(2, 8)
+    made = [order("a", first, 0), order("b", first, 3600), order("c", first, 3601.5), order("d", second, 73 * 3600), order("e", None, 0)]
+    got = [tuple(r) for r in orders.arrival_delay_report(spark.createDataFrame(made, ORDERS)).collect()]
+    assert got == [(dt.date(2024, 1, 1), 3, 1, 0, 3601), (dt.date(2024, 1, 2), 1, 1, 1, 262800), (None, 1, 0, 0, None)]
+
+
+def test_basket_size(spark):
+    def order(order_id, customer_id, basket):
+        lines = None if basket is None else [{"quantity": quantity, "total_value": value} for quantity, value in basket]
+        return {"order_id": order_id, "customer_id": customer_id, "items": lines}
+
+    made = [order("a", "c1", [(2, 10.1), (1, 5.0)]), order("b", "c2", None), order("c", "c2", [(None, 4.9)]),
+            order("d", "t1", []), order("e", "x9", [(9, 9.0)])]
+    got = [tuple(r) for r in breakdowns.basket_size_by_arm(spark.createDataFrame(made, RAW_ORDERS), fixture.arms(spark)).collect()]
+    assert got == [("control", 3, 2, 1.5, 1.5, 10.0), ("target", 1, 1, 0.0, 0.0, 0.0)]
