@@ -1,13 +1,13 @@
 """Extract the main text of web pages by deducing each site's template.
 
-The pieces of a page are its structural tags and its text blocks.  Pieces with
-the same occurrence vector, so found equally often on exactly the same pages of
-a host, form a class; the vector is kept as one hash that sums up over any
-number of pages.  A class is part of the template if it has structure of its own
-and spans several pages; the classes nest, from those on every page to those on
-a few.  What the template leaves open are slots.  The slots inside the page's
-article hold its text; menus, adverts, forms, comments and other furniture are
-left out wherever they stand, and so are template texts outside an article.
+The pieces of a page are its tags and its text blocks, wherever they stand.
+Pieces with the same occurrence vector, so found equally often on exactly the
+same pages of a host, form a class; the vector is kept as one hash that sums up
+over any number of pages.  A class is part of the template if it has a tag and
+spans several pages, be it all pages of the host or a few.  What the template
+leaves open are slots.  Names of tags and classes then help to choose among the
+slots: menus, adverts, forms, comments and other furniture are left out, and
+slots in the page's article go before others.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ FURNITURE_NAMES = frozenset(
     "promo promoted promotion related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -58,21 +59,21 @@ _PIECE = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
-def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Structural tags and text blocks in page order.
+def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
+    """Tags and text blocks in page order.
 
     Yields ("tag", the tag, ...) and ("text", the block, whether it is in an article, whether it is in
-    furniture).
+    furniture, whether it is a heading).
     """
     path: list[tuple[str, bool]] = []  # open containers and whether they are furniture
     words: list[str] = []
-    at = 0
+    at, heading = 0, False
 
-    def block() -> Iterator[tuple[str, str, bool, bool]]:
+    def block() -> Iterator[tuple[str, str, bool, bool, bool]]:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            yield "text", text, any(name in MAIN for name, _ in path), any(furniture for _, furniture in path)
+            yield "text", text, any(name in MAIN for name, _ in path), any(furniture for _, furniture in path), heading
 
     for piece in _PIECE.finditer(page):
         words.append(page[at : piece.start()])
@@ -80,18 +81,21 @@ def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         closing, name, attributes = piece.group(2), (piece.group(3) or "").lower(), piece.group(4)
         if name == "br":
             words.append(" ")
-        if name not in BLOCKS and name not in CONTAINERS:
-            continue
-        yield from block()
+        if name in BLOCKS or name in CONTAINERS:
+            yield from block()
+            heading = not closing and name in HEADINGS
+        names: set[str] = set()
+        if name and not closing:
+            if attributes:
+                found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+                names = set(re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower())) - {""}
+            yield "tag", f"{name} {' '.join(sorted(names))}", False, False, False
         if name not in CONTAINERS:
             continue
         if not closing:
-            found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-            names = set(re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower()))
             in_article = any(n in MAIN for n, _ in path)
             furniture = name in FURNITURE and not (name == "header" and in_article) or bool(names & FURNITURE_NAMES)
             path.append((name, furniture and name not in ("html", "body")))
-            yield "tag", f"{name} {' '.join(sorted(names - {''}))}", False, False
         elif any(n == name for n, _ in path):
             while path.pop()[0] != name:
                 pass
@@ -99,27 +103,40 @@ def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     yield from block()
 
 
-def main_text(page: str | None, template: set[str]) -> str:
-    """The text of the slots that hold the page's article; ``template`` has the host's repeated texts."""
+def piece_hash(kind: str, what: str) -> int:
+    """A long that stands for a piece."""
+    import xxhash
+
+    return xxhash.xxh3_64_intdigest(f"{kind} {what}".encode("utf-8", "replace")) - 2**63
+
+
+def main_text(page: str | None, template: set[int]) -> str:
+    """The text of the slots that hold the page's article; ``template`` has the hashes of the host's repeated texts.
+
+    An article of which only headings are left is a copy of others under a new title, and stays whole.
+    """
     blocks = [piece[1:] for piece in page_pieces(page or "") if piece[0] == "text" and not piece[3]]
-    inside = [text for text, in_article, _ in blocks if in_article]
-    return "\n\n".join(inside or [text for text, _, _ in blocks if text not in template])
+    slots = [block for block in blocks if piece_hash("text", block[0]) not in template] if template else blocks
+    inside = [block for block in slots if block[1]]
+    if all(heading for *_, heading in inside):
+        inside = [block for block in blocks if block[1]] if inside else []
+    return "\n\n".join(text for text, *_ in inside or slots)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, texts): the text blocks outside articles that belong to each host's template."""
+    """(host, texts): the hashes of the text blocks that belong to each host's template."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, page_id, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                pieces = Counter((kind, what) for kind, what, in_article, furniture in page_pieces(page.as_py() or "") if not (in_article or furniture))
-                rows += [(host, page_id, kind == "tag", what, times) for (kind, what), times in pieces.items()]
-            kinds = [pa.string(), pa.int64(), pa.bool_(), pa.string(), pa.int64()]
+                pieces = Counter(piece[:2] for piece in page_pieces(page.as_py() or "") if not piece[3])
+                rows += [(host, page_id, kind == "tag", piece_hash(kind, what), times) for (kind, what), times in pieces.items()]
+            kinds = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
             columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=["host", "page_id", "is_tag", "piece", "times"])
 
-    pieces = pages.select("host", "page_id", "html").mapInArrow(count, "host string, page_id long, is_tag boolean, piece string, times long")
+    pieces = pages.select("host", "page_id", "html").mapInArrow(count, "host string, page_id long, is_tag boolean, piece long, times long")
     occurrences = (
         pieces.groupBy("host", "is_tag", "piece")
         .agg(F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"), F.count("*").alias("pages"))

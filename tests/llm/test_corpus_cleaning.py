@@ -126,3 +126,16 @@ def test_page_text_leaves_out_furniture_and_templates(spark):
     found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Head & 3\n\nSome bold text a < b\n\nNext"
     assert found[5] == "No article {here}" and found[6] == found[7] == "" and found[8] == "plain < text" and found[9] == "cut off"
+
+
+def page_texts_of(spark, pages, host="http://a.example"):
+    rows = [(i, f"{host}/{i}", page) for i, page in enumerate(pages)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_site_texts_inside_articles_are_template(spark):
+    more = '<p class="more">Read more on this subject</p>'
+    page = "<body><article><h1>Title {0}</h1><p>Story {0} is told here.</p>{1}<p>Subscribe to our letter for more.</p></article></body>"
+    found = page_texts_of(spark, [page.format(i, more if i < 4 else "") for i in range(7)])
+    assert found == [f"Title {i}\n\nStory {i} is told here." for i in range(7)]
