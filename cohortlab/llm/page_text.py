@@ -59,21 +59,65 @@ _PIECE = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
+class Element:
+    """An open container: its parent, whether its tag or its names mark furniture, and its length of text."""
+
+    __slots__ = ("name", "parent", "furniture", "named", "in_article", "chars")
+
+    def __init__(self, name: str, parent: Element | None, furniture: bool, named: bool):
+        self.name, self.parent, self.furniture, self.named, self.chars = name, parent, furniture, named, 0
+        self.in_article = name in MAIN or parent is not None and parent.in_article
+
+    def path(self) -> Iterator[Element]:
+        """The element and those around it, from the inside out."""
+        element: Element | None = self
+        while element:
+            yield element
+            element = element.parent
+
+
+def clear_article(blocks: list[tuple[str, Element, bool]]) -> None:
+    """Drop the furniture names of the page's article and of all that it stands in.
+
+    Names like has-sidebar describe a layout there.  The article is the one with most text, where every name
+    on its path, as comments and teasers have, counts against it.  If more text stands free of articles and
+    furniture, the page has its text there and all names hold.
+    """
+    free, articles = 0, {}
+    for text, inner, heading in blocks:
+        if heading or any(element.furniture for element in inner.path()):
+            continue
+        for element in inner.path():
+            if element.name in MAIN:
+                element.chars += len(text)
+                articles[id(element)] = element
+            if element.named:
+                break
+        else:
+            free += 0 if inner.in_article else len(text)
+    if articles:
+        article = max(articles.values(), key=lambda a: a.chars / 4 ** sum(element.named for element in a.path()))
+        if article.chars >= free:
+            for element in article.path():
+                element.named = False
+
+
 def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
-    """Tags and text blocks in page order.
+    """Tags and text blocks, each in page order.
 
     Yields ("tag", the tag, ...) and ("text", the block, whether it is in an article, whether it is in
     furniture, whether it is a heading).
     """
-    path: list[tuple[str, bool]] = []  # open containers and whether they are furniture
+    inner = Element("", None, False, False)  # the innermost open container
+    blocks: list[tuple[str, Element, bool]] = []
     words: list[str] = []
     at, heading = 0, False
 
-    def block() -> Iterator[tuple[str, str, bool, bool, bool]]:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            yield "text", text, any(name in MAIN for name, _ in path), any(furniture for _, furniture in path), heading
+            blocks.append((text, inner, heading))
 
     for piece in _PIECE.finditer(page):
         words.append(page[at : piece.start()])
@@ -82,7 +126,7 @@ def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
         if name == "br":
             words.append(" ")
         if name in BLOCKS or name in CONTAINERS:
-            yield from block()
+            end_block()
             heading = not closing and name in HEADINGS
         names: set[str] = set()
         if name and not closing:
@@ -93,14 +137,17 @@ def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
         if name not in CONTAINERS:
             continue
         if not closing:
-            in_article = any(n in MAIN for n, _ in path)
-            furniture = name in FURNITURE and not (name == "header" and in_article) or bool(names & FURNITURE_NAMES)
-            path.append((name, furniture and name not in ("html", "body")))
-        elif any(n == name for n, _ in path):
-            while path.pop()[0] != name:
-                pass
+            in_header = name == "header" and inner.in_article
+            whole = name in ("html", "body")
+            inner = Element(name, inner, name in FURNITURE and not in_header, bool(names & FURNITURE_NAMES) and not (in_header or whole))
+        elif closed := next((element for element in inner.path() if element.name == name), None):
+            inner = closed.parent
     words.append(page[at:])
-    yield from block()
+    end_block()
+    if any(element.named for _, last, _ in blocks for element in last.path()):
+        clear_article(blocks)
+    for text, last, heading in blocks:
+        yield "text", text, last.in_article, any(element.furniture or element.named for element in last.path()), heading
 
 
 def piece_hash(kind: str, what: str) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.credentials import PATTERNS, REDACTED, redact_secrets, scan_secrets
 from cohortlab.llm.near_duplicates import near_duplicates
-from cohortlab.llm.page_text import extract_pages
+from cohortlab.llm.page_text import extract_pages, main_text
 from cohortlab.llm.quality import LAST_STEP, REJECTED_SHARE, choose_cutoff, measure_text, quality_rules
 from cohortlab.llm.repeated_passages import remove_repeated_passages
 
@@ -139,3 +139,15 @@ def test_site_texts_inside_articles_are_template(spark):
     page = "<body><article><h1>Title {0}</h1><p>Story {0} is told here.</p>{1}<p>Subscribe to our letter for more.</p></article></body>"
     found = page_texts_of(spark, [page.format(i, more if i < 4 else "") for i in range(7)])
     assert found == [f"Title {i}\n\nStory {i} is told here." for i in range(7)]
+
+
+def test_layout_names_around_the_article_do_not_drop_it():
+    post = '<article class="post ad-free"><header class="entry-header"><h1>Title</h1></header><p>The story is told here.</p>{}</article>'
+    comments = '<section id="comments"><article class="comment"><p>A comment that is much longer than the story itself.</p></article></section>'
+    want = "Title\n\nThe story is told here."
+    for around in ('<main class="content has-sidebar">{}</main>', '<div id="page" class="sidebar-right">{}</div>', "<main><div class='no-sidebar'>{}</div></main>"):
+        assert main_text(around.format(post.format("")), set()) == want
+        assert main_text(around.format(post.format(comments)), set()) == want
+        assert main_text(around.format(post.format("") + comments), set()) == want
+    related = '<div class="related"><article><p>Another story</p></article></div>'
+    assert main_text(f"<body><div><p>The story is told here.</p></div>{related}</body>", set()) == "The story is told here."
