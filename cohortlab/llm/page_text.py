@@ -3,11 +3,12 @@
 The pieces of a page are its tags and its text blocks, wherever they stand.
 Pieces with the same occurrence vector, so found equally often on exactly the
 same pages of a host, form a class; the vector is kept as one hash that sums up
-over any number of pages.  A class is part of the template if it has a tag and
-spans several pages, be it all pages of the host or a few.  What the template
-leaves open are slots.  Names of tags and classes then help to choose among the
-slots: menus, adverts, forms, comments and other furniture are left out, and
-slots in the page's article go before others.
+over any number of pages.  Pages that share their most telling text are copies of
+one page, such as a print view, and count once.  A class is part of the template
+if it has a tag and spans several pages, be it all pages of the host or a few.
+What the template leaves open are slots.  Names of tags and classes then help to
+choose among the slots: menus, adverts, forms, comments and other furniture are
+left out, and slots in the page's article go before others.
 """
 
 from __future__ import annotations
@@ -170,29 +171,49 @@ def main_text(page: str | None, template: set[int]) -> str:
     return "\n\n".join(text for text, *_ in inside or slots)
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, texts): the hashes of the text blocks that belong to each host's template."""
+def count_pieces(pages: DataFrame) -> DataFrame:
+    """(host, page, is_tag, piece, times, chars) for the pieces outside furniture of every distinct page; ``page`` is its hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, page_id, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            for host, page_hash, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 pieces = Counter(piece[:2] for piece in page_pieces(page.as_py() or "") if not piece[3])
-                rows += [(host, page_id, kind == "tag", piece_hash(kind, what), times) for (kind, what), times in pieces.items()]
-            kinds = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
-            columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "page_id", "is_tag", "piece", "times"])
+                rows += [(host, page_hash, kind == "tag", piece_hash(kind, what), times, len(what)) for (kind, what), times in pieces.items()]
+            columns = [pa.array(c, field.type) for c, field in zip(list(zip(*rows)) or [()] * len(kinds), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, schema=kinds)
 
-    pieces = pages.select("host", "page_id", "html").mapInArrow(count, "host string, page_id long, is_tag boolean, piece long, times long")
+    kinds = pa.schema(
+        [("host", pa.int64()), ("page", pa.int64()), ("is_tag", pa.bool_()), ("piece", pa.int64()), ("times", pa.int32()), ("chars", pa.int32())]
+    )
+    hashed = pages.select(F.xxhash64("host").alias("host"), F.xxhash64("host", "html").alias("page"), "html")
+    pieces = hashed.mapInArrow(count, "host long, page long, is_tag boolean, piece long, times int, chars int")
+    return pieces.dropDuplicates(["page", "piece"])
+
+
+def distinct_pages(pieces: DataFrame) -> DataFrame:
+    """(page): one page of each group of copies on a host.
+
+    Copies share their most telling text: a long one that few other pages have.
+    """
+    texts = pieces.where("NOT is_tag").select("host", "page", "piece", "chars")
+    shared = texts.groupBy("host", "piece").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    telling = F.col("chars") / F.pow(F.coalesce("sharing", F.lit(1)), F.lit(2))
+    contents = texts.join(shared, ["host", "piece"], "left").groupBy("host", "page").agg(F.max(F.struct(telling, "piece"))["piece"].alias("content"))
+    return contents.groupBy("host", "content").agg(F.min("page").alias("page")).select("page")
+
+
+def host_templates(pieces: DataFrame) -> DataFrame:
+    """(host, piece): the text blocks that belong to each host's template."""
     occurrences = (
-        pieces.groupBy("host", "is_tag", "piece")
-        .agg(F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"), F.count("*").alias("pages"))
+        pieces.join(distinct_pages(pieces), "page", "left_semi")
+        .groupBy("host", "is_tag", "piece")
+        .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"))
         .where(F.col("pages") >= TEMPLATE_PAGES)
     )
-    occurrences = stage(occurrences, "page-pieces")
+    occurrences = stage(occurrences, "page-occurrences")
     classes = occurrences.where("is_tag").select("host", "vector", "pages").distinct()
-    texts = occurrences.where("NOT is_tag").join(classes, ["host", "vector", "pages"])
-    return texts.groupBy("host").agg(F.collect_set("piece").alias("texts"))
+    return occurrences.where("NOT is_tag").join(classes, ["host", "vector", "pages"], "left_semi").select("host", "piece")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -203,7 +224,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1))
     hosted = pages.select(host.alias("host"), F.col("page_id").cast("long"), "url", F.col("html").cast("string"))
-    templates = stage(host_templates(hosted), "page-templates")
+    pieces = stage(count_pieces(hosted), "page-pieces")
+    templates = host_templates(pieces).groupBy(F.col("host").alias("site")).agg(F.collect_set("piece").alias("texts"))
+    templates = stage(templates, "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +235,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *made], names=["page_id", "url", "text", "n_chars"])
 
     return (
-        hosted.join(templates, "host", "left")
+        hosted.join(templates, F.xxhash64("host") == F.col("site"), "left")
         .select("page_id", F.col("url").cast("string"), "html", "texts")
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
     )

@@ -151,3 +151,12 @@ def test_layout_names_around_the_article_do_not_drop_it():
         assert main_text(around.format(post.format("") + comments), set()) == want
     related = '<div class="related"><article><p>Another story</p></article></div>'
     assert main_text(f"<body><div><p>The story is told here.</p></div>{related}</body>", set()) == "The story is told here."
+
+
+def test_copies_of_a_page_do_not_turn_its_text_into_template(spark):
+    post = '<div id="post-{0}"><p>The first part of story {0} is told here.</p><p>This is the end of it, number {0}.</p></div>'
+    site = "<body><div>Made by us for you</div>{}</body>"
+    pages = [site.format(post.format(i)) for i in (1, 2, 3, 4, 5, 5, 5)] + [f"<body>{post.format(5)}<p>Printed</p></body>"]
+    texts = [f"The first part of story {i} is told here.\n\nThis is the end of it, number {i}." for i in (1, 2, 3, 4, 5, 5, 5, 5)]
+    assert page_texts_of(spark, pages) == [*texts[:7], texts[7] + "\n\nPrinted"]
+    assert page_texts_of(spark, [f"<body class='x{i}'>{post.format(5)}</body>" for i in range(4)]) == texts[4:]
