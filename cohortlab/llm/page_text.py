@@ -159,7 +159,7 @@ def piece_hash(kind: str, what: str) -> int:
 
 
 def main_text(page: str | None, template: set[int]) -> str:
-    """The text of the slots that hold the page's article; ``template`` has the hashes of the host's repeated texts.
+    """The text of the slots that hold the page's article; ``template`` has the hashes of its template texts.
 
     An article of which only headings are left is a copy of others under a new title, and stays whole.
     """
@@ -216,6 +216,12 @@ def host_templates(pieces: DataFrame) -> DataFrame:
     return occurrences.where("NOT is_tag").join(classes, ["host", "vector", "pages"], "left_semi").select("host", "piece")
 
 
+def page_templates(pieces: DataFrame) -> DataFrame:
+    """(page, texts): the hashes of the template texts that each page itself has; pages without any are left out."""
+    templates = stage(host_templates(pieces), "page-templates")  # a join of two tables lets Spark split large hosts
+    return pieces.where("NOT is_tag").join(templates, ["host", "piece"]).groupBy("page").agg(F.collect_set("piece").alias("texts"))
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html).
 
@@ -225,8 +231,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1))
     hosted = pages.select(host.alias("host"), F.col("page_id").cast("long"), "url", F.col("html").cast("string"))
     pieces = stage(count_pieces(hosted), "page-pieces")
-    templates = host_templates(pieces).groupBy(F.col("host").alias("site")).agg(F.collect_set("piece").alias("texts"))
-    templates = stage(templates, "page-templates")
+    templates = stage(page_templates(pieces), "page-template-texts")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,7 +240,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *made], names=["page_id", "url", "text", "n_chars"])
 
     return (
-        hosted.join(templates, F.xxhash64("host") == F.col("site"), "left")
+        hosted.join(templates, F.xxhash64("host", "html") == F.col("page"), "left")
         .select("page_id", F.col("url").cast("string"), "html", "texts")
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.credentials import PATTERNS, REDACTED, redact_secrets, scan_secrets
 from cohortlab.llm.near_duplicates import near_duplicates
-from cohortlab.llm.page_text import extract_pages, main_text
+from cohortlab.llm.page_text import count_pieces, extract_pages, main_text, page_templates
 from cohortlab.llm.quality import LAST_STEP, REJECTED_SHARE, choose_cutoff, measure_text, quality_rules
 from cohortlab.llm.repeated_passages import remove_repeated_passages
 
@@ -160,3 +160,10 @@ def test_copies_of_a_page_do_not_turn_its_text_into_template(spark):
     texts = [f"The first part of story {i} is told here.\n\nThis is the end of it, number {i}." for i in (1, 2, 3, 4, 5, 5, 5, 5)]
     assert page_texts_of(spark, pages) == [*texts[:7], texts[7] + "\n\nPrinted"]
     assert page_texts_of(spark, [f"<body class='x{i}'>{post.format(5)}</body>" for i in range(4)]) == texts[4:]
+
+
+def test_pages_only_get_their_own_template_texts(spark):
+    note = "<div class='x{0}'>Note of part {0}</div>"
+    rows = [("a", f"<body><p>Story {i}</p>{note.format(i % 4)}</body>") for i in range(16)]
+    found = page_templates(count_pieces(spark.createDataFrame(rows, "host string, html string"))).collect()
+    assert [len(r.texts) for r in found] == [1] * 16
