@@ -4,6 +4,7 @@ Every line, and within longer lines every sentence, is normalised and hashed;
 over the whole corpus the earliest occurrence of a hash stays and the others are
 cut out of their texts, with their original positions kept on record.  Sentences
 catch passages that stand inside a paragraph or in a copy with small changes.
+Short lines, as in code, verse, lists and tables, are compared in groups.
 """
 
 from __future__ import annotations
@@ -24,26 +25,71 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Units of fewer words stay: they repeat by chance and mean little.
 LEAST_WORDS = 5
-_ENDS = re.compile(r"\n\s*|[.!?]+[\"')\]]*\s+|\Z")
+#: A group of short lines ends at this many words at the latest.
+MOST_GROUPED_WORDS = 20
+#: Letters that count as one word in scripts without spaces between words.
+LETTERS_PER_WORD = 2
+_ENDS = re.compile(r"\n\s*|[.!?]+[\"')\]]*\s+|[。！？｡]+[\"'」』）”’]*\s*|\Z")
+# Thai to Tibetan, Burmese, Khmer, Japanese and Chinese letters.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def text_units(text: str) -> Iterator[tuple[int, int, int, int]]:
     """Start, end and 96-bit digest (a long and an int) of every unit that is long enough to compare.
 
     Units end with the line or, in a longer line, with the first sentence that completes ``LEAST_WORDS``.
+    Consecutive lines that are shorter form groups of at least as many words.  Which line ends a group
+    depends on that line's own words, so groups soon fall into step in copies with different lines before them.
     """
     import xxhash
 
+    def unit(start: int, end: int, words: list[str]) -> tuple[int, int, int, int]:
+        digest = xxhash.xxh3_128_intdigest(" ".join(words).encode("utf-8", "replace"))
+        return start, end, (digest & (2**64 - 1)) - 2**63, (digest >> 64 & (2**32 - 1)) - 2**31
+
+    unspaced = _UNSPACED.search(text) is not None
     start = 0
+    short: list[tuple[int, int, list[str], int]] = []  # the short lines right before ``start``
     for mark in _ENDS.finditer(text):
         end = mark.end()
         words = text[start:end].lower().split()
-        if len(words) >= LEAST_WORDS:
-            digest = xxhash.xxh3_128_intdigest(" ".join(words).encode("utf-8", "replace"))
-            yield start, end, (digest & (2**64 - 1)) - 2**63, (digest >> 64 & (2**32 - 1)) - 2**31
+        length = len(words)
+        if unspaced:
+            length = max(length, len(_UNSPACED.findall(text, start, end)) // LETTERS_PER_WORD)
+        if length >= LEAST_WORDS:
+            yield from (unit(*group) for group in line_groups(short))
+            yield unit(start, end, words)
+            short = []
         elif "\n" not in mark.group() and end < len(text):
             continue
+        elif words:
+            short.append((start, end, words, length))
         start = end
+    yield from (unit(*group) for group in line_groups(short))
+
+
+def line_groups(lines: list[tuple[int, int, list[str], int]]) -> list[tuple[int, int, list[str]]]:
+    """Start, end and words of the groups of consecutive short ``lines`` (start, end, words, length).
+
+    What is too short at the end joins the last group; lines that are too short together form none.
+    """
+    import xxhash
+
+    groups: list[tuple[int, int, list[str]]] = []
+    start, words, length = None, [], 0
+    for line_start, end, line, line_length in lines:
+        start = line_start if start is None else start
+        words, length = words + line, length + line_length
+        ends_group = xxhash.xxh32_intdigest(" ".join(line).encode("utf-8", "replace")) % 2 == 0
+        if length >= LEAST_WORDS and ends_group or length >= MOST_GROUPED_WORDS:
+            groups.append((start, end, words))
+            start, words, length = None, [], 0
+    if length >= LEAST_WORDS:
+        groups.append((start, lines[-1][1], words))
+    elif words and groups:
+        first, _, before = groups.pop()
+        groups.append((first, lines[-1][1], before + words))
+    return groups
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:

@@ -167,3 +167,13 @@ def test_pages_only_get_their_own_template_texts(spark):
     rows = [("a", f"<body><p>Story {i}</p>{note.format(i % 4)}</body>") for i in range(16)]
     found = page_templates(count_pieces(spark.createDataFrame(rows, "host string, html string"))).collect()
     assert [len(r.texts) for r in found] == [1] * 16
+
+
+def test_repeats_in_short_lines_and_without_spaces_are_cut_out(spark):
+    verse = "".join(f"line {i}\n" for i in range(60))
+    chinese = "今天我们一起去公园看花和小鸟。然后大家高高兴兴地回到家里吃晚饭。"  # made up for the test
+    texts = [verse, f"other\nshort start\n{verse}", chinese, f"这是另外一篇完全不同的文章开头。{chinese}", "a b\n" * 40, "a b\n" * 40]
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, texts).dropDuplicates()).collect()}
+    assert rows[0] == verse and rows[2] == chinese
+    assert rows[1].startswith("other\nshort start\n") and len(rows[1].split()) < 40
+    assert rows[3] == "这是另外一篇完全不同的文章开头。" and rows[5] == ""
