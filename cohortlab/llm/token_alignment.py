@@ -1,7 +1,7 @@
 """Align the tokens of two tokenizers, as needed to carry a model from one to the other.
 
 Both tokenizers cut the same bytes, so wherever a token of each ends at the same byte
-the texts fall apart into aligned groups, and the two tokens that end there are linked.
+the text falls apart into aligned groups, and the two tokens that end there are linked.
 How often each pair is linked over the whole corpus says which tokens stand for each
 other.  Texts are shuffled by their full text first: each distinct one is tokenised and
 aligned once, its links count as often as it occurs, and its measures go back to all
@@ -15,7 +15,8 @@ import os
 import re
 import sys
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate
+from struct import calcsize, pack
 
 import numpy as np
 import pyarrow as pa
@@ -32,78 +33,79 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(tokens)
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Characters tokenised at once; longer texts are cut before a word, where both tokenizers start a token.
-PART = 50_000
-_CUT = re.compile(r"(?<=[A-Za-z.,]) (?=[A-Za-z])")
+#: Words kept in a task's cache before it starts afresh.
+CACHED_WORDS = 500_000
+# A single space between other characters: both tokenizers start a token there.
+_BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
-def text_parts(text: str) -> Iterator[str]:
-    """``text`` behind a space, in parts that start with one."""
-    text = f" {text}"
-    at = 0
-    while len(text) - at > PART and (cut := _CUT.search(text, at + PART)):
-        yield text[at : cut.start()]
-        at = cut.start()
-    yield text[at:]
+class WordAlignments(dict):
+    """Aligned tokens by word, for a byte-level vocabulary (a) and a piece model that puts a space first (b).
 
-
-class Aligner:
-    """Tokenises texts with a byte-level vocabulary (a) and a piece model that puts a space first (b)."""
+    A word's entry has its numbers of a and b tokens, its groups as text and its linked pairs as a * |b| + b;
+    None stands for a word whose bytes a tokenizer changes.
+    """
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.byte_tokenizer = Tokenizer.from_str(byte_vocabulary)
+        self.merges = self.byte_tokenizer.model
         self.byte_tokenizer.encode_special_tokens = True  # their names inside texts are plain text
         self.piece_tokenizer = SentencePieceProcessor(model_proto=piece_model)
         characters = {character: byte for byte, character in tokens._BYTE_CHARACTERS.items()}
-        names = sorted((i, name) for name, i in self.byte_tokenizer.get_vocab(with_added_tokens=False).items())
-        self.bytes_a = [b""] * (names[-1][0] + 1)
-        for i, name in names:
+        names = self.byte_tokenizer.get_vocab(with_added_tokens=False)
+        self.bytes_a = [b""] * (max(names.values()) + 1)
+        for name, i in names.items():
             self.bytes_a[i] = name.translate(characters).encode("latin-1", "replace")
         pieces = [self.piece_tokenizer.id_to_piece(i) for i in range(self.piece_tokenizer.get_piece_size())]
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.piece_tokenizer.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
-        self.lengths = [np.array([*map(len, table)]) for table in (self.bytes_a, self.bytes_b)]
-        # Ids as text with the mark that follows: inside a group, and at the end of the group's half.
-        self.texts = [np.array([[f"{i}{mark}" for i in range(len(table))] for mark in marks], "S") for table, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;"))]
-
-    def ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """The ids of both tokenizers, or None if their bytes are not those of the text behind a space."""
-        if not text:
-            return None
-        parts = list(text_parts(text))
-        a = list(chain.from_iterable(self.byte_tokenizer.encode(part, add_special_tokens=False).ids for part in parts))
-        b = list(chain.from_iterable(self.piece_tokenizer.encode(part[1:], num_threads=1) for part in parts))
-        whole = f" {text}".encode("utf-8", "replace")
-        if b"".join(map(self.bytes_a.__getitem__, a)) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
-            return None
-        return np.array(a), np.array(b)
-
-    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
-        """Numbers of tokens and groups, the digest of the groups, and the linked pairs as a * |b| + b."""
-        both = self.ids(text)
-        if both is None:
-            return 0, 0, 0, "", np.empty(0, np.int64)
-        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, both)]
-        last = []  # per tokenizer, whether a token is the last of its group
-        for mine, other in (ends, ends[::-1]):
-            ends_other = np.zeros(other[-1] + 1, bool)
-            ends_other[other] = True
-            last.append(ends_other[mine])
-        a, b = both
-        last_a, last_b = map(np.flatnonzero, last)
-        # Each half of a group is written behind all halves that come before it.
-        tokens_before = np.concatenate(([0], last_b + 1)), last_a + 1
-        written = np.empty(len(a) + len(b), max(t.dtype for t in self.texts))
-        for ids, ends_group, before, texts in zip(both, last, tokens_before, self.texts):
-            group = np.cumsum(ends_group) - ends_group
-            written[np.arange(len(ids)) + before[group]] = texts[ends_group.astype(int), ids]
-        groups = written.tobytes().translate(None, b"\0")[:-1]
-        return len(a), len(b), len(last_a), hashlib.sha256(groups).hexdigest(), a[last_a] * len(self.bytes_b) + b[last_b]
+        self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        #: How a pair's number is packed, as struct and numpy name it.
+        self.code = "I" if len(self.bytes_a) * len(self.bytes_b) < 2**32 else "Q"
+        self.joins_words = any(re.search(r"\S ", token.decode("utf-8", "ignore")) for token in self.bytes_a + self.bytes_b)
+
+    def _ids_a(self, word: str) -> list[int]:
+        if word.isalpha() and self.byte_tokenizer.normalizer is None:
+            # Letters only: the steps before the vocabulary's merges would leave the word in one piece.
+            return [t.id for t in self.merges.tokenize(f" {word}".encode().decode("latin-1").translate(tokens._BYTE_CHARACTERS))]
+        return self.byte_tokenizer.encode(f" {word}", add_special_tokens=False).ids
+
+    def __missing__(self, word: str) -> tuple[int, int, str, bytes] | None:
+        a, b = self._ids_a(word), self.piece_tokenizer.encode(word)
+        bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+        found = None
+        if b"".join(bytes_a) == b"".join(bytes_b) == f" {word}".encode("utf-8", "replace"):
+            ends_b = {end: j for j, end in enumerate(accumulate(map(len, bytes_b)), 1)}
+            names_a, names_b = [self.names[i] for i in a], [self.names[i] for i in b]
+            groups, links, first_i, first_j = [], [], 0, 0
+            for i, end in enumerate(accumulate(map(len, bytes_a)), 1):
+                if j := ends_b.get(end):
+                    groups.append(f"{','.join(names_a[first_i:i])}|{','.join(names_b[first_j:j])}")
+                    links.append(a[i - 1] * len(self.bytes_b) + b[j - 1])
+                    first_i, first_j = i, j
+            found = len(a), len(b), ";".join(groups), pack(f"{len(links)}{self.code}", *links)
+        if len(word) <= 64:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+    def align(self, text: str) -> tuple[int, int, int, str, bytes]:
+        """Numbers of tokens and groups, the digest of the groups, and the linked pairs of a text."""
+        words = [text] if self.joins_words else _BREAK.split(text)
+        found = [self[word] for word in words]
+        if not text or None in found:
+            return 0, 0, 0, "", b""
+        n_a, n_b, groups, links = zip(*found)
+        pairs = b"".join(links)
+        digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
+        return sum(n_a), sum(n_b), len(pairs) // calcsize(self.code), digest, pairs
 
 
 def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: bytes) -> DataFrame:
@@ -115,16 +117,15 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: bytes)
     Texts that are null or empty, or that a tokenizer does not give back byte by byte, have no tokens.
     Repeated rows count as often as they occur.
     """
-    sizes = Aligner(byte_vocabulary, piece_model)
-    size_b = len(sizes.bytes_b)
-    code = np.min_scalar_type(len(sizes.bytes_a) * size_b)
+    aligner = WordAlignments(byte_vocabulary, piece_model)
+    size_b, code = len(aligner.bytes_b), aligner.code
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_vocabulary, piece_model)
+        aligner = WordAlignments(byte_vocabulary, piece_model)
         for batch in batches:
             n_a, n_b, groups, digests, links = zip(*(aligner.align(text.as_py()) for text in batch.column(3))) if len(batch) else [()] * 5
             made = [pa.array(c, pa.int64()) for c in (n_a, n_b, groups)] + [pa.array(digests, pa.string())]
-            made.append(pa.array([pairs.astype(code).tobytes() for pairs in links], pa.binary()))
+            made.append(pa.array(links, pa.binary()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *made], names=["key", "key_rest", "copies", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,8 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cohortlab.llm import token_alignment
-from cohortlab.llm.token_alignment import BYTE_VOCABULARY, PIECE_MODEL, Aligner, align_tokens, text_parts
+from cohortlab.llm.token_alignment import BYTE_VOCABULARY, PIECE_MODEL, WordAlignments, align_tokens
 
 SCHEMA = "doc_id long, text string, key string, links int"
 
@@ -74,11 +73,11 @@ def test_alignment_equals_plain_version(spark, files):
     assert align_tokens(spark.createDataFrame([], SCHEMA), *files).count() == 0
 
 
-def test_long_texts_are_tokenised_in_parts_without_a_difference(files, monkeypatch):
+def test_words_have_the_tokens_of_whole_texts(files):
     picks = random.Random(2)
-    text = "".join(picks.choices(["the ", "of,", " ", "Water.", "\n", "it's ", "é ", "42 "], k=5000))
-    whole = Aligner(*files).ids(text)
-    monkeypatch.setattr(token_alignment, "PART", 100)
-    assert len(list(text_parts(text))) > 50 and "".join(text_parts(text)) == f" {text}"
-    assert all((x == y).all() for x, y in zip(Aligner(*files).ids(text), whole))
-    assert len(Aligner(*files).ids("x" * 1_000_000)[0]) > 1000  # one very long word
+    text = "".join(picks.choices(["the ", "of,", " ", "Water.", "\n", "it's ", "é ", "42 ", " ́", "\x1c ", "中 ", " '", "’s "], k=20_000))
+    words = WordAlignments(*files)
+    apart = words.align(text)
+    words.joins_words = True
+    assert len(words) > 100 and words.align(text) == apart and apart[0] > 10_000
+    assert words.align("x" * 1_000_000)[0] > 1000  # one very long word
