@@ -15,6 +15,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -106,15 +107,24 @@ def latest_published(spark: SparkSession, folder: str) -> str | None:
 
 
 def input_state(spark: SparkSession, *paths: str) -> str:
-    """The path, size and modification time of every file below ``paths``, as one key."""
-    found = []
+    """The paths, sizes and modification times of all files in or below ``paths``, as one key.
+
+    A path that is a file is asked for directly.  Below folders one Spark job lists the files and adds them
+    up, whatever their number; empty files don't count there, as they hold no rows.
+    """
+    known, folders = [], []
     for path in paths:
         fs, p = _fs_path(spark, path)
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return table_key(*sorted(found))
+        status = fs.getFileStatus(p)
+        if status.isFile():
+            known.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        else:
+            folders.append(path)
+    if folders:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+        file = F.xxhash64("path", "length", "modificationTime")
+        known += files.agg(F.count("*"), F.bit_xor(file), F.sum(F.shiftright(file, 24))).first()
+    return table_key(*known)
 
 
 def table_key(*parts: object) -> str:
