@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import breakdowns, inference, kpis, orders, planning, population, profiling, quality, uplift
+from cohortlab.operators import (
+    baskets,
+    behaviour,
+    breakdowns,
+    inference,
+    kpis,
+    orders,
+    planning,
+    population,
+    privacy,
+    profiling,
+    quality,
+    uplift,
+)
 from cohortlab.plans.tables import experiment_orders_table, read_table, sample_table
 from cohortlab.plans.workspace import new_version, shared_dir, write_new_table
 
@@ -332,3 +345,35 @@ def next_test_assignment(spark: SparkSession, data_dir: str, path: str | None =
     path = path or f"{shared_dir(spark)}/cohortlab/next_test_assignment/{new_version()}"
     consumers, food_orders, past_orders = (read_table(spark, data_dir, t) for t in ("consumers", "food_orders", "past_orders"))
     return write_new_table(planning.next_test_assignment(consumers, food_orders, past_orders), path)
+
+
+def price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.price_in_force(read_table(spark, data_dir, "food_orders"))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.items_bought_together(read_table(spark, data_dir, "food_orders"))
+
+
+def order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.order_sessions(experiment_orders_table(spark, data_dir))
+
+
+def expected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.expected_orders(*(read_table(spark, data_dir, t) for t in ("consumers", "food_orders", "past_orders")))
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write all tables that name customers without those of closed accounts; returns the written orders.
+
+    They go to the new folder ``path``, or one under the shared folder, as ``<name>.parquet``.
+    """
+    path = path or f"{shared_dir(spark)}/cohortlab/erased/{new_version()}"
+    food_orders, consumers, assignments, past_orders = (
+        read_table(spark, data_dir, t) for t in ("food_orders", "consumers", "ab_assignments", "past_orders")
+    )
+    closed = privacy.closed_accounts(consumers)
+    write_new_table(privacy.without_accounts(consumers, closed), f"{path}/consumers.parquet")
+    write_new_table(privacy.without_accounts(assignments, closed), f"{path}/ab_assignments.parquet")
+    write_new_table(privacy.erase_customers(past_orders, closed), f"{path}/past_orders.parquet")
+    return write_new_table(privacy.erase_customers(food_orders, closed), f"{path}/food_orders.parquet")

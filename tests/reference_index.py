@@ -4,7 +4,7 @@ The SQL reads the raw tables as views named ``food_orders``, ``ab_assignments``,
 ``consumers`` and ``restaurants``.
 """
 
-from cohortlab.operators import breakdowns, kpis, orders, planning, population, profiling, quality
+from cohortlab.operators import baskets, behaviour, breakdowns, kpis, orders, planning, population, privacy, profiling, quality
 
 REFERENCE_SQL = {
     "normalize_orders": population.NORMALIZE_ORDERS_SQL,
@@ -58,4 +58,7 @@ REFERENCE_SQL = {
     "next_test_assignment": planning.NEXT_TEST_ASSIGNMENT_SQL,
     "order_dedup": orders.ORDER_DEDUP_SQL,
     "arrival_delay_report": orders.ARRIVAL_DELAY_REPORT_SQL,
+    "price_in_force": baskets.PRICE_IN_FORCE_SQL,
+    "order_sessions": behaviour.ORDER_SESSIONS_SQL,
+    "erase_closed_accounts": privacy.ERASE_CLOSED_ACCOUNTS_SQL,
 }
