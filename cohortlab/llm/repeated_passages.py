@@ -1,10 +1,12 @@
 """Remove passages that an earlier document already has.
 
 Every line, and within longer lines every sentence, is normalised and hashed;
-over the whole corpus the earliest occurrence of a hash stays and the others are
-cut out of their texts, with their original positions kept on record.  Sentences
-catch passages that stand inside a paragraph or in a copy with small changes.
-Short lines, as in code, verse, lists and tables, are compared in groups.
+over the whole corpus the earliest occurrence of a hash stays.  Where later ones
+follow each other and together are long enough to be a passage, they are cut out of
+their text, with their original positions kept on record; a single sentence that
+occurs elsewhere stays.  Sentences catch passages that stand inside a paragraph or in
+a copy with small changes.  Short lines, as in code, verse, lists and tables, are
+compared in groups.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Units of fewer words stay: they repeat by chance and mean little.
 LEAST_WORDS = 5
+#: Repeats that follow each other are cut from this number of words on.
+PASSAGE_WORDS = 20
 #: A group of short lines ends at this many words at the latest.
 MOST_GROUPED_WORDS = 20
 #: Letters that count as one word in scripts without spaces between words.
@@ -34,8 +38,8 @@ _ENDS = re.compile(r"\n\s*|[.!?]+[\"')\]]*\s+|[。！？｡]+[\"'」』）”’
 _UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
-def text_units(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """Start, end and 96-bit digest (a long and an int) of every unit that is long enough to compare.
+def text_units(text: str) -> Iterator[tuple[int, int, int, int, int]]:
+    """Start, end, words and 96-bit digest (a long and an int) of every unit that is long enough to compare.
 
     Units end with the line or, in a longer line, with the first sentence that completes ``LEAST_WORDS``.
     Consecutive lines that are shorter form groups of at least as many words.  Which line ends a group
@@ -43,9 +47,9 @@ def text_units(text: str) -> Iterator[tuple[int, int, int, int]]:
     """
     import xxhash
 
-    def unit(start: int, end: int, words: list[str]) -> tuple[int, int, int, int]:
+    def unit(start: int, end: int, words: list[str], length: int) -> tuple[int, int, int, int, int]:
         digest = xxhash.xxh3_128_intdigest(" ".join(words).encode("utf-8", "replace"))
-        return start, end, (digest & (2**64 - 1)) - 2**63, (digest >> 64 & (2**32 - 1)) - 2**31
+        return start, end, length, (digest & (2**64 - 1)) - 2**63, (digest >> 64 & (2**32 - 1)) - 2**31
 
     unspaced = _UNSPACED.search(text) is not None
     start = 0
@@ -58,7 +62,7 @@ def text_units(text: str) -> Iterator[tuple[int, int, int, int]]:
             length = max(length, len(_UNSPACED.findall(text, start, end)) // LETTERS_PER_WORD)
         if length >= LEAST_WORDS:
             yield from (unit(*group) for group in line_groups(short))
-            yield unit(start, end, words)
+            yield unit(start, end, words, length)
             short = []
         elif "\n" not in mark.group() and end < len(text):
             continue
@@ -68,73 +72,89 @@ def text_units(text: str) -> Iterator[tuple[int, int, int, int]]:
     yield from (unit(*group) for group in line_groups(short))
 
 
-def line_groups(lines: list[tuple[int, int, list[str], int]]) -> list[tuple[int, int, list[str]]]:
-    """Start, end and words of the groups of consecutive short ``lines`` (start, end, words, length).
+def line_groups(lines: list[tuple[int, int, list[str], int]]) -> list[tuple[int, int, list[str], int]]:
+    """Start, end, words and length of the groups of consecutive short ``lines`` (start, end, words, length).
 
     What is too short at the end joins the last group; lines that are too short together form none.
     """
     import xxhash
 
-    groups: list[tuple[int, int, list[str]]] = []
+    groups: list[tuple[int, int, list[str], int]] = []
     start, words, length = None, [], 0
     for line_start, end, line, line_length in lines:
         start = line_start if start is None else start
         words, length = words + line, length + line_length
         ends_group = xxhash.xxh32_intdigest(" ".join(line).encode("utf-8", "replace")) % 2 == 0
         if length >= LEAST_WORDS and ends_group or length >= MOST_GROUPED_WORDS:
-            groups.append((start, end, words))
+            groups.append((start, end, words, length))
             start, words, length = None, [], 0
     if length >= LEAST_WORDS:
-        groups.append((start, lines[-1][1], words))
+        groups.append((start, lines[-1][1], words, length))
     elif words and groups:
-        first, _, before = groups.pop()
-        groups.append((first, lines[-1][1], before + words))
+        first, _, before, length_before = groups.pop()
+        groups.append((first, lines[-1][1], before + words, length_before + length))
     return groups
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+def long_passages(repeats: list[dict], least_words: int) -> list[dict]:
+    """Those of a text's repeated units, in order, that stand in a row of at least ``least_words`` words."""
+    rows: list[list[dict]] = []
+    for unit in repeats:
+        if rows and rows[-1][-1]["place"] + 1 == unit["place"]:
+            rows[-1].append(unit)
+        else:
+            rows.append([unit])
+    return [unit for row in rows if sum(u["words"] for u in row) >= least_words for unit in row]
+
+
+def remove_repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
     """``documents`` (doc_id, text) without the passages that occur earlier, by doc_id and position.
 
     Units are compared without regard to case and white space.  Returns per row doc_id, text, n_removed and
     removed: start and end in the original text, in characters, and first_doc_id, where the passage stays.  A
     null text is empty.  Rows that share a doc_id count as one place; rows without one lose nothing.
     """
+    names = ("doc_id", "place", "start", "end", "words", "digest", "digest_rest")
+    kinds = pa.schema([(n, pa.int64() if n in ("doc_id", "digest") else pa.int32()) for n in names])
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc_id, *unit) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)) for unit in text_units(text.as_py() or "")]
-            columns = [pa.array(c, field.type) for c, field in zip(list(zip(*rows)) or [()] * 5, kinds)]
+            texts = zip(batch.column(0).to_pylist(), batch.column(1))
+            rows = [(doc_id, place, *unit) for doc_id, text in texts for place, unit in enumerate(text_units(text.as_py() or ""))]
+            columns = [pa.array(c, field.type) for c, field in zip(list(zip(*rows)) or [()] * len(names), kinds)]
             yield pa.RecordBatch.from_arrays(columns, schema=kinds)
 
-    kinds = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("digest", pa.int64()), ("digest_rest", pa.int32())])
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, removed in zip(batch.column(1), batch.column(2)):
+            texts, spans = [], []
+            for text, repeats in zip(batch.column(1), batch.column(2)):
                 text, kept, at = text.as_py() or "", [], 0
-                for span in removed.as_py() or ():
-                    kept.append(text[at : span["start"]])
-                    at = span["end"]
+                removed = long_passages(repeats.as_py() or [], least_words)
+                for unit in removed:
+                    kept.append(text[at : unit["start"]])
+                    at = unit["end"]
                 texts.append("".join([*kept, text[at:]]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), batch.column(2)], names=["doc_id", "text", "removed"])
+                spans.append([{name: unit[name] for name in ("start", "end", "first_doc_id")} for unit in removed])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(spans, span)], names=["doc_id", "text", "removed"])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    units = stage(texts.mapInArrow(digest, "doc_id long, start int, end int, digest long, digest_rest int"), "text-units")
+    units = texts.mapInArrow(digest, ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'int'}" for f in kinds))
+    units = stage(units, "text-units")
     key, place = ["digest", "digest_rest"], F.struct("doc_id", "start")
     first = units.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     first = stage(first.select(*key, "first"), "repeated-units")  # a join of two tables lets Spark split frequent units
-    removed = (
+    repeats = (
         units.join(first, key)
         .where(place != F.col("first"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("first_doc_id")))).alias("removed"))
+        .agg(F.sort_array(F.collect_set(F.struct("place", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id")))).alias("repeats"))
     )
-    spans = "array<struct<start: int, end: int, first_doc_id: long>>"
     return (
-        texts.join(removed, "doc_id", "left")
-        .mapInArrow(cut, f"doc_id long, text string, removed {spans}")
-        .select("doc_id", "text", F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"), F.coalesce("removed", F.array().cast(spans)).alias("removed"))
+        texts.join(repeats, "doc_id", "left")
+        .mapInArrow(cut, "doc_id long, text string, removed array<struct<start: int, end: int, first_doc_id: long>>")
+        .select("doc_id", "text", F.size("removed").cast("long").alias("n_removed"), "removed")
     )
 
 

@@ -84,7 +84,7 @@ def test_quality_rules_drop_junk_and_keep_good_documents(spark):
 def test_later_repeats_of_passages_are_cut_out(spark):
     passage = "The quick brown fox jumps over it. Then all of them went home again."
     texts = [f"First words of this text here.\n{passage}", f"Something else is written in here. {passage}\nEnd", None, "", "no", f"{passage.upper()}\r\n" * 3]
-    rows = {r.doc_id: r for r in remove_repeated_passages(table(spark, texts).dropDuplicates()).collect()}
+    rows = {r.doc_id: r for r in remove_repeated_passages(table(spark, texts).dropDuplicates(), 1).collect()}
     assert rows[0].text == texts[0] and rows[1].text == "Something else is written in here. End"
     assert rows[5].text == "" and rows[5].n_removed == 6 and rows[2].text == rows[3].text == ""
     for i, row in rows.items():
@@ -173,7 +173,38 @@ def test_repeats_in_short_lines_and_without_spaces_are_cut_out(spark):
     verse = "".join(f"line {i}\n" for i in range(60))
     chinese = "今天我们一起去公园看花和小鸟。然后大家高高兴兴地回到家里吃晚饭。"  # made up for the test
     texts = [verse, f"other\nshort start\n{verse}", chinese, f"这是另外一篇完全不同的文章开头。{chinese}", "a b\n" * 40, "a b\n" * 40]
-    rows = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, texts).dropDuplicates()).collect()}
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, texts).dropDuplicates(), 1).collect()}
     assert rows[0] == verse and rows[2] == chinese
     assert rows[1].startswith("other\nshort start\n") and len(rows[1].split()) < 40
     assert rows[3] == "这是另外一篇完全不同的文章开头。" and rows[5] == ""
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    picks = random.Random(9)
+    lines = [" ".join(picks.choices(WORDS, k=picks.randint(5, 12))) for _ in range(60)]
+    texts = []
+    for _ in range(80):
+        at = picks.randrange(55)
+        texts.append("\n".join([*picks.choices(lines, k=3), *lines[at : at + picks.randint(0, 5)], f"only here stands line {len(texts)} now"]))
+    seen, want = set(), {}
+    for i, text in enumerate(texts):  # cut rows of lines seen before that have 20 words together
+        kept, row = [], []
+        for line in [*text.split("\n"), None]:
+            if line in seen:
+                row.append(line)
+                continue
+            kept += row if sum(len(r.split()) for r in row) < 20 else []
+            row = []
+            if line is not None:
+                kept.append(line)
+                seen.add(line)
+        want[i] = "\n".join(kept)
+    found = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, texts).dropDuplicates()).collect()}
+    assert found == want and 10 < sum(want[i] != text for i, text in enumerate(texts)) < 80
+
+
+def test_passages_of_a_very_long_text(spark):
+    words = [f"w{i}" for i in range(300_000)]
+    long = "".join(f"{word}{'.' if i % 12 == 0 else ''} " for i, word in enumerate(words))
+    rows = {r.doc_id: r for r in remove_repeated_passages(table(spark, [long, f"A new start. {long}"]).dropDuplicates()).collect()}
+    assert rows[0].text == long and len(rows[1].text) < 100
