@@ -107,16 +107,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     ``vectors`` has vec_id and embedding.  Returns query_id, rank from 1, vec_id and score; ties go to the
     smaller vec_id, and a query with fewer than ``k`` others gets them all.  Null ids, and vectors that are
     null or hold null or non-finite components, take no part; vectors only meet others of their dimension.
-    Scores are exact up to 2**53.
+    Rows that share a vec_id are candidates each, but one query, with the greatest of their vectors.  Scores
+    are exact; vectors so long that a score could pass 2**53 are refused.
     """
     whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * SCALE))
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
     rows = rows.select(F.col("vec_id").cast("long"), is_query.alias("is_query"), whole.alias("vector"))
-    queries = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "vector")
+    queries = rows.where("is_query").groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector"))
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     about = rows.agg(F.max(norm).alias("norm"), F.count_if("is_query").alias("queries")).first()
     bound = int(about["norm"] or 0) + 1
+    if bound > 2**53:
+        raise ValueError("the vectors are too long for exact scores")
     query_blocks = max(1, -(-about["queries"] // BLOCK_QUERIES))
     blocks = stage(_blocks(rows.select("vec_id", "vector")), "vector-blocks")
     blocks = blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))

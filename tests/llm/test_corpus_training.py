@@ -70,6 +70,10 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert found[q] == [(i, -s) for s, i in scores]
     assert len(found) == len(range(0, len(vectors), 20))
     assert nearest_vectors(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
+    repeated = nearest_vectors(table.unionByName(table.where("vec_id = 0")), F.col("vec_id") == 0).orderBy("rank")
+    assert [(r.vec_id, r.score) for r in repeated.collect()] == found[0]
+    with pytest.raises(ValueError):
+        nearest_vectors(table.selectExpr("vec_id", "transform(embedding, x -> double(x) * 1e9) AS embedding"), F.lit(True))
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
