@@ -5,13 +5,14 @@ words and lines, and words typical of toxic texts.  A document's badness is its
 largest measure relative to what good training documents show.  On labelled
 documents held out from training, the cutoff of every language is lowered only
 as long as an exact binomial bound keeps the share of good documents that it
-rejects under a limit; the error is shared out over the languages, and within
-one the cutoffs are tested in a fixed order, so the guarantee holds for all of
-them together.
+rejects under a limit; languages with few labels are judged together.  The error is
+shared out over the languages, and within one the cutoffs are tested in a fixed
+order, so the guarantee holds for all of them together.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -33,8 +34,6 @@ TRAINING_DOCUMENTS = 10_000
 #: Words and word beginnings kept at most for each language as typical of toxic texts, the share of its toxic
 #: documents that must hold one, and the letters of a word beginning.
 LISTED_WORDS, LISTED_SHARE, BEGINNING = 100, 0.1, 4
-#: Languages at most that get such a list, the most frequent ones in the training documents.
-LISTED_LANGUAGES = 200
 #: Good documents that a language's cutoff may reject, and the chance that any cutoff breaks this.
 REJECTED_SHARE, ERROR = 0.05, 0.05
 #: A cutoff must catch this many bad held-out documents for each good one that it rejects.
@@ -114,7 +113,8 @@ def measure_documents(documents: DataFrame, weights: dict[str, dict[str, float]]
 def toxic_words(documents: DataFrame, training: DataFrame) -> dict[str, dict[str, float]]:
     """Per language, words and beginnings far more frequent in toxic training documents, with their log odds.
 
-    ``training`` (doc_id, toxic) holds at most ``TRAINING_DOCUMENTS`` rows.
+    ``training`` (doc_id, toxic) holds at most ``TRAINING_DOCUMENTS`` rows, and a word needs three toxic ones,
+    so a third as many languages at most have a list.
     """
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,12 +138,10 @@ def toxic_words(documents: DataFrame, training: DataFrame) -> dict[str, dict[str
         counts.where("mark <> '' AND in_toxic >= 3")
         .join(F.broadcast(sizes), "lang")
         .where(F.col("in_toxic") >= LISTED_SHARE * F.col("toxic"))
-        .select("lang", "mark", odds.alias("weight"), (F.col("toxic") + F.col("other")).alias("size"))
+        .select("lang", "mark", odds.alias("weight"))
         .where("weight > 3")
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "mark")))
         .where(F.col("place") <= LISTED_WORDS)
-        .orderBy(F.desc("size"), "lang", "place")
-        .limit(LISTED_LANGUAGES * LISTED_WORDS)
     )
     weights: dict[str, dict[str, float]] = {}
     for row in listed.collect():
@@ -175,9 +173,10 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Judge every document; one row per row of ``documents`` (doc_id, text, lang).
 
     ``labels`` (doc_id, quality, toxic) name good documents (quality 1, toxic 0) and bad ones.  Returns
-    doc_id, lang, the ``COUNTS``, badness, base_failed (under 50 words, or more than half of them repeated)
-    and kept.  A language with too few labelled documents to prove a cutoff rejects nothing beyond the base
-    rules; a null text has no words; a null language is one of its own; labels with nulls are not used.
+    doc_id, the ``COUNTS``, base_failed (under 50 words, or more than half of them repeated), kept, lang and
+    badness.  Languages with too few labelled documents to prove a cutoff of their own share one; if they have
+    too few together, they reject nothing beyond the base rules.  A null text has no words; a null language is
+    one of its own; labels with nulls are not used.
     """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), F.col("toxic").cast("int"))
     labels = labels.dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
@@ -208,20 +207,26 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.sum(is_good).alias("good"), F.sum(1 - is_good).alias("bad"))
     )
     steps = stage(steps, "quality-steps")
-    languages = max(1, steps.select("lang").distinct().count())
+    per_language = stage(steps.groupBy("lang").agg(F.sum("good").alias("good")), "quality-languages")
+    error = ERROR / max(1, per_language.count())
+    # With fewer good documents than this, the bound is over the limit even if none of them is rejected.
+    needed = math.ceil(math.log(error) / math.log(1 - REJECTED_SHARE))
+    own = per_language.where(F.col("good") >= needed).select("lang", F.col("lang").alias("stratum"))
 
     def cutoff(rows: pd.DataFrame) -> pd.DataFrame:
         counts = np.zeros((2, LAST_STEP + 1), dtype=np.int64)
-        counts[0, rows["step"]], counts[1, rows["step"]] = rows["good"], rows["bad"]
-        chosen = choose_cutoff(counts[0], counts[1], ERROR / languages)
-        return pd.DataFrame({"lang": rows["lang"].iloc[:1], "cutoff": [LAST_STEP + 1 if chosen is None else chosen]})
-
-    cutoffs = steps.groupBy("lang").applyInPandas(cutoff, "lang string, cutoff int")
-    passed = F.col("step") < F.coalesce("cutoff", F.lit(LAST_STEP + 1))
+        np.add.at(counts, (slice(None), rows["step"]), rows[["good", "bad"]].to_numpy().T)
+        chosen = choose_cutoff(counts[0], counts[1], error)
+        return pd.DataFrame({"stratum": rows["stratum"].iloc[:1], "cutoff": [LAST_STEP + 1 if chosen is None else chosen]})
+
+    strata = steps.join(own, "lang", "left").groupBy("stratum", "step").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    cutoffs = stage(strata.groupBy("stratum").applyInPandas(cutoff, "stratum string, cutoff int"), "quality-cutoffs")
+    shared = cutoffs.where("stratum IS NULL").first()
+    passed = F.col("step") < F.coalesce("cutoff", F.lit(shared["cutoff"] if shared else LAST_STEP + 1))
     return (
-        judged.join(cutoffs, "lang", "left")
+        judged.join(cutoffs.withColumnRenamed("stratum", "lang"), "lang", "left")
         .withColumn("kept", ~F.col("base_failed") & passed)
-        .select("doc_id", "lang", *COUNTS, "badness", "base_failed", "kept")
+        .select("doc_id", *COUNTS, "base_failed", "kept", "lang", "badness")
     )
 
 

@@ -208,3 +208,20 @@ def test_passages_of_a_very_long_text(spark):
     long = "".join(f"{word}{'.' if i % 12 == 0 else ''} " for i, word in enumerate(words))
     rows = {r.doc_id: r for r in remove_repeated_passages(table(spark, [long, f"A new start. {long}"]).dropDuplicates()).collect()}
     assert rows[0].text == long and len(rows[1].text) < 100
+
+
+def test_languages_with_few_labels_reject_toxic_texts_together(spark):
+    # Made-up words stand for toxic ones.
+    picks = random.Random(12)
+    rows, labels = [], []
+    for i in range(3000):
+        lang, toxic = ("en" if i % 2 else f"rare{i % 40}"), i % 7 == 2
+        words = picks.choices(WORDS, k=80) + ["vile", "nasty", "awful"] * toxic
+        rows.append((i, " ".join(words), lang))
+        labels.append((i, 1, int(toxic)))
+    documents, labels = spark.createDataFrame(rows, "doc_id long, text string, lang string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    found = quality_rules(documents, labels).collect()
+    rare = [r for r in found if r.lang.startswith("rare")]
+    toxic = [r.kept for r in rare if r.doc_id % 7 == 2]
+    clean = [r.kept for r in rare if r.doc_id % 7 != 2]
+    assert sum(toxic) <= 0.1 * len(toxic) and sum(clean) >= 0.95 * len(clean)
