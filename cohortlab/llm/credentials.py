@@ -22,8 +22,8 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-#: Runs that could be a credential written without its name: long, with a digit.
-BARE = ("bare", (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,}", 0, 20))
+#: Runs that could be a credential written without its name: as long as a named one, with a digit.
+BARE = ("bare", (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{10,}={0,2}", 0, 12))
 #: A value held by more owners than this is a copied example.
 MOST_OWNERS = 3
 #: Stands in for a live value that was taken out.
@@ -80,7 +80,7 @@ def scan_secrets(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",), repo
     spans = (
         rows.where(F.size("spans") > 0)
         .select("row", "repository", "owner", F.explode("spans").alias("span"))
-        .select("row", "repository", "owner", "span.*", F.xxhash64("span.value").alias("value_hash"))
+        .select("row", "repository", "owner", "span.*", F.xxhash64(F.rtrim("span.value", F.lit("."))).alias("value_hash"))
     )
     holders = (
         spans.groupBy("value_hash", "repository", "owner")
@@ -109,13 +109,26 @@ def scan_secrets(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",), repo
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with every live credential replaced in ``text``, and ``n_chars`` brought up to date."""
+    """``documents`` with every live credential replaced in ``text``, and ``n_chars`` brought up to date.
+
+    Only the places found are changed, and only values with a digit: a plain word behind "secret:" is prose.
+    """
     scanned = scan_secrets(documents, tuple(documents.columns))
-    live = F.array_distinct(F.transform(F.filter("credentials", lambda c: c["live"]), lambda c: c["value"]))
-    text = F.aggregate(live, F.col("document.text").cast("string"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+    live = F.filter("credentials", lambda c: c["live"] & c["value"].rlike("[0-9]"))
+    places = F.array_sort(F.transform(live, lambda c: F.struct((c["end"] - F.length(c["value"])).alias("start"), c["end"].alias("end"))))
+    old_text = F.col("document.text").cast("string")
+
+    def cut(done: Column, place: Column) -> Column:
+        before = F.substring(old_text, done["at"] + 1, place["start"] - done["at"])
+        longer = F.struct(place["end"].alias("at"), F.concat(done["text"], before, F.lit(REDACTED)).alias("text"))
+        inside = F.struct(F.greatest(done["at"], place["end"]).alias("at"), done["text"].alias("text"))
+        return F.when(place["start"] >= done["at"], longer).otherwise(inside)
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    text = F.aggregate(places, start, cut, lambda done: F.concat(done["text"], F.substring(old_text, done["at"] + 1, F.length(old_text))))
     changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in documents.columns else {})
     old = {c: F.col("document").getField(c) for c in documents.columns}
-    return scanned.select(*(F.when(F.size(live) > 0, changed.get(c, old[c])).otherwise(old[c]).alias(c) for c in documents.columns))
+    return scanned.select(*(F.when(F.size(places) > 0, changed.get(c, old[c])).otherwise(old[c]).alias(c) for c in documents.columns))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,16 @@ def test_secrets_equal_python_patterns_and_ownership_decides(spark):
     assert redact_secrets(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_credentials_are_taken_out(spark):
+    # All credentials here are made up for the test.
+    prose = "The secret: configuration of a garden is patience. Good configuration matters."
+    short, padded = "k3y.part-77x", "QUJDREVGR0g5OTk5=="
+    texts = [prose, f"token={short}. Then x={short}, ({short}).", f"é api_key: '{padded}' and {padded}", f"see {short}.", "x" * 2_000_000 + f" password={short}"]
+    clean = {r.doc_id: r.text for r in redact_secrets(table(spark, texts).dropDuplicates()).collect()}
+    assert clean[0] == prose and clean[2] == f"é api_key: '{REDACTED}' and {REDACTED}"
+    assert short not in "".join(clean.values()) and clean[1].endswith(")." ) and len(clean[4]) == 2_000_010 + len(REDACTED)
+
+
 def test_page_text_leaves_out_furniture_and_templates(spark):
     page = """<html><head><title>T</title><style>p{{}}</style></head><body><header>Site</header><nav><ul><li>Home</li></ul></nav>
         <div class="cookie-notice">We use cookies</div><div>Made by us for you</div>{}<footer>&copy; us</footer></body></html>"""
