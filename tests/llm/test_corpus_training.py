@@ -87,6 +87,19 @@ def test_components(spark, pairs):
     assert found == root
 
 
+def test_pipeline_judges_documents_without_an_id_and_repeated_ones(spark, scratch):
+    picks = random.Random(4)
+    prose = lambda: " ".join(f"{a}{b}" for a, b in zip(picks.choices("abcdefgh", k=90), picks.choices(range(100), k=90)))
+    long, other = prose(), prose()
+    rows = [(None, "too short"), (None, None), (None, long), (None, other), (3, long), (4, "short"), (4, other + " more"), (5, prose()), (5, "short again")]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in rows], "doc_id long, text string, lang string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    good = corpus_pipeline.drop_low_quality(spark, docs, scratch)
+    assert sorted(good.collect(), key=repr) == sorted([(None, long, "en"), (None, other, "en"), (3, long, "en")], key=repr)
+    kept = corpus_pipeline.drop_near_duplicates(spark, good, scratch).collect()
+    assert len(kept) == 2 and {r.text for r in kept} == {long, other}
+
+
 def test_pipeline_packs_what_its_stages_keep(spark):
     folder = data_dir("sf0.001")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
