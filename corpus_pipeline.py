@@ -7,7 +7,8 @@ documents it leaves; the last one returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.llm.credentials import redact_secrets
 from cohortlab.llm.mixing import repeat_documents
@@ -18,16 +19,25 @@ from cohortlab.llm.staging import stage
 from cohortlab.plans.tables import read_table
 
 
+def document_key() -> Column:
+    """What tells documents apart: their id or, for those without one, their text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("without id"), "text"))
+
+
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ones that ``dropped`` (doc_id) names; rows of one document stay or go together."""
+    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")), document_key() == F.col("_dropped"), "left_anti")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules do not reject."""
-    rejected = quality_rules(docs, read_table(spark, sf_dir, "labels")).where("NOT kept")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    judged = quality_rules(docs.select(document_key().alias("doc_id"), "text", "lang"), read_table(spark, sf_dir, "labels"))
+    return drop_documents(docs, judged.where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("NOT kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return drop_documents(docs, near_duplicates(docs.select(document_key().alias("doc_id"), "text")).where("NOT kept"))
 
 
 def take_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
