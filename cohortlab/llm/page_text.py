@@ -6,9 +6,13 @@ same pages of a host, form a class; the vector is kept as one hash that sums up
 over any number of pages.  Pages that share their most telling text are copies of
 one page, such as a print view, and count once.  A class is part of the template
 if it has a tag and spans several pages, be it all pages of the host or a few.
-What the template leaves open are slots.  Names of tags and classes then help to
-choose among the slots: menus, adverts, forms, comments and other furniture are
-left out, and slots in the page's article go before others.
+
+On a page, classes nest as the elements of their tags do, and what this tree leaves
+open are slots.  The article is in the innermost element of the template that still
+holds most of the page's own text.  A heading that many pages share belongs to it
+where own text follows, as in recipes.  Names of tags and classes help where they are
+there: menus, adverts, forms, comments and other furniture are left out, and an
+element named as the article goes before a deduced one.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Pages of a host that a class must span to be template.
 TEMPLATE_PAGES = 3
+#: Share of a page's own text that the element with its article holds.
+ARTICLE_SHARE = 0.5
 
 # Elements that end a block of text.
 BLOCKS = frozenset(
@@ -61,12 +67,12 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 
 class Element:
-    """An open container: its parent, whether its tag or its names mark furniture, and its length of text."""
+    """An open container: its tag with all names, its parent, whether its tag or names mark furniture, and its length of text."""
 
-    __slots__ = ("name", "parent", "furniture", "named", "in_article", "chars")
+    __slots__ = ("name", "tag", "parent", "furniture", "named", "in_article", "chars")
 
-    def __init__(self, name: str, parent: Element | None, furniture: bool, named: bool):
-        self.name, self.parent, self.furniture, self.named, self.chars = name, parent, furniture, named, 0
+    def __init__(self, name: str, tag: str, parent: Element | None, furniture: bool, named: bool):
+        self.name, self.tag, self.parent, self.furniture, self.named, self.chars = name, tag, parent, furniture, named, 0
         self.in_article = name in MAIN or parent is not None and parent.in_article
 
     def path(self) -> Iterator[Element]:
@@ -103,13 +109,13 @@ def clear_article(blocks: list[tuple[str, Element, bool]]) -> None:
                 element.named = False
 
 
-def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
+def page_pieces(page: str) -> Iterator[tuple[str, str, Element | None, bool, bool]]:
     """Tags and text blocks, each in page order.
 
-    Yields ("tag", the tag, ...) and ("text", the block, whether it is in an article, whether it is in
-    furniture, whether it is a heading).
+    Yields ("tag", the tag, ...) and ("text", the block, the element it is in, whether it is in furniture,
+    whether it is a heading).
     """
-    inner = Element("", None, False, False)  # the innermost open container
+    inner = Element("", "", None, False, False)  # the innermost open container
     blocks: list[tuple[str, Element, bool]] = []
     words: list[str] = []
     at, heading = 0, False
@@ -134,13 +140,14 @@ def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
             if attributes:
                 found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
                 names = set(re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower())) - {""}
-            yield "tag", f"{name} {' '.join(sorted(names))}", False, False, False
+            tag = f"{name} {' '.join(sorted(names))}"
+            yield "tag", tag, None, False, False
         if name not in CONTAINERS:
             continue
         if not closing:
             in_header = name == "header" and inner.in_article
             whole = name in ("html", "body")
-            inner = Element(name, inner, name in FURNITURE and not in_header, bool(names & FURNITURE_NAMES) and not (in_header or whole))
+            inner = Element(name, tag, inner, name in FURNITURE and not in_header, bool(names & FURNITURE_NAMES) and not (in_header or whole))
         elif closed := next((element for element in inner.path() if element.name == name), None):
             inner = closed.parent
     words.append(page[at:])
@@ -148,7 +155,7 @@ def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
     if any(element.named for _, last, _ in blocks for element in last.path()):
         clear_article(blocks)
     for text, last, heading in blocks:
-        yield "text", text, last.in_article, any(element.furniture or element.named for element in last.path()), heading
+        yield "text", text, last, any(element.furniture or element.named for element in last.path()), heading
 
 
 def piece_hash(kind: str, what: str) -> int:
@@ -158,17 +165,48 @@ def piece_hash(kind: str, what: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{kind} {what}".encode("utf-8", "replace")) - 2**63
 
 
+def deduced_article(blocks: list[tuple[str, Element, bool]], own: list[bool], template: set[int]) -> Element | None:
+    """The innermost element of the template that holds most of the page's own text."""
+    chars: Counter[int] = Counter()
+    elements: dict[int, Element] = {}
+    for (text, inner, _), is_own in zip(blocks, own):
+        for element in inner.path() if is_own else ():
+            elements[id(element)] = element
+            chars[id(element)] += len(text)
+    most = ARTICLE_SHARE * max(chars.values(), default=0)
+    deepest, found = 0, None
+    for key, element in elements.items():
+        depth = sum(1 for _ in element.path())
+        if chars[key] > most and depth > deepest and piece_hash("tag", element.tag) in template:
+            deepest, found = depth, element
+    return found
+
+
 def main_text(page: str | None, template: set[int]) -> str:
-    """The text of the slots that hold the page's article; ``template`` has the hashes of its template texts.
+    """The text of the slots that hold the page's article; ``template`` has the hashes of its template pieces.
 
     An article of which only headings are left is a copy of others under a new title, and stays whole.
     """
-    blocks = [piece[1:] for piece in page_pieces(page or "") if piece[0] == "text" and not piece[3]]
-    slots = [block for block in blocks if piece_hash("text", block[0]) not in template] if template else blocks
-    inside = [block for block in slots if block[1]]
-    if all(heading for *_, heading in inside):
-        inside = [block for block in blocks if block[1]] if inside else []
-    return "\n\n".join(text for text, *_ in inside or slots)
+    blocks = [piece[1:3] + piece[4:] for piece in page_pieces(page or "") if piece[0] == "text" and not piece[3]]
+    own = [piece_hash("text", text) not in template for text, *_ in blocks] if template else [True] * len(blocks)
+    inside = [inner.in_article for _, inner, _ in blocks]
+    if not any(inside):
+        article = deduced_article(blocks, own, template)
+        inside = [article is None or any(element is article for element in inner.path()) for _, inner, _ in blocks]
+        first = inside.index(True) if any(inside) else 0
+        while first and own[first - 1] and blocks[first - 1][2]:  # the title may stand before the element
+            first -= 1
+            inside[first] = True
+    elif all(heading or not is_own for (*_, heading), is_in, is_own in zip(blocks, inside, own) if is_in):
+        own = [True] * len(blocks)
+    kept, before_own = [], False
+    for (text, _, heading), is_in, is_own in reversed(list(zip(blocks, inside, own))):
+        if is_in and (is_own or heading and before_own):
+            kept.append((text, is_own))
+        before_own = is_in and (is_own and not heading or heading and before_own)
+    while kept and not kept[-1][1]:  # a shared heading at the top names the site or section
+        kept.pop()
+    return "\n\n".join(text for text, _ in reversed(kept))
 
 
 def count_pieces(pages: DataFrame) -> DataFrame:
@@ -204,7 +242,7 @@ def distinct_pages(pieces: DataFrame) -> DataFrame:
 
 
 def host_templates(pieces: DataFrame) -> DataFrame:
-    """(host, piece): the text blocks that belong to each host's template."""
+    """(host, piece): the tags and text blocks that belong to each host's template."""
     occurrences = (
         pieces.join(distinct_pages(pieces), "page", "left_semi")
         .groupBy("host", "is_tag", "piece")
@@ -213,13 +251,13 @@ def host_templates(pieces: DataFrame) -> DataFrame:
     )
     occurrences = stage(occurrences, "page-occurrences")
     classes = occurrences.where("is_tag").select("host", "vector", "pages").distinct()
-    return occurrences.where("NOT is_tag").join(classes, ["host", "vector", "pages"], "left_semi").select("host", "piece")
+    return occurrences.join(classes, ["host", "vector", "pages"], "left_semi").select("host", "piece")
 
 
 def page_templates(pieces: DataFrame) -> DataFrame:
-    """(page, texts): the hashes of the template texts that each page itself has; pages without any are left out."""
+    """(page, template): the hashes of the template pieces that each page itself has; pages without any are left out."""
     templates = stage(host_templates(pieces), "page-templates")  # a join of two tables lets Spark split large hosts
-    return pieces.where("NOT is_tag").join(templates, ["host", "piece"]).groupBy("page").agg(F.collect_set("piece").alias("texts"))
+    return pieces.join(templates, ["host", "piece"]).groupBy("page").agg(F.collect_set("piece").alias("template"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -231,7 +269,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1))
     hosted = pages.select(host.alias("host"), F.col("page_id").cast("long"), "url", F.col("html").cast("string"))
     pieces = stage(count_pieces(hosted), "page-pieces")
-    templates = stage(page_templates(pieces), "page-template-texts")
+    templates = stage(page_templates(pieces), "page-template-pieces")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,7 +279,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     return (
         hosted.join(templates, F.xxhash64("host", "html") == F.col("page"), "left")
-        .select("page_id", F.col("url").cast("string"), "html", "texts")
+        .select("page_id", F.col("url").cast("string"), "html", "template")
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
     )
 

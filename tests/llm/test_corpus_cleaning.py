@@ -176,7 +176,23 @@ def test_pages_only_get_their_own_template_texts(spark):
     note = "<div class='x{0}'>Note of part {0}</div>"
     rows = [("a", f"<body><p>Story {i}</p>{note.format(i % 4)}</body>") for i in range(16)]
     found = page_templates(count_pieces(spark.createDataFrame(rows, "host string, html string"))).collect()
-    assert [len(r.texts) for r in found] == [1] * 16
+    # Each page has the template's body and p, and the div and text of its own note.
+    assert [len(r.template) for r in found] == [4] * 16
+
+
+def test_headings_of_recipes_belong_to_the_article(spark):
+    recipe = "<article><h1>Soup {0}</h1><p>A soup of kind {0}.</p><h2>Ingredients</h2><ul><li>{0} carrots</li></ul><h2>Method</h2><p>Boil for {0} minutes.</p>{1}</article>"
+    more = "<h2>Our letter</h2><p>Subscribe to our letter for more.</p>"
+    found = page_texts_of(spark, [f"<body>{recipe.format(i, more)}</body>" for i in range(5)])
+    assert found == [f"Soup {i}\n\nA soup of kind {i}.\n\nIngredients\n\n{i} carrots\n\nMethod\n\nBoil for {i} minutes." for i in range(5)]
+
+
+def test_a_site_without_telling_names_gets_clean_text(spark):
+    page = """<body><div class="a1"><ul><li>Start</li><li>All stories</li></ul></div><div class="b2"><h1>Story {0}</h1>
+        <div class="c3"><p>The story of part {0} starts in a small town.</p><h2>Background</h2><p>It goes on for {0} more days, and ends well.</p>
+        <p>Subscribe to our letter.</p></div></div><div class="d4"><p>Reader {0} likes it</p></div><div class="e5">Made by us for you</div></body>"""
+    found = page_texts_of(spark, [page.format(i) for i in range(6)])
+    assert found == [f"Story {i}\n\nThe story of part {i} starts in a small town.\n\nBackground\n\nIt goes on for {i} more days, and ends well." for i in range(6)]
 
 
 def test_repeats_in_short_lines_and_without_spaces_are_cut_out(spark):
