@@ -9,9 +9,10 @@ buckets with a probability above 0.9999997.
 Within a bucket every text is compared with the bucket's first text only, so the
 number of comparisons follows the number of texts, however large a group of
 copies is.  Links are confirmed on the full sets.  Where a bucket then still
-holds texts of several components, the texts that have enough runs in common
-with others to be linked at all are compared in blocks of bounded size, so no
-link that the buckets offer is lost.
+holds texts of several components, the texts that can be linked at all are compared
+in blocks of bounded size, so no link that the buckets offer is lost.  Whether a text
+can be linked shows in its rarest runs: it has to share one of them early enough, so
+a large group of texts that only begin alike is never compared.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ RUN_WORDS = 5
 #: Texts are linked when 100 * |A and B| >= SIMILARITY * |A or B|.
 SIMILARITY = 75
 BANDS, BAND_ROWS = 40, 4
-#: Hashed runs in a block of texts that are compared with each other.
-BLOCK_RUNS = 50_000
+#: Hashed runs, and texts, in a block of texts that are compared with each other.
+BLOCK_RUNS, BLOCK_TEXTS = 50_000, 1500
 CACHED_WORDS = 600_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -171,6 +172,23 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": component[a], "b": component[b]}).drop_duplicates()
 
 
+def _partnered(able: DataFrame) -> DataFrame:
+    """The nodes of ``able`` with a telling run that another text has early enough for a link.
+
+    Two texts have at most as many runs in common as either has from the shared one on.
+    """
+    telling = able.select("node", "n_shingles", "alone", F.posexplode("shared").alias("at", "found")).select(
+        "node", "found.run", "n_shingles", (F.col("n_shingles") - F.col("alone") - F.col("at")).alias("left")
+    )
+    kinds = stage(telling.groupBy("run", "n_shingles", "left").agg(F.count("*").alias("texts")), "telling-runs")
+    others = kinds.toDF("other_run", "other_n", "other_left", "other_texts")
+    common = F.least("left", "other_left")
+    another = (F.col("n_shingles") != F.col("other_n")) | (F.col("left") != F.col("other_left")) | (F.col("texts") > 1)
+    enough = 100 * common >= SIMILARITY * (F.col("n_shingles") + F.col("other_n") - common)
+    partnered = kinds.join(others, (F.col("run") == F.col("other_run")) & another & enough, "left_semi")
+    return telling.join(partnered, ["run", "n_shingles", "left"], "left_semi").select("node").distinct()
+
+
 def _remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components that share a bucket, as pairs of components."""
     labelled = members.select("bucket", "node", "n_shingles").join(components, "node", "left")
@@ -189,17 +207,24 @@ def _remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(short), node)), pa.array(short)], names=["node", "run"])
 
     runs = sets.join(nodes.select("node"), "node", "left_semi").mapInArrow(list_runs, "node long, run int")
-    shared = runs.groupBy("run").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    able = runs.join(shared.select("run"), "run").groupBy("node").agg(F.count("*").alias("shared"))
-    able = stage(nodes.join(able, "node").where(100 * F.col("shared") >= SIMILARITY * F.col("n_shingles")), "able")
+    shared = runs.groupBy("run").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("texts")).where("least < most")
+    rarest_first = F.sort_array(F.collect_list(F.struct("texts", "run")))
+    able = runs.join(shared.select("run", "texts"), "run").groupBy("node").agg(rarest_first.alias("shared"))
+    able = nodes.join(able, "node").where(100 * F.size("shared") >= SIMILARITY * F.col("n_shingles"))
+    # Two texts that share enough runs also share one of those with which either misses too few; runs that no
+    # other text has come first in this order.
+    alone = F.col("n_shingles") - F.size("shared")
+    telling = (F.floor((100 - SIMILARITY) * F.col("n_shingles") / 100) + 1 - alone).cast("int")
+    able = stage(able.withColumn("alone", alone).withColumn("shared", F.slice("shared", F.lit(1), telling)), "able")
+    able = able.join(_partnered(able), "node", "left_semi").drop("shared", "alone")
 
     # Texts connected by buckets form a cluster; only texts of one cluster can be linked.
     near = unsettled.join(able.select("node"), "node")
     near = near.join(near.groupBy("bucket").agg(F.min("node").alias("first")), "bucket")
     clusters = connected_components(near.select(F.col("node").alias("a"), F.col("first").alias("b")))
-    clustered = stage(able.drop("shared").join(clusters.toDF("node", "cluster"), "node"), "clustered")
+    clustered = stage(able.join(clusters.toDF("node", "cluster"), "node"), "clustered")
     blocks = clustered.groupBy("cluster").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_RUNS).alias("blocks"), F.min("component").alias("least"), F.max("component").alias("most")
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_RUNS, F.count("*") / BLOCK_TEXTS)).alias("blocks"), F.min("component").alias("least"), F.max("component").alias("most")
     )
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
     compared = (

@@ -251,3 +251,10 @@ def test_languages_with_few_labels_reject_toxic_texts_together(spark):
     toxic = [r.kept for r in rare if r.doc_id % 7 == 2]
     clean = [r.kept for r in rare if r.doc_id % 7 != 2]
     assert sum(toxic) <= 0.1 * len(toxic) and sum(clean) >= 0.95 * len(clean)
+
+
+def test_many_short_texts_that_begin_alike_are_not_compared(spark):
+    texts = [f"your order has been sent to you today {i}" for i in range(100_000)] + ["your order has been sent to you today 7"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates(documents).where("component_id <> doc_id").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(100_000, 7)]
