@@ -210,22 +210,30 @@ def main_text(page: str | None, template: set[int]) -> str:
 
 
 def count_pieces(pages: DataFrame) -> DataFrame:
-    """(host, page, is_tag, piece, times, chars) for the pieces outside furniture of every distinct page; ``page`` is its hash."""
+    """(host, page, is_tag, looked_up, piece, times, chars) for the pieces outside furniture of every distinct page.
+
+    ``page`` is the page's hash.  ``looked_up`` are the pieces that extraction asks the template for: texts,
+    and elements of pages where none is named as the article.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, page_hash, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                pieces = Counter(piece[:2] for piece in page_pieces(page.as_py() or "") if not piece[3])
-                rows += [(host, page_hash, kind == "tag", piece_hash(kind, what), times, len(what)) for (kind, what), times in pieces.items()]
+                found = [piece for piece in page_pieces(page.as_py() or "") if not piece[3]]
+                unnamed = not any(inner and inner.in_article for _, _, inner, *_ in found)
+                for (kind, what), times in Counter(piece[:2] for piece in found).items():
+                    is_tag = kind == "tag"
+                    looked_up = not is_tag or unnamed and what.split(" ")[0] in CONTAINERS
+                    rows.append((host, page_hash, is_tag, looked_up, piece_hash(kind, what), times, len(what)))
             columns = [pa.array(c, field.type) for c, field in zip(list(zip(*rows)) or [()] * len(kinds), kinds)]
             yield pa.RecordBatch.from_arrays(columns, schema=kinds)
 
     kinds = pa.schema(
-        [("host", pa.int64()), ("page", pa.int64()), ("is_tag", pa.bool_()), ("piece", pa.int64()), ("times", pa.int32()), ("chars", pa.int32())]
+        [("host", pa.int64()), ("page", pa.int64()), ("is_tag", pa.bool_()), ("looked_up", pa.bool_()), ("piece", pa.int64()), ("times", pa.int32()), ("chars", pa.int32())]
     )
     hashed = pages.select(F.xxhash64("host").alias("host"), F.xxhash64("host", "html").alias("page"), "html")
-    pieces = hashed.mapInArrow(count, "host long, page long, is_tag boolean, piece long, times int, chars int")
+    pieces = hashed.mapInArrow(count, "host long, page long, is_tag boolean, looked_up boolean, piece long, times int, chars int")
     return pieces.dropDuplicates(["page", "piece"])
 
 
@@ -242,22 +250,22 @@ def distinct_pages(pieces: DataFrame) -> DataFrame:
 
 
 def host_templates(pieces: DataFrame) -> DataFrame:
-    """(host, piece): the tags and text blocks that belong to each host's template."""
+    """(host, piece): the pieces to look up that belong to each host's template."""
     occurrences = (
         pieces.join(distinct_pages(pieces), "page", "left_semi")
         .groupBy("host", "is_tag", "piece")
-        .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"))
+        .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"), F.max("looked_up").alias("looked_up"))
         .where(F.col("pages") >= TEMPLATE_PAGES)
     )
     occurrences = stage(occurrences, "page-occurrences")
     classes = occurrences.where("is_tag").select("host", "vector", "pages").distinct()
-    return occurrences.join(classes, ["host", "vector", "pages"], "left_semi").select("host", "piece")
+    return occurrences.where("looked_up").join(classes, ["host", "vector", "pages"], "left_semi").select("host", "piece")
 
 
 def page_templates(pieces: DataFrame) -> DataFrame:
     """(page, template): the hashes of the template pieces that each page itself has; pages without any are left out."""
     templates = stage(host_templates(pieces), "page-templates")  # a join of two tables lets Spark split large hosts
-    return pieces.join(templates, ["host", "piece"]).groupBy("page").agg(F.collect_set("piece").alias("template"))
+    return pieces.where("looked_up").join(templates, ["host", "piece"]).groupBy("page").agg(F.collect_set("piece").alias("template"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -176,8 +176,8 @@ def test_pages_only_get_their_own_template_texts(spark):
     note = "<div class='x{0}'>Note of part {0}</div>"
     rows = [("a", f"<body><p>Story {i}</p>{note.format(i % 4)}</body>") for i in range(16)]
     found = page_templates(count_pieces(spark.createDataFrame(rows, "host string, html string"))).collect()
-    # Each page has the template's body and p, and the div and text of its own note.
-    assert [len(r.template) for r in found] == [4] * 16
+    # Each page has the template's body, and the div and text of its own note.
+    assert [len(r.template) for r in found] == [3] * 16
 
 
 def test_headings_of_recipes_belong_to_the_article(spark):
