@@ -99,7 +99,7 @@ class WordAlignments(dict):
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Numbers of tokens and groups, the digest of the groups, and the linked pairs of a text."""
         words = [text] if self.joins_words else _BREAK.split(text)
-        found = [self[word] for word in words]
+        found = list(map(self.__getitem__, words))
         if not text or None in found:
             return 0, 0, 0, "", b""
         n_a, n_b, groups, links = zip(*found)
@@ -156,7 +156,7 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: bytes)
         for batch in batches:
             rows = []
             for found in batch.column(batch.num_columns - 1):
-                places = np.searchsorted(pairs, np.frombuffer(found.as_buffer(), code))
+                places = np.searchsorted(pairs, np.sort(np.frombuffer(found.as_buffer(), code)))  # in order, neighbours are found faster
                 rows.append((len(places), int(is_best[places].sum()), int(links[places].sum())))
             made = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=[*batch.schema.names[:-1], "n_links", "n_best", "count_sum"])
