@@ -102,10 +102,15 @@ def write_training_order(
     Folder ``shard=k`` holds one file with slots k * shard_sequences and up, as ``record_type`` describes.
     Returns one row per sequence: slot, shard, byte_offset in the shard's file, n_tokens (ids before the
     padding at the end of an input split), ids_crc32 (of the record's ids) and doc_ids.  Null texts are
-    documents of one end id; repeated rows are written each; without rows nothing is written.  Ids must be
-    below 65,536.
+    documents of one end id; repeated rows are written each; without rows nothing is written.
+    Records have two bytes an id, so vocabularies with ids from 65,536 on are refused.
     """
-    sequences = stage(_cut(documents, length, vocabulary_text(vocabulary_path)), "sequences")
+    from tokenizers import Tokenizer
+
+    vocabulary = vocabulary_text(vocabulary_path)
+    if max(Tokenizer.from_str(vocabulary).get_vocab().values()) >= 2**16:
+        raise ValueError("the vocabulary's ids do not fit into two bytes")
+    sequences = stage(_cut(documents, length, vocabulary), "sequences")
     splits = sequences.groupBy("split").agg(F.count("*").alias("sequences")).withColumn("hash", F.xxhash64("split"))
     splits = stage(running_total(stage(splits, "splits"), "hash", F.col("sequences"), "first", ties=["split"]), "split-starts")
     size = splits.agg(F.coalesce(F.sum("sequences"), F.lit(0))).first()[0]

@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from cohortlab.llm.packing import cutting_plan, pack_documents
 from cohortlab.llm.tokens import VOCABULARY
@@ -82,6 +82,12 @@ def test_slots_are_a_permutation_that_depends_on_the_key():
     assert list(permute(np.arange(1000), 1000, 5)) != list(permute(np.arange(1000), 1000, 6))
 
 
+def test_ids_that_do_not_fit_into_a_record_are_refused(spark, scratch):
+    Tokenizer(models.WordLevel({"a": 70_000, "?": 0}, unk_token="?")).save(f"{scratch}/large.json")
+    with pytest.raises(ValueError):
+        write_training_order(spark.createDataFrame([], SCHEMA), f"{scratch}/none", vocabulary_path=f"{scratch}/large.json")
+
+
 def test_training_order_files_read_back(spark, tokenizer, scratch):
     rows, table = documents(spark)
     index = sorted(write_training_order(table.repartition(3), f"{scratch}/order", length=64, shard_sequences=100).collect())
