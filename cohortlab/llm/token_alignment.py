@@ -13,10 +13,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import string
 import sys
 from collections.abc import Iterator
-from itertools import accumulate
-from struct import calcsize, pack
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +33,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(tokens)
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Words kept in a task's cache before it starts afresh.
-CACHED_WORDS = 500_000
+#: Words kept in a task's cache before it starts afresh, and the longest that stay there.
+CACHED_WORDS, LONGEST_CACHED = 500_000, 64
 # A single space between other characters: both tokenizers start a token there.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
+# Marks that close a word; an apostrophe may start an ending such as 's.
+_MARKS = string.punctuation.replace("'", "")
 
 
-class WordAlignments(dict):
+class WordAlignments:
     """Aligned tokens by word, for a byte-level vocabulary (a) and a piece model that puts a space first (b).
 
-    A word's entry has its numbers of a and b tokens, its groups as text and its linked pairs as a * |b| + b;
+    A known word has its numbers of a and b tokens, its groups as text and its linked pairs as a * |b| + b;
     None stands for a word whose bytes a tokenizer changes.
     """
 
@@ -50,10 +52,16 @@ class WordAlignments(dict):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
         self.byte_tokenizer = Tokenizer.from_str(byte_vocabulary)
         self.merges = self.byte_tokenizer.model
         self.byte_tokenizer.encode_special_tokens = True  # their names inside texts are plain text
+        before_merges = self.byte_tokenizer.pre_tokenizer
+        self.parts_marks = (
+            self.byte_tokenizer.normalizer is None
+            and before_merges is not None
+            and [piece for piece, _ in before_merges.pre_tokenize_str(" Ab.-#")] == ["\u0120Ab", ".-#"]
+        )
         self.piece_tokenizer = SentencePieceProcessor(model_proto=piece_model)
         characters = {character: byte for byte, character in tokens._BYTE_CHARACTERS.items()}
         names = self.byte_tokenizer.get_vocab(with_added_tokens=False)
@@ -65,47 +73,78 @@ class WordAlignments(dict):
             bytes([int(piece[3:5], 16)]) if self.piece_tokenizer.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
-        self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
-        #: How a pair's number is packed, as struct and numpy name it.
-        self.code = "I" if len(self.bytes_a) * len(self.bytes_b) < 2**32 else "Q"
+        self.lengths_a, self.lengths_b = (np.array([len(token) for token in side]) for side in (self.bytes_a, self.bytes_b))
+        #: Ids as text with what may follow them: row 0 inside a group, 1 before its b tokens, 2 at its end, 3 at the word's end.
+        self.names = np.array([[f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b)))] for mark in ",|;\n"], object)
+        #: How a pair's number is packed, as numpy names it.
+        self.code = np.dtype("I" if len(self.bytes_a) * len(self.bytes_b) < 2**32 else "Q")
         self.joins_words = any(re.search(r"\S ", token.decode("utf-8", "ignore")) for token in self.bytes_a + self.bytes_b)
 
     def _ids_a(self, word: str) -> list[int]:
-        if word.isalpha() and self.byte_tokenizer.normalizer is None:
-            # Letters only: the steps before the vocabulary's merges would leave the word in one piece.
-            return [t.id for t in self.merges.tokenize(f" {word}".encode().decode("latin-1").translate(tokens._BYTE_CHARACTERS))]
+        letters = word.rstrip(_MARKS)
+        if self.parts_marks and letters.isalpha():
+            # The steps before the vocabulary's merges would leave these letters and marks in one piece each.
+            spaced = f" {letters}".encode().decode("latin-1").translate(tokens._BYTE_CHARACTERS)
+            found = self.merges.tokenize(spaced)
+            if len(letters) < len(word):
+                found += self.merges.tokenize(word[len(letters) :])
+            return [t.id for t in found]
         return self.byte_tokenizer.encode(f" {word}", add_special_tokens=False).ids
 
-    def __missing__(self, word: str) -> tuple[int, int, str, bytes] | None:
-        a, b = self._ids_a(word), self.piece_tokenizer.encode(word)
-        bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        found = None
-        if b"".join(bytes_a) == b"".join(bytes_b) == f" {word}".encode("utf-8", "replace"):
-            ends_b = {end: j for j, end in enumerate(accumulate(map(len, bytes_b)), 1)}
-            names_a, names_b = [self.names[i] for i in a], [self.names[i] for i in b]
-            groups, links, first_i, first_j = [], [], 0, 0
-            for i, end in enumerate(accumulate(map(len, bytes_a)), 1):
-                if j := ends_b.get(end):
-                    groups.append(f"{','.join(names_a[first_i:i])}|{','.join(names_b[first_j:j])}")
-                    links.append(a[i - 1] * len(self.bytes_b) + b[j - 1])
-                    first_i, first_j = i, j
-            found = len(a), len(b), ";".join(groups), pack(f"{len(links)}{self.code}", *links)
-        if len(word) <= 64:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, all in one go."""
+        bytes_a, bytes_b = self.bytes_a, self.bytes_b
+        kept, ids_a, ids_b = [], [], []
+        for word, a, b in zip(words, map(self._ids_a, words), self.piece_tokenizer.encode(words, num_threads=1)):
+            self.known[word] = None
+            if b"".join([bytes_a[i] for i in a]) == b"".join([bytes_b[i] for i in b]) == f" {word}".encode("utf-8", "replace"):
+                kept.append(word)
+                ids_a.append(a)
+                ids_b.append(b)
+        if not kept:
+            return
+        n_a, n_b = list(map(len, ids_a)), list(map(len, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+        # Both sides have the same bytes, so groups end where the ends of tokens meet.
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        meets = np.searchsorted(ends_b, ends_a)
+        last_a = ends_b[meets] == ends_a
+        last_b = np.zeros(len(b), bool)
+        last_b[meets[last_a]] = True
+        until_a, until_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        # Every group is written as its a tokens, then its b tokens.
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + np.append(0, until_b)[group_a]] = self.names[last_a.astype(int), a]
+        follows = 2 * last_b
+        follows[np.cumsum(n_b) - 1] = 3
+        written[np.arange(len(b)) + until_a[group_b]] = self.names[follows, b]
+        texts = "".join(written.tolist()).split("\n")
+        links = (a[last_a] * len(bytes_b) + b[last_b]).astype(self.code).tobytes()
+        stops = (np.cumsum(last_a)[np.cumsum(n_a) - 1] * self.code.itemsize).tolist()
+        for word, *counts, text, start, stop in zip(kept, n_a, n_b, texts, [0, *stops], stops):
+            self.known[word] = *counts, text, links[start:stop]
 
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Numbers of tokens and groups, the digest of the groups, and the linked pairs of a text."""
+        if not text:
+            return 0, 0, 0, "", b""
         words = [text] if self.joins_words else _BREAK.split(text)
-        found = list(map(self.__getitem__, words))
-        if not text or None in found:
+        new = list(set(words).difference(self.known))
+        if new:
+            self._learn(new)
+        found = [self.known[word] for word in words]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                self.known.pop(word, None)
+        if None in found:
             return 0, 0, 0, "", b""
         n_a, n_b, groups, links = zip(*found)
         pairs = b"".join(links)
         digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-        return sum(n_a), sum(n_b), len(pairs) // calcsize(self.code), digest, pairs
+        return sum(n_a), sum(n_b), len(pairs) // self.code.itemsize, digest, pairs
 
 
 def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: bytes) -> DataFrame:

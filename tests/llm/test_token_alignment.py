@@ -75,9 +75,9 @@ def test_alignment_equals_plain_version(spark, files):
 
 def test_words_have_the_tokens_of_whole_texts(files):
     picks = random.Random(2)
-    text = "".join(picks.choices(["the ", "of,", " ", "Water.", "\n", "it's ", "é ", "42 ", " ́", "\x1c ", "中 ", " '", "’s "], k=20_000))
+    text = "".join(picks.choices(["the ", "of,", " ", "Water.", "\n", "it's ", "é ", "42 ", " ́", "\x1c ", "中 ", " '", "’s ", "Straße.### ", "so,' ", "$_- "], k=20_000))
     words = WordAlignments(*files)
     apart = words.align(text)
     words.joins_words = True
-    assert len(words) > 100 and words.align(text) == apart and apart[0] > 10_000
+    assert len(words.known) > 100 and words.align(text) == apart and apart[0] > 10_000
     assert words.align("x" * 1_000_000)[0] > 1000  # one very long word
