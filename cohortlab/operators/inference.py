@@ -54,7 +54,11 @@ def _arm_moments(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFra
 
 def welch_t_test(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Welch two-sample t-test of ``value`` per group of ``keys``, target against control; nulls ignored."""
-    m = _arm_moments(df.where(F.col(value).isNotNull()), value, keys)
+    return _welch(_arm_moments(df.where(F.col(value).isNotNull()), value, keys), keys)
+
+
+def _welch(m: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The test on numbers, means and variances of both arms, as ``_arm_moments`` returns them."""
     se_t = F.col("v_t") / F.col("n_t")
     se_c = F.col("v_c") / F.col("n_c")
     se2 = se_t + se_c
@@ -101,20 +105,22 @@ def revenue_per_customer_cuped(rollup: DataFrame, past_orders: DataFrame, test_s
         .select("arm", F.col("revenue").alias("y"), money(F.coalesce("_cents", F.lit(0))).alias("x"))
     )
     slope = F.when(F.var_samp("x") > 0, F.try_divide(F.covar_samp("x", "y"), F.var_samp("x")))
-    fitted = buyers.agg(F.coalesce(slope, F.lit(0.0)).alias("theta"), F.avg("x").alias("_mean_x"))
-    adjusted = buyers.crossJoin(F.broadcast(fitted)).select("arm", "y", (F.col("y") - F.col("theta") * (F.col("x") - F.col("_mean_x"))).alias("z"))
-
-    def spread(value: str, diff: str, se: str) -> DataFrame:
-        error = F.sqrt(F.try_divide("v_t", "n_t") + F.try_divide("v_c", "n_c"))
-        return _arm_moments(adjusted, value).select((F.col("mean_t") - F.col("mean_c")).alias(diff), error.alias(se))
-
-    return (
-        welch_t_test(adjusted, "z")
-        .drop("diff")
-        .crossJoin(fitted)
-        .crossJoin(spread("y", "diff_raw", "se_raw"))
-        .crossJoin(spread("z", "diff", "se"))
-        .select("n_target", "n_control", "theta", "diff_raw", "se_raw", "diff", "se", "t_stat", "df", "p_value")
+    moments = [F.coalesce(slope, F.lit(0.0)).alias("theta"), F.avg("x").alias("mean_x")]
+    for arm, tag in ((TARGET, "t"), (CONTROL, "c")):
+        x, y = (F.when(F.col("arm") == arm, F.col(c)) for c in "xy")
+        moments += [F.count(y).alias(f"n_{tag}"), F.covar_samp(x, y).alias(f"vxy_{tag}")]
+        moments += [of(c).alias(f"{name}{n}_{tag}") for name, of in (("mean", F.avg), ("v", F.var_samp)) for n, c in (("x", x), ("y", y))]
+    theta = F.col("theta")
+    # What is left of spend has the mean and variance that follow from those of both spends and their covariance.
+    left = buyers.agg(*moments).select(
+        "*",
+        *[(F.col(f"meany_{tag}") - theta * (F.col(f"meanx_{tag}") - F.col("mean_x"))).alias(f"mean_{tag}") for tag in "tc"],
+        *[F.greatest(F.col(f"vy_{tag}") - 2 * theta * F.col(f"vxy_{tag}") + theta**2 * F.col(f"vx_{tag}"), 0 * F.col(f"vy_{tag}")).alias(f"v_{tag}") for tag in "tc"],
+    )
+    error = lambda v: F.sqrt(F.try_divide(f"{v}_t", "n_t") + F.try_divide(f"{v}_c", "n_c"))
+    raw = [theta, (F.col("meany_t") - F.col("meany_c")).alias("diff_raw"), error("vy").alias("se_raw"), error("v").alias("se")]
+    return _welch(left.select("n_t", "n_c", "mean_t", "mean_c", "v_t", "v_c", *raw), ["theta", "diff_raw", "se_raw", "se"]).select(
+        "n_target", "n_control", "theta", "diff_raw", "se_raw", "diff", "se", "t_stat", "df", "p_value"
     )
 
 
