@@ -8,8 +8,7 @@ off without losing or double-counting a message:
 * ``ingest_orders`` appends the first-received version of every order to an
   order table, once per order.
 * ``daily_revenue_by_arm_stream`` keeps per-day, per-arm orders and revenue,
-  sending messages more than 72 hours late to a side table, without
-  streaming state.
+  sending messages more than 72 hours late to a side table.
 * ``arm_scorecard_stream`` keeps the per-arm scorecard, ending equal to the
   batch scorecard.
 
@@ -23,7 +22,6 @@ published snapshot.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +87,23 @@ def _published_batches(spark: SparkSession, folder: str, before: int | None = No
             yield batch_id, text.split("\n")
 
 
-# -- ingest -------------------------------------------------------------------
+#: So many keys of a micro-batch are sent to every task at most.
+SENT_KEYS = 1_000_000
+
+
+def _rows_with_keys_of(table: DataFrame, key: str, batch: DataFrame, batch_key: str) -> DataFrame:
+    """The rows of ``table`` whose key is in ``batch``, and a few more where hashes of keys collide.
+
+    ``table`` grows with the stream, a micro-batch does not: so the hashes of the batch's keys go to the table's
+    rows, which stay where they are.  For a very large batch Spark chooses how to join.
+    """
+    keys = batch.select(F.xxhash64(batch_key).alias("_key")).distinct()
+    if batch.count() <= SENT_KEYS:
+        keys = F.broadcast(keys)
+    return table.withColumn("_key", F.xxhash64(key)).join(keys, "_key", "left_semi").drop("_key")
 
-_FIRST = "_first"
 
+# -- ingest -------------------------------------------------------------------
 
 def read_order_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested order table: the rows appended by every published micro-batch."""
@@ -105,50 +116,39 @@ def ingest_orders(
 ) -> DataFrame:
     """Append each order's first-received version, typed, to ``table_dir``; returns the table.
 
-    A streaming aggregation per order_id keeps the earliest-received version
-    (``min_by``) and the first and last micro-batch timestamps in which the
-    order was seen.  In update mode each micro-batch hands over only the orders
-    it touched; an order is new exactly when its first and last batch
-    timestamps are equal, so a re-send hours or days later adds nothing.  Two
-    micro-batches that share a timestamp are told apart by checking the
-    earlier one's appended ids.  Each micro-batch's new rows are written to
-    their own folder and published with the batch id, so a replayed batch
-    never doubles rows.  All of it runs in the JVM.
+    The stream keeps no state.  Each micro-batch is cut to the first version of
+    its orders, and orders that the table already holds are left out, so a
+    re-send hours or days later adds nothing.  Of the table only the order ids
+    are read for that, and they are not shuffled.  Each micro-batch's new rows
+    are written to their own folder and published with the batch id, so a
+    replayed batch never doubles rows.
     """
-    typed = normalize_orders(order_stream(spark, feed_dir, files_per_batch)).withColumn(
-        "_batch_ts", F.current_timestamp()
-    )
     # Messages tying on received_at are ordered by their other columns, so the pick is repeatable.
-    earliest = F.struct(F.col("received_at"), *[F.col(c) for c in ORDERS.fieldNames() if c != "received_at"])
-    firsts = typed.groupBy("order_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in ORDERS.fieldNames()]), earliest).alias(_FIRST),
-        F.min("_batch_ts").alias("_seen_first"),
-        F.max("_batch_ts").alias("_seen_last"),
-    )
+    version = F.struct("received_at", *[c for c in ORDERS.fieldNames() if c not in ("order_id", "received_at")])
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        # The state is updated whenever the batch is read, so it is written first and then read from there.
-        fresh = batch.where(F.col("_seen_first") == F.col("_seen_last")).select(f"{_FIRST}.*", "_seen_last")
+        firsts = batch.groupBy("order_id").agg(F.min(version).alias("_first")).select("order_id", "_first.*").select(*ORDERS.fieldNames())
+        earlier = [record[0] for _, record in _published_batches(spark, table_dir, before=batch_id)]
         attempt = new_version()
         path = f"{table_dir}/batch={batch_id}/attempt={attempt}"
-        fresh.write.mode("errorifexists").parquet(path)
-        written = spark.read.schema(fresh.schema).parquet(path)
-        stamp = written.agg(F.max("_seen_last").cast("string")).first()[0]
-        if stamp is None:
-            return
-        earlier = (record for _, record in _published_batches(spark, table_dir, before=batch_id))
-        same_stamp = [path for path, given in takewhile(lambda record: record[1] >= stamp, earlier) if given == stamp]
-        if same_stamp:
-            seen = spark.read.schema(ORDERS).parquet(*same_stamp).select("order_id")
-            path = f"{path}-unseen"
-            written.join(seen, "order_id", "left_anti").write.mode("errorifexists").parquet(path)
-        publish(spark, table_dir, f"{batch_id:012d}-{attempt}", f"{path}\n{stamp}")
+        firsts.persist()
+        try:
+            fresh = firsts
+            if earlier:
+                stored = spark.read.schema(ORDERS).parquet(*earlier).select(F.col("order_id").alias("_stored"))
+                resent = _rows_with_keys_of(stored, "_stored", firsts, "order_id").persist()
+                if resent.count() <= SENT_KEYS:
+                    resent = F.broadcast(resent)
+                fresh = firsts.join(resent, F.col("order_id").eqNullSafe(F.col("_stored")), "left_anti")
+            fresh.write.mode("errorifexists").parquet(path)
+        finally:
+            firsts.unpersist()
+            if earlier:
+                resent.unpersist()
+        publish(spark, table_dir, f"{batch_id:012d}-{attempt}", path)
 
-    _run(
-        firsts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(append_new)
-    )
+    typed = normalize_orders(order_stream(spark, feed_dir, files_per_batch))
+    _run(typed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append_new))
     return read_order_stream_table(spark, table_dir)
 
 

@@ -120,3 +120,12 @@ def test_stream_daily_revenue_and_scorecard_match_batch(spark, feed):
     }
     late = read_late_rows(spark, f"{scratch}/late", "order_id string").collect()
     assert [r.order_id for r in late] == ["o4"]
+
+
+def test_ingest_of_several_batches_keeps_no_state(spark, feed):
+    df, scratch = feed
+    src, days = f"{scratch}/feed", ["2026-03-02", "2026-03-03", "2026-03-04"]
+    _write_feed_files(spark, df, src, days)
+    out = ingest_orders(spark, src, f"{scratch}/t", f"{scratch}/ck", 1)
+    assert sorted(r.order_id for r in out.collect()) == [f"o{i}" for i in range(1, 8)]
+    assert sorted(os.listdir(f"{scratch}/ck/offsets"))[-1] == "2" and not os.path.exists(f"{scratch}/ck/state")
