@@ -42,6 +42,15 @@ def customer_stats(xo: DataFrame) -> DataFrame:
     )
 
 
+def merged_stats(stats: DataFrame) -> DataFrame:
+    """``customer_stats`` over all orders, from those over parts of them."""
+    sums = ("orders", "cents", "priced", "dated", "weekend_orders")
+    merged = stats.groupBy("customer_id", "arm").agg(
+        *[F.sum(c).alias(c) for c in sums], F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    )
+    return merged.select(*stats.columns)
+
+
 def customer_rollup(xo: DataFrame) -> DataFrame:
     """Per buyer and arm: orders, total spend and whether the buyer ordered twice or more."""
     return customer_stats(xo).select(
@@ -214,6 +223,11 @@ def arm_scorecard(xo: DataFrame) -> DataFrame:
 
 def scorecard_from_stats(stats: DataFrame) -> DataFrame:
     """The scorecard from per-(customer, arm) statistics as ``customer_stats`` returns them."""
+    return scorecard_from_totals(arm_totals(stats))
+
+
+def arm_totals(stats: DataFrame) -> DataFrame:
+    """Per arm the sums over customers that the scorecard is made of; those of disjoint customers add up."""
     first_arm = F.min("arm").over(Window.partitionBy("customer_id"))
     leads = F.col("arm") == F.col("_first_arm")
     per_customer = stats.withColumn("_first_arm", first_arm).select(
@@ -223,7 +237,7 @@ def scorecard_from_stats(stats: DataFrame) -> DataFrame:
         .alias("_gap_sum"),
         (F.col("dated") - F.when(leads & (F.col("dated") > 0), F.lit(1)).otherwise(F.lit(0))).alias("_gap_n"),
     )
-    totals = per_customer.groupBy("arm").agg(
+    return per_customer.groupBy("arm").agg(
         F.count("customer_id").alias("customers"),
         F.sum("orders").alias("orders"),
         F.sum("cents").alias("_cents"),
@@ -233,6 +247,10 @@ def scorecard_from_stats(stats: DataFrame) -> DataFrame:
         F.sum("_gap_n").alias("_gap_n"),
         F.sum("weekend_orders").alias("weekend_orders"),
     )
+
+
+def scorecard_from_totals(totals: DataFrame) -> DataFrame:
+    """The scorecard from the sums that ``arm_totals`` returns."""
     return totals.select(
         "arm",
         "customers",

@@ -12,6 +12,9 @@ off without losing or double-counting a message:
 * ``arm_scorecard_stream`` keeps the per-arm scorecard, ending equal to the
   batch scorecard.
 
+None of them keeps streaming state: what a micro-batch needs of earlier ones
+is read from the tables that those have written.
+
 Result tables that are replaced after each micro-batch are written as new
 snapshot folders and published with a record named after the batch, so a
 reader never sees a half-written table and a replayed batch writes a fresh
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import MICROS_PER_HOUR, cents, money, utc_date
-from cohortlab.operators.kpis import customer_stats, scorecard_from_stats
+from cohortlab.operators.kpis import arm_totals, customer_stats, merged_stats, scorecard_from_totals
 from cohortlab.operators.orders import normalize_orders
 from cohortlab.plans.workspace import latest_published, latest_record, list_names, new_version, publish, read_marker
 from cohortlab.schemas import ORDERS, RAW_ORDERS
@@ -155,8 +158,9 @@ def ingest_orders(
 # -- daily revenue --------------------------------------------------------------
 
 
-def _tag_with_arm(orders: DataFrame, sample: DataFrame) -> DataFrame:
-    return orders.join(sample.select("customer_id", "arm"), "customer_id", "inner")
+def _tag_with_arm(batch: DataFrame, sample: DataFrame) -> DataFrame:
+    buyers = _rows_with_keys_of(sample.select("customer_id", "arm"), "customer_id", batch, "customer_id")
+    return batch.join(buyers, "customer_id", "inner")
 
 
 def is_late(hours: int = LATE_AFTER_HOURS):
@@ -188,12 +192,13 @@ def daily_revenue_by_arm_stream(
     A replayed batch starts again from the previous batch's totals, so nothing
     is counted twice.
     """
-    tagged = _tag_with_arm(normalize_orders(order_stream(spark, feed_dir, files_per_batch)), sample)
+    typed = normalize_orders(order_stream(spark, feed_dir, files_per_batch))
     totals_dir = f"{result_dir}/totals"
     sums = ("orders", "_cents", "_priced")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def apply(messages: DataFrame, batch_id: int) -> None:
+        messages.persist()
+        batch = _tag_with_arm(messages, sample).persist()
         try:
             attempt = new_version()
             late_path = f"{late_dir}/batch={batch_id}/attempt={attempt}"
@@ -225,8 +230,9 @@ def daily_revenue_by_arm_stream(
             )
         finally:
             batch.unpersist()
+            messages.unpersist()
 
-    _run(tagged.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply))
+    _run(typed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply))
     if latest_published(spark, result_dir) is None:
         return spark.createDataFrame([], "day date, arm string, orders bigint, revenue double")
     return read_snapshot(spark, result_dir).orderBy("day", "arm")
@@ -245,19 +251,41 @@ def arm_scorecard_stream(
 ) -> DataFrame:
     """The per-arm scorecard, maintained as order messages arrive.
 
-    State is the per-(customer, arm) statistics of ``customer_stats``; after
-    each micro-batch the scorecard is recomputed from them and published.
-    Every message counts, whatever its delay, and repeats count again.
+    Every message counts, whatever its delay, and repeats count again.  The
+    stream keeps no state: each micro-batch writes its own per-(customer, arm)
+    statistics, and the arms' totals change by what its customers add up to
+    with and without it.  So a refresh shuffles the statistics of the batch's
+    customers only, however many there are in all.
     """
-    tagged = _tag_with_arm(normalize_orders(order_stream(spark, feed_dir, files_per_batch)), sample)
-    stats = customer_stats(tagged)
+    typed = normalize_orders(order_stream(spark, feed_dir, files_per_batch))
+    stats_dir, totals_dir = f"{result_dir}/customers", f"{result_dir}/totals"
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(scorecard_from_stats(batch), result_dir, batch_id)
+    def refresh(messages: DataFrame, batch_id: int) -> None:
+        messages.persist()
+        try:
+            stats = spark.read.parquet(
+                publish_snapshot(customer_stats(_tag_with_arm(messages, sample)), stats_dir, batch_id)
+            )
+        finally:
+            messages.unpersist()
+        totals = arm_totals(stats)
+        earlier = [record[0] for _, record in _published_batches(spark, stats_dir, before=batch_id)]
+        if earlier:
+            known = spark.read.schema(stats.schema).parquet(*earlier)
+            before = merged_stats(_rows_with_keys_of(known, "customer_id", stats, "customer_id")).persist()
+            _, published = next(_published_batches(spark, totals_dir, before=batch_id))
+            sums = [c for c in totals.columns if c != "arm"]
+            totals = (
+                arm_totals(merged_stats(before.unionByName(stats)))
+                .unionByName(arm_totals(before).select("arm", *[(-F.col(c)).alias(c) for c in sums]))
+                .unionByName(spark.read.parquet(published[0]))
+                .groupBy("arm")
+                .agg(*[F.sum(c).alias(c) for c in sums])
+            )
+        totals_path = publish_snapshot(totals, totals_dir, batch_id)
+        if earlier:
+            before.unpersist()
+        publish_snapshot(scorecard_from_totals(spark.read.parquet(totals_path)), result_dir, batch_id)
 
-    _run(
-        stats.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(refresh)
-    )
+    _run(typed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(refresh))
     return read_snapshot(spark, result_dir).orderBy("arm")

@@ -129,3 +129,16 @@ def test_ingest_of_several_batches_keeps_no_state(spark, feed):
     out = ingest_orders(spark, src, f"{scratch}/t", f"{scratch}/ck", 1)
     assert sorted(r.order_id for r in out.collect()) == [f"o{i}" for i in range(1, 8)]
     assert sorted(os.listdir(f"{scratch}/ck/offsets"))[-1] == "2" and not os.path.exists(f"{scratch}/ck/state")
+
+
+def test_scorecard_refresh_writes_only_the_customers_of_its_batch(spark, feed):
+    df, scratch = feed
+    src, days = f"{scratch}/feed", ["2026-03-02", "2026-03-03", "2026-03-04"]
+    _write_feed_files(spark, df, src, days)
+    sample = spark.createDataFrame(SAMPLE, "customer_id string, arm string")
+    card = arm_scorecard_stream(spark, src, sample, f"{scratch}/s", f"{scratch}/ck", 1)
+    xo = population.experiment_orders(orders.normalize_orders(df), sample)
+    assert sorted(map(tuple, card.collect())) == sorted(map(tuple, kpis.arm_scorecard(xo).collect()))
+    touched = [{r.customer_id for r in spark.read.parquet(f"{scratch}/s/customers/snapshot={i}").collect()} for i in range(3)]
+    assert touched == [{"c1", "c2"}, {"c1", "t1"}, {"t1", "t2"}]
+    assert not os.path.exists(f"{scratch}/ck/state")
