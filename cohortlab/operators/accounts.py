@@ -52,6 +52,19 @@ def _name_keys(name: Column) -> Column:
     return F.concat(F.when(F.length(name) > 1, first).otherwise(none), short)
 
 
+def _phones_to_compare(alike: DataFrame) -> DataFrame:
+    """(phone_a, phone_b): phones within the allowed edits, and phones with several names beside themselves.
+
+    Most phones have no such partner, so the names of their accounts need no comparison at all.
+    """
+    keyed = alike.select("phone").distinct().select("phone", F.explode(_phone_keys(F.col("phone"))).alias("key"))
+    keyed = keyed.select("phone", F.xxhash64("key").alias("key"))
+    close = F.levenshtein("phone_a", "phone_b", PHONE_EDITS) >= 0
+    near = keyed.toDF("phone_a", "key").join(keyed.toDF("phone_b", "key"), "key").where((F.col("phone_a") < F.col("phone_b")) & close)
+    shared = alike.groupBy("phone").agg(F.count("*").alias("names")).where("names > 1")
+    return near.select("phone_a", "phone_b").distinct().unionByName(shared.select(F.col("phone").alias("phone_a"), F.col("phone").alias("phone_b")))
+
+
 def smallest_linked(links: DataFrame) -> DataFrame:
     """(node, smallest): for every node of ``links`` (a, b) the smallest node that it is linked to, also through others.
 
@@ -88,22 +101,26 @@ def duplicate_consumers(consumers: DataFrame) -> DataFrame:
 
     Phones (area and number) may be one edit apart and names two; accounts linked through others are one
     person, known by its smallest customer_id.  An account without a name, area or number stands alone.  Rows
-    that repeat a customer_id are copies.  Accounts that agree in phone and name are joined first, and only those
-    that share both a phone key and a name key are compared, so a number that many people gave as theirs does
-    not pair them all.
+    that repeat a customer_id are copies.  Accounts that agree in phone and name are joined first.  Then phones are
+    compared, and of the accounts with close phones only the names that share a name key, so a number that many
+    people gave as theirs does not pair them all.
     """
     records = consumers.select("customer_id", "customer_name", "customer_phone_area", "customer_phone_number").dropDuplicates(["customer_id"])
     given = [F.col(c).rlike(r"\S") for c in ("customer_phone_area", "customer_phone_number")]
     phone = F.when(given[0] & given[1], F.concat("customer_phone_area", "customer_phone_number"))
     folder = f"{shared_dir(consumers.sparkSession)}/cohortlab/accounts/{new_version()}"
-    records = write_new_table(records.select("customer_id", phone.alias("phone"), plain_name(F.col("customer_name")).alias("name")), folder)
+    records = write_new_table(records.select("customer_id", phone.alias("phone"), plain_name(F.col("customer_name")).alias("name")), f"{folder}/records")
 
     alike = records.where("phone IS NOT NULL AND name <> ''").groupBy("phone", "name").agg(F.min("customer_id").alias("first"))
-    keyed = alike.select("*", _phone_keys(F.col("phone")).alias("phone_key"), _name_keys(F.col("name")).alias("name_key"))
-    keyed = keyed.withColumn("phone_key", F.explode("phone_key")).withColumn("name_key", F.explode("name_key"))
-    one, other = (keyed.select("phone_key", "name_key", *[F.col(c).alias(f"{c}_{tag}") for c in ("phone", "name", "first")]) for tag in "ab")
-    close = (F.levenshtein("phone_a", "phone_b", PHONE_EDITS) >= 0) & (F.levenshtein("name_a", "name_b", NAME_EDITS) >= 0)
-    links = one.join(other, ["phone_key", "name_key"]).where((F.col("first_a") < F.col("first_b")) & close)
+    alike = write_new_table(alike, f"{folder}/alike")
+    pairs = _phones_to_compare(alike)
+    keyed = alike.withColumn("name_key", F.explode(_name_keys(F.col("name"))))
+    one, other = (
+        keyed.select(F.col("phone").alias(f"phone_{tag}"), "name_key", F.col("name").alias(f"name_{tag}"), F.col("first").alias(f"first_{tag}")).join(pairs, f"phone_{tag}")
+        for tag in "ab"
+    )
+    close = F.levenshtein("name_a", "name_b", NAME_EDITS) >= 0
+    links = one.join(other, ["phone_a", "phone_b", "name_key"]).where((F.col("first_a") != F.col("first_b")) & close)
     people = smallest_linked(links.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
 
     known = alike.join(people, alike["first"] == people["node"], "left").select("phone", "name", F.coalesce("smallest", "first").alias("person_id"))

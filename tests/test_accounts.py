@@ -3,7 +3,7 @@
 import random
 import unicodedata
 
-from cohortlab.operators.accounts import duplicate_consumers, smallest_linked
+from cohortlab.operators.accounts import _phones_to_compare, duplicate_consumers, smallest_linked
 
 SCHEMA = "customer_id string, customer_name string, customer_phone_area string, customer_phone_number string, note int"
 
@@ -56,3 +56,9 @@ def test_a_long_chain_has_one_smallest_node(spark):
     links = [*zip(order, order[1:]), (5, 5), (7, 6), (6, 7)]
     found = {r.node: r.smallest for r in smallest_linked(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(order, 1000), 6: 6, 7: 6}
+
+
+def test_only_phones_with_a_partner_are_compared(spark):
+    rows = [("11900", "ana"), ("11900", "rui"), ("11901", "eva"), ("22777", "leo"), ("33555", "ivo"), ("3355", "ivo")]
+    pairs = _phones_to_compare(spark.createDataFrame(rows, "phone string, name string")).collect()
+    assert sorted(map(tuple, pairs)) == [("11900", "11900"), ("11900", "11901"), ("3355", "33555")]
