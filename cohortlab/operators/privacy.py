@@ -14,15 +14,29 @@ PERSONAL_COLUMNS = (
     "delivery_address_external_id",
 )
 
+SLOTS = 2**22
+
 
 def closed_accounts(consumers: DataFrame) -> DataFrame:
     """The ids of accounts that are not active any more; an unknown state does not count as closed."""
     return consumers.where("active = false").select("customer_id").distinct()
 
 
+def _apart(table: DataFrame, closed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that may belong to a closed account, and those that surely don't.
+
+    Ids fall into a fixed number of slots by their hash, and every task gets the slots of closed accounts.  So
+    only few rows must be shuffled to compare ids, and what is sent stays small however many accounts there are.
+    """
+    slot = F.pmod(F.xxhash64("customer_id"), F.lit(SLOTS)).alias("_slot")
+    taken = F.broadcast(closed.select(slot).distinct())
+    return tuple(table.select("*", slot).join(taken, "_slot", how).select(table.columns) for how in ("left_semi", "left_anti"))
+
+
 def without_accounts(table: DataFrame, closed: DataFrame) -> DataFrame:
     """``table`` without the rows of closed accounts; rows without a customer stay."""
-    return table.join(closed, "customer_id", "left_anti").select(table.columns)
+    suspects, others = _apart(table, closed)
+    return others.unionByName(suspects.join(closed, "customer_id", "left_anti").select(table.columns))
 
 
 def erase_customers(orders: DataFrame, closed: DataFrame) -> DataFrame:
@@ -30,13 +44,14 @@ def erase_customers(orders: DataFrame, closed: DataFrame) -> DataFrame:
 
     Time, amount, district, platform and merchant stay, so no total changes.  Notes inside the basket go too.
     """
-    marked = orders.join(closed.withColumn("_closed", F.lit(True)), "customer_id", "left")
+    suspects, others = _apart(orders, closed)
+    marked = suspects.join(closed.withColumn("_closed", F.lit(True)), "customer_id", "left")
     closed_row = F.coalesce("_closed", F.lit(False))
     erased = {c: F.when(~closed_row, F.col(c)) for c in PERSONAL_COLUMNS if c in orders.columns}
     if "items" in orders.columns:
         no_note = F.transform("items", lambda item: item.withField("customer_note", F.lit(None).cast("string")))
         erased["items"] = F.when(closed_row, no_note).otherwise(F.col("items"))
-    return marked.select(*(erased.get(c, F.col(c)).alias(c) for c in orders.columns))
+    return others.unionByName(marked.select(*(erased.get(c, F.col(c)).alias(c) for c in orders.columns)))
 
 
 # Reference SQL (DuckDB).

@@ -3,6 +3,7 @@
 import random
 import unicodedata
 
+from cohortlab.operators import privacy
 from cohortlab.operators.accounts import _phones_to_compare, duplicate_consumers, smallest_linked
 
 SCHEMA = "customer_id string, customer_name string, customer_phone_area string, customer_phone_number string, note int"
@@ -62,3 +63,22 @@ def test_only_phones_with_a_partner_are_compared(spark):
     rows = [("11900", "ana"), ("11900", "rui"), ("11901", "eva"), ("22777", "leo"), ("33555", "ivo"), ("3355", "ivo")]
     pairs = _phones_to_compare(spark.createDataFrame(rows, "phone string, name string")).collect()
     assert sorted(map(tuple, pairs)) == [("11900", "11900"), ("11900", "11901"), ("3355", "33555")]
+
+
+def test_rows_of_open_accounts_are_not_shuffled(spark, monkeypatch):
+    orders = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("a", 4), ("c", 5)], "customer_id string, n int")
+    closed = spark.createDataFrame([("a",), ("z",)], "customer_id string")
+    monkeypatch.setattr(privacy, "SLOTS", 1)  # every id shares a slot with a closed account
+    want = [(None, 1), (None, 3), (None, 4), ("b", 2), ("c", 5)]
+    by_text = lambda df: sorted(map(tuple, df.collect()), key=lambda r: (r[0] or "", r[1]))
+    assert by_text(privacy.erase_customers(orders, closed)) == want
+    monkeypatch.undo()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erased, kept = privacy.erase_customers(orders, closed), privacy.without_accounts(orders, closed)
+        assert by_text(erased) == want and by_text(kept) == [(None, 3), ("b", 2), ("c", 5)]
+        for df in (erased, kept):
+            others = df._jdf.queryExecution().sparkPlan().children().head().toString()
+            assert "BroadcastHashJoin" in others and "SortMergeJoin" not in others
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
